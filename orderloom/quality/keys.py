@@ -1,0 +1,100 @@
+"""Key audits. Parquet enforces no constraints, so jobs check their keys here before they publish."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.errors import KeyViolationError
+from orderloom.runtime import run_together
+from orderloom.sources.namespace import Tables
+
+
+def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+
+
+def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """Keys that occur more than once, with their ``row_count``. As in SQL, a key with a null breaks nothing."""
+    return _key_counts(rows.dropna(subset=list(key)), key).where("row_count > 1")
+
+
+def orphan_keys(child: DataFrame, parent: DataFrame, *key: str) -> DataFrame:
+    """Non-null keys of ``child`` that ``parent`` lacks, with their ``row_count``.
+
+    The child is counted first, so a hot key reaches the join as one row. This takes an outer join, since the
+    optimizer would move an anti join back below the count.
+    """
+    counts = _key_counts(child.dropna(subset=list(key)), key)
+    known = parent.select(*key).distinct().withColumn("is_known", F.lit(True))
+    return counts.join(known, list(key), "left").where("is_known IS NULL").drop("is_known")
+
+
+def stack_findings(findings: Mapping[str, DataFrame], key_names: Sequence[str]) -> DataFrame:
+    """Put the results of several named key audits in one table, with their keys as text."""
+    stacked = []
+    for check_name, found in findings.items():
+        key = [column for column in found.columns if column != "row_count"]
+        key += ["NULL"] * (len(key_names) - len(key))
+        texts = [F.expr(f"CAST({column} AS string) AS {name}") for column, name in zip(key, key_names, strict=True)]
+        stacked.append(found.select(F.lit(check_name).alias("check_name"), *texts, "row_count"))
+    return reduce(DataFrame.union, stacked)
+
+
+@dataclass(frozen=True)
+class PrimaryKey:
+    """The column is never null and never holds a value twice."""
+
+    table: str
+    column: str
+
+    def violations(self, tables: Tables) -> DataFrame:
+        """The offending keys, with their ``row_count``."""
+        return _key_counts(tables.read(self.table), [self.column]).where(f"row_count > 1 OR {self.column} IS NULL")
+
+
+@dataclass(frozen=True)
+class UniqueKey:
+    """The columns never hold the same non-null values twice."""
+
+    table: str
+    columns: tuple[str, ...]
+
+    def violations(self, tables: Tables) -> DataFrame:
+        """The offending keys, with their ``row_count``."""
+        return duplicate_keys(tables.read(self.table), *self.columns)
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """Every non-null value of the column is in the parent's column, which by default has the same name."""
+
+    table: str
+    column: str
+    parent: str
+    parent_column: str | None = None
+
+    def violations(self, tables: Tables) -> DataFrame:
+        """The offending keys, with their ``row_count``."""
+        parent = tables.read(self.parent).select(F.col(self.parent_column or self.column).alias(self.column))
+        return orphan_keys(tables.read(self.table), parent, self.column)
+
+
+Key = PrimaryKey | UniqueKey | ForeignKey
+
+
+def enforce_keys(tables: Tables, keys: Sequence[Key]) -> None:
+    """Raise ``KeyViolationError``, with an example for each broken key, unless the tables satisfy all keys."""
+    examples = run_together(tables.spark, *(lambda key=key: key.violations(tables).first() for key in keys))
+    broken = [f"{key} is broken by {row.asDict()}" for key, row in zip(keys, examples, strict=True) if row]
+    if broken:
+        raise KeyViolationError("; ".join(broken))
+
+
+def refuse_conflicts(dimension: DataFrame, count_column: str) -> None:
+    """Raise ``KeyViolationError`` if a member of the dimension was seen with several values."""
+    conflict = dimension.where(F.col(count_column) > 1).first()
+    if conflict:
+        raise KeyViolationError(f"One key has several values: {conflict.asDict()}")

@@ -1,0 +1,67 @@
+"""Small file operations on whatever file system the session can reach (local, HDFS or an object store)."""
+
+import re
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def literal_pattern(path: str) -> str:
+    """Escape a path so that Spark and Hadoop do not take any of it for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a wildcard pattern, if any."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. Return False if the path is already taken."""
+    file_system, location = _locate(spark, path)
+    pending = location.suffix(f".{uuid.uuid4().hex}.pending")
+    stream = file_system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not file_system.exists(location) and file_system.rename(pending, location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/orderloom-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
