@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 DiscountUnit = Literal["percent", "fraction"]
 
-# Types of totals: amounts before discount are whole cents, and a percent with two decimals adds four places.
+# The type of a total in whole cents. Sums of discounted amounts are decimal(38,6) without a cast.
 CENTS_TOTAL = "decimal(38,2)"
-DISCOUNTED_TOTAL = "decimal(38,6)"
 
 _PAID_SHARE = {"percent": "(1 - discount_perc * 0.01)", "fraction": "(1 - discount_pct)"}
 

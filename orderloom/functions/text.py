@@ -22,7 +22,7 @@ def is_word(text: Column, word: str) -> Column:
 def money_text(amount: Column | str) -> Column:
     """An amount as report text, like ``-1,234.50``.
 
-    It is rounded first, since ``format_number`` by itself rounds half to even instead of away from zero.
+    It is rounded first, since ``format_number`` by itself would round half to even, not away from zero.
     """
     return F.format_number(F.round(amount, 2), 2)
 

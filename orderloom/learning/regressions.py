@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.nulls import all_present
 from orderloom.operators.joins import lookup
 from orderloom.sources.namespace import Draft, Namespace
 
@@ -17,9 +18,9 @@ def discount_response(lines: DataFrame) -> DataFrame:
 
     The coefficients and the root mean squared error are null where the fit is not unique.
     """
-    points = lines.selectExpr(
+    points = lines.where(all_present("category", "quantity", "discount_perc", "unit_price")).selectExpr(
         "category", "double(quantity) AS q", "double(discount_perc) AS d", "double(unit_price) AS p"
-    ).dropna()
+    )
     moments = points.groupBy("category").agg(
         F.count("*").alias("line_count"),
         F.expr("min(d) < max(d) AND min(p) < max(p) AS both_vary"),

@@ -68,7 +68,7 @@ def train(orders: DataFrame) -> LogisticRegressionModel:
 
 def saved_model(tables: Tables) -> LogisticRegressionModel:
     """The model that was last published."""
-    return LogisticRegressionModel.load(tables.marks[MODEL])
+    return LogisticRegressionModel.load(tables.absolute(tables.marks[MODEL]))
 
 
 def score(orders: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -93,8 +93,9 @@ def _write_return_risk(draft: Draft, lines: DataFrame, returns: DataFrame, first
     orders = materialize(with_return_flag(order_features(lines), confirmed(returns)))
     is_past = F.year("order_date") < first_scored_year
 
-    draft.marks[MODEL] = draft.new_folder(MODEL)
-    train(orders.where(is_past)).save(draft.marks[MODEL])
+    folder = draft.new_folder(MODEL)
+    train(orders.where(is_past)).save(folder)
+    draft.marks[MODEL] = draft.relative(folder)
     scores = score(orders.where(~is_past), saved_model(draft))
     stored = draft.replace(SCORES, scores.select("order_id", "is_returned", "return_probability"))
     draft.replace(METRICS, evaluate(stored))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.reports.orders import SEGMENTS
-from orderloom.runtime import materialize
+from orderloom.runtime import small_table
 from orderloom.sources.namespace import Draft, Namespace
 
 MODEL = "value_segment_model"
@@ -97,9 +97,9 @@ def publish_value_segments(orders: DataFrame, target: str) -> Namespace:
     """Fit the segments to stored ``order_values``, and publish each one's center and the value it starts at."""
     centers = fit_centers(orders)
     bounds = [0.0, *(math.exp((lower + upper) / 2) for lower, upper in pairwise(centers))]
-    segments = F.arrays_zip(*(F.lit(list(values)) for values in (SEGMENTS, centers or [0.0], bounds)))
-    model = orders.sparkSession.range(1).select(F.inline(segments)).toDF("value_segment", "log_center", "lower_bound")
-    return Namespace(orders.sparkSession, target).publish(Draft.replace, MODEL, model.limit(len(centers)))
+    segments = list(zip(SEGMENTS, centers, bounds, strict=True)) if centers else []
+    model = small_table(orders.sparkSession, segments, "value_segment string, log_center double, lower_bound double")
+    return Namespace(orders.sparkSession, target).publish(Draft.replace, MODEL, model)
 
 
 def assign_segments(orders: DataFrame, model: DataFrame) -> DataFrame:

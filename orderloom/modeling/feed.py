@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, measured
 from orderloom.operators.survivors import latest_rows
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.namespace import Draft, Namespace
@@ -51,7 +51,7 @@ def merged_lines(staged: DataFrame, feed: DataFrame) -> DataFrame:
 
     kept = compared.where("NOT is_replaced").selectExpr(*columns, "'kept' AS merge_action")
     matched = compared.where("offered IS NOT NULL").groupBy("row_id").agg(F.bool_or("is_replaced").alias("replaces"))
-    applied = latest.join(matched, "row_id", "left").where("replaces IS NOT FALSE")
+    applied = latest.join(measured(matched, latest), "row_id", "left").where("replaces IS NOT FALSE")
     return kept.union(applied.selectExpr(*columns, "if(replaces, 'updated', 'inserted') AS merge_action"))
 
 

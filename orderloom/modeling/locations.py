@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.nulls import all_present
 from orderloom.operators.collation import COLLATION
 from orderloom.operators.numbering import highest_id, with_ids
 from orderloom.operators.survivors import first_rows, first_values
@@ -25,7 +26,7 @@ def cities_by_maximum(sales: DataFrame, attributes: Sequence[str] = PLACE[1:]) -
 
 def complete_places(sales: DataFrame, *totals: Column) -> DataFrame:
     """The places without nulls, each with its lowest ``row_id``, its ``line_count`` and any further totals."""
-    places = sales.dropna(subset=list(PLACE)).groupBy(*PLACE)
+    places = sales.where(all_present(*PLACE)).groupBy(*PLACE)
     return places.agg(F.min("row_id").alias("row_id"), F.count("*").alias("line_count"), *totals)
 
 
@@ -64,5 +65,5 @@ def unseen_places(lines: DataFrame, locations: DataFrame, fact: DataFrame | None
     Pass the fact too if there is one: an id that dangles there must not come to mean a new place.
     """
     used = [table.select("location_id") for table in (locations, fact) if table is not None]
-    places = lines.select(*PLACE).dropna().distinct().join(locations, list(PLACE), "left_anti")
-    return with_ids(places, "location_id", PLACE, after=highest_id(*used))
+    places = lines.where(all_present(*PLACE)).select(*PLACE).distinct()
+    return with_ids(places.join(locations, list(PLACE), "left_anti"), "location_id", PLACE, after=highest_id(*used))

@@ -1,6 +1,6 @@
 """The normalized warehouse: numbered places, a category hierarchy, and one price and cost per product."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import Self
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.functions.nulls import all_present
 from orderloom.modeling import locations, products
 from orderloom.modeling.products import PRODUCT_VALUES
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, measured
 from orderloom.operators.numbering import with_ids
 from orderloom.quality.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
 from orderloom.runtime import run_together
@@ -88,11 +89,15 @@ class Warehouse:
         children = lookup(self.products, self.sub_categories, "sub_category_id", how)
         return lookup(children, self.categories, "category_id", how).select("product_id", *PRODUCT_VALUES)
 
-    def described_lines(self) -> DataFrame:
-        """Every fact line with its place and product values, null where a key finds nothing."""
-        located = lookup(self.fact, self.locations, "location_id", "left")
-        lines = lookup(located, self.classified_products("left"), "product_id", "left", profile=self.fact)
-        return lines.select(*schemas.TRANSACTION.names, *PLACE, *PRODUCT_VALUES)
+    def with_product_values(self, lines: DataFrame, values: Sequence[str], how: str = "inner") -> DataFrame:
+        """Add to fact lines some of the values of ``classified_products``."""
+        described = measured(self.classified_products(how).select("product_id", *values), self.fact)
+        return lookup(lines, described, "product_id", how, profile=self.fact)
+
+    def described_lines(self, place: Sequence[str] = PLACE, product: Sequence[str] = PRODUCT_VALUES) -> DataFrame:
+        """Every fact line with values of its place and product, null where a key finds nothing."""
+        located = lookup(self.fact, self.locations.select("location_id", *place), "location_id", "left")
+        return self.with_product_values(located, product, "left").select(*schemas.TRANSACTION.names, *place, *product)
 
 
 def screen_lines(lines: DataFrame, known_products: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,7 +106,7 @@ def screen_lines(lines: DataFrame, known_products: DataFrame) -> tuple[DataFrame
     ``known_products`` must already hold the products that these lines define. A line with a full category path
     then cannot name an unknown one, so only the few lines without such a path are joined.
     """
-    has_place = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in PLACE))
+    has_place = all_present(*PLACE)
     in_doubt = F.expr("product_id IS NOT NULL AND (category IS NULL OR sub_category IS NULL)")
     doubtful, product_ids = lines.where(has_place & in_doubt), known_products.select("product_id")
 

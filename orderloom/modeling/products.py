@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from orderloom.functions.nulls import all_present
 from orderloom.operators.joins import lookup
 from orderloom.operators.numbering import with_ids
 from orderloom.operators.survivors import first_rows, first_values
@@ -22,7 +23,7 @@ def named_products(sales: DataFrame, strict: bool = False) -> DataFrame:
 
 def categories(sales: DataFrame) -> DataFrame:
     """The distinct non-null categories."""
-    return sales.select("category").dropna().distinct()
+    return sales.where(all_present("category")).select("category").distinct()
 
 
 def single_parent_sub_categories(sales: DataFrame, strict: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def single_parent_sub_categories(sales: DataFrame, strict: bool = False) -> Data
 
 def numbered_names(sales: DataFrame, column: str, id_column: str) -> DataFrame:
     """A dictionary of the distinct non-null values of a column."""
-    return with_ids(sales.select(column).dropna().distinct(), id_column, [column])
+    return with_ids(sales.where(all_present(column)).select(column).distinct(), id_column, [column])
 
 
 def numbered_paths(sales: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def numbered_hierarchy(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def first_product_lines(lines: DataFrame, order_by: str = "row_id") -> DataFrame:
     """For every product, ``order_by`` and the product's values in its first line that has a full category path."""
-    usable = lines.dropna(subset=["product_id", *CATEGORY_PATH])
+    usable = lines.where(all_present("product_id", *CATEGORY_PATH))
     return first_rows(usable, ["product_id"], [order_by, *PRODUCT_VALUES])
 
 

@@ -100,7 +100,7 @@ def appended_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's unseen places to a copy of the location dimension, and mark them as new."""
     stored = copy_tables(spark, data_dir, [normalized.LOCATION], scratch_folder(spark))
     last_stored = highest_id(stored.read(normalized.LOCATION).select("location_id"))
-    extended = refresh.append_places(stored.root, read_table(spark, data_dir, "sales_feed"))
+    extended = refresh.append_places(read_table(spark, data_dir, "sales_feed"), stored.root)
     return extended.read(normalized.LOCATION).withColumn("is_new", F.col("location_id") > last_stored)
 
 
@@ -108,7 +108,7 @@ def refreshed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the normalized warehouse from the feed, and read all lines back with the new ones marked."""
     stored = copy_tables(spark, data_dir, [normalized.FACT, *normalized.DIMENSIONS], scratch_folder(spark))
     last_stored = highest_id(stored.read(normalized.FACT).select("transaction_id"))
-    refreshed = refresh.refresh_warehouse(stored.root, read_table(spark, data_dir, "sales_feed"))
+    refreshed = refresh.refresh_warehouse(read_table(spark, data_dir, "sales_feed"), stored.root)
     return Warehouse(refreshed.read).described_lines().withColumn("appended", F.col("transaction_id") > last_stored)
 
 

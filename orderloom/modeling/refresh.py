@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.functions.nulls import all_present
 from orderloom.modeling import locations, products
 from orderloom.modeling.feed import latest_messages, quarantine_messages, unidentified_messages
 from orderloom.modeling.normalized import (
@@ -54,7 +55,7 @@ def add_category_paths(draft: Draft, lines: DataFrame) -> None:
     draft.append(CATEGORY, with_ids(unseen, "category_id", ["category"], after=last))
 
     parents = draft.read(CATEGORY).groupBy("category").agg(F.min("category_id").alias("category_id"))
-    unseen = paths.dropna().join(stored_paths(draft), list(CATEGORY_PATH), "left_anti")
+    unseen = paths.where(all_present(*CATEGORY_PATH)).join(stored_paths(draft), list(CATEGORY_PATH), "left_anti")
     last = _highest(draft, "sub_category_id", SUB_CATEGORY, PRODUCT)
     numbered = with_ids(lookup(unseen, parents, "category", profile=lines), "sub_category_id", CATEGORY_PATH, last)
     draft.append(SUB_CATEGORY, numbered.select(schemas.SUB_CATEGORY.names))
@@ -68,16 +69,26 @@ def _add_products(draft: Draft, lines: DataFrame) -> None:
 
 def _add_fact_lines(draft: Draft, lines: DataFrame) -> None:
     places = draft.read(LOCATION).groupBy(*PLACE).agg(F.min("location_id").alias("location_id"))
-    numbered = numbered_fact(lines, places, "row_id", after=_highest(draft, "transaction_id", FACT))
-    draft.append(FACT, numbered.drop("row_id"), by_order_year=True)
-    draft.append(APPENDED_LINES, numbered.select("row_id", "transaction_id"))
+    numbered = numbered_fact(lines, places, "row_id", "feed_id", after=_highest(draft, "transaction_id", FACT))
+    run_together(
+        draft.spark,
+        lambda: draft.append(FACT, numbered.drop("row_id", "feed_id"), by_order_year=True),
+        lambda: draft.append(APPENDED_LINES, numbered.select("row_id", "feed_id", "transaction_id")),
+    )
 
 
 def write_refresh(draft: Draft, feed: DataFrame) -> None:
-    """Add the feed's latest lines and their members, except lines that an earlier refresh has appended."""
-    lines = latest_messages(feed.select(schemas.FEED.names))
+    """Add the feed's latest lines and their members.
+
+    A line that an earlier refresh has appended stays as it is, and any other message about it is set aside.
+    """
+    lines, set_aside = latest_messages(feed.select(schemas.FEED.names)), unidentified_messages(feed)
     if APPENDED_LINES in draft:
-        lines = lines.join(draft.read(APPENDED_LINES), "row_id", "left_anti")
+        appended = draft.read(APPENDED_LINES).selectExpr("row_id", "feed_id AS appended_from")
+        compared = lines.join(appended, "row_id", "left")
+        corrections = compared.where("feed_id != appended_from").drop("appended_from")
+        set_aside = set_aside.unionByName(corrections.withColumn("reason", F.lit("line is already stored")))
+        lines = compared.where("appended_from IS NULL").drop("appended_from")
     lines = materialize(lines)
 
     run_together(draft.spark, lambda: add_places(draft, lines), lambda: _add_products(draft, lines))
@@ -85,15 +96,15 @@ def write_refresh(draft: Draft, feed: DataFrame) -> None:
     run_together(
         draft.spark,
         lambda: _add_fact_lines(draft, kept),
-        lambda: quarantine_messages(draft, FEED_QUARANTINE, unidentified_messages(feed).unionByName(left_out)),
+        lambda: quarantine_messages(draft, FEED_QUARANTINE, set_aside.unionByName(left_out)),
     )
 
 
-def refresh_warehouse(target: str, feed: DataFrame) -> Namespace:
+def refresh_warehouse(feed: DataFrame, target: str) -> Namespace:
     """Refresh the warehouse published in ``target``. Running the same refresh again adds nothing."""
     return Namespace(feed.sparkSession, target).publish(write_refresh, feed)
 
 
-def append_places(target: str, lines: DataFrame) -> Namespace:
+def append_places(lines: DataFrame, target: str) -> Namespace:
     """Refresh only the location dimension published in ``target``."""
     return Namespace(lines.sparkSession, target).publish(add_places, lines)

@@ -1,6 +1,6 @@
 """The natural-key star: lines keep their own prices, and dimensions are keyed by names and source ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
@@ -18,6 +18,10 @@ SUB_CATEGORY = "star_sub_category"
 QUARANTINE = "star_quarantine"
 
 DIMENSION_ATTRIBUTES = ("state", "country", "continent", "product_name")
+REQUIRED = ("row_id", "city", "product_id", "category", "sub_category")
+
+DISPUTED = "row_id is shared by different lines"
+SURPLUS = "copy of a line in the fact"
 
 KEYS = (
     PrimaryKey(LOCATION, "city"),
@@ -33,24 +37,37 @@ KEYS = (
 )
 
 
-def _distinct_lines(sales: DataFrame) -> DataFrame:
-    """Each distinct line once, with its number of ``copies`` and whether other lines dispute its ``row_id``.
+def _with_faults(sales: DataFrame, sub_categories: DataFrame) -> DataFrame:
+    """Add the ``fault`` that keeps a line out of the fact whatever the other lines are, or null if it has none."""
+    parents = sub_categories.selectExpr("sub_category", "category AS parent")
+    missing = [F.when(F.isnull(column), f"{column} is missing") for column in REQUIRED]
+    stray = F.when(F.col("category") != F.col("parent"), "category is not the parent of sub_category")
+    fault = F.coalesce(*missing, stray).alias("fault")
+    return lookup(sales, parents, "sub_category", "left").select(*sales.columns, fault)
 
-    Repeats are found by ``row_id`` alone, so only the lines that share one are compared in all their columns.
-    """
-    shared_ids = materialize(duplicate_keys(sales, "row_id").select("row_id"))
-    sharing = lookup(sales, shared_ids, "row_id", "left_semi")
-    versions = materialize(sharing.groupBy(sales.columns).agg(F.count("*").alias("copies")))
-    disputes = versions.groupBy("row_id").agg((F.count("*") > 1).alias("is_disputed"))
-    alone = lookup(sales, shared_ids, "row_id", "left_anti").selectExpr("*", "1L AS copies", "false AS is_disputed")
-    return alone.unionByName(lookup(versions, disputes, "row_id"))
 
+def screen_lines(sales: DataFrame, sub_categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split lines into those that the fact takes and, with their ``copies`` and a ``reason``, those left out.
 
-def _fault() -> Column:
-    fault = F.when(F.col("is_disputed"), "row_id is shared by different lines")
-    for column in ("row_id", "city", "product_id", "category", "sub_category"):
-        fault = fault.when(F.isnull(column), f"{column} is missing")
-    return fault.when(F.col("category") != F.col("parent"), "category is not the parent of sub_category")
+    Repeats are found by ``row_id`` alone, so only the few lines that share one or have a fault are compared in all
+    their columns. The other dimensions need no join, as they hold every non-null key of these very lines.
+    """
+    shared_ids = materialize(duplicate_keys(sales, "row_id").select("row_id"))
+    lines = _with_faults(sales, sub_categories)
+    sound = lines.where("fault IS NULL")
+
+    sharing = lookup(sound, shared_ids, "row_id", "left_semi", profile=sales)
+    doubtful = lines.where("fault IS NOT NULL").unionByName(sharing)
+    versions = materialize(doubtful.groupBy(lines.columns).agg(F.count("*").alias("copies")))
+    disputes = duplicate_keys(versions, "row_id").select("row_id", F.lit(DISPUTED).alias("dispute"))
+    judged = lookup(versions, disputes, "row_id", "left").withColumn("fault", F.coalesce("dispute", "fault"))
+
+    alone = lookup(sound, shared_ids, "row_id", "left_anti", profile=sales)
+    kept = alone.select(sales.columns).union(judged.where("fault IS NULL").select(sales.columns))
+    left_out = judged.where("fault IS NOT NULL OR copies > 1").selectExpr(
+        *sales.columns, "if(fault IS NULL, copies - 1, copies) AS copies", f"coalesce(fault, '{SURPLUS}') AS reason"
+    )
+    return kept, left_out
 
 
 def _write_disputed_dimension(draft: Draft, table: str, members: DataFrame, count_column: str, strict: bool) -> None:
@@ -62,29 +79,25 @@ def _write_disputed_dimension(draft: Draft, table: str, members: DataFrame, coun
     draft.replace(f"{table}_conflicts", members.where(F.col(count_column) > 1))
 
 
+def _write_fact(draft: Draft, sales: DataFrame, strict: bool) -> None:
+    _write_disputed_dimension(draft, SUB_CATEGORY, products.single_parent_sub_categories(sales), "parent_count", strict)
+    kept, left_out = screen_lines(sales, draft.read(SUB_CATEGORY))
+    run_together(
+        draft.spark,
+        lambda: draft.replace(FACT, kept.drop(*DIMENSION_ATTRIBUTES), by_order_year=True),
+        lambda: draft.replace(QUARANTINE, left_out),
+    )
+
+
 def write_star(draft: Draft, sales: DataFrame, strict: bool = False) -> None:
     """Write and check the star. The fact's rows and the quarantine's ``copies`` add up to the staged rows."""
     sales = sales.select(schemas.SALES.names)
-    tree = products.single_parent_sub_categories(sales)
-    lines, *_ = run_together(
+    run_together(
         draft.spark,
-        lambda: _distinct_lines(sales),
+        lambda: _write_fact(draft, sales, strict),
+        lambda: _write_disputed_dimension(draft, PRODUCT, products.named_products(sales), "name_count", strict),
         lambda: draft.replace(LOCATION, locations.cities_by_maximum(sales)),
         lambda: draft.replace(CATEGORY, products.categories(sales)),
-        lambda: _write_disputed_dimension(draft, PRODUCT, products.named_products(sales), "name_count", strict),
-        lambda: _write_disputed_dimension(draft, SUB_CATEGORY, tree, "parent_count", strict),
-    )
-
-    parents = draft.read(SUB_CATEGORY).withColumnRenamed("category", "parent")
-    screened = lookup(lines, parents, "sub_category", "left", profile=sales).withColumn("fault", _fault())
-    fact = screened.where("fault IS NULL").select(sales.drop(*DIMENSION_ATTRIBUTES).columns)
-    left_out = screened.where("fault IS NOT NULL OR copies > 1").selectExpr(
-        *sales.columns,
-        "if(fault IS NULL, copies - 1, copies) AS copies",
-        "coalesce(fault, 'copy of a line in the fact') AS reason",
-    )
-    run_together(
-        draft.spark, lambda: draft.replace(FACT, fact, by_order_year=True), lambda: draft.replace(QUARANTINE, left_out)
     )
     enforce_keys(draft, KEYS)
 

@@ -27,15 +27,13 @@ def match_keys(texts: DataFrame) -> DataFrame:
     collated = F.collate("spelling", COLLATION).alias("collated")
 
     unusual = materialize(texts.where(~is_ascii).distinct()).select("spelling", collated)
-    if unusual.isEmpty():
+    if unusual.count() == 0:
         return unusual.select("spelling", F.col("spelling").alias("match_key"))
 
-    smallest = unusual.groupBy("collated").agg(F.min("spelling").alias("smallest"))
     plain = texts.where(is_ascii).select(F.lower("spelling").alias("spelling")).distinct()
-    keys = smallest.join(plain.select(collated, F.col("spelling").alias("plain")), "collated", "left")
-    return materialize(
-        unusual.join(keys, "collated").select("spelling", F.coalesce("plain", "smallest").alias("match_key"))
-    )
+    twins = plain.select(collated, F.col("spelling").alias("twin")).join(unusual, "collated", "left_semi")
+    keys = unusual.groupBy("collated").agg(F.min("spelling").alias("smallest")).join(twins, "collated", "left")
+    return materialize(unusual.join(keys, "collated").selectExpr("spelling", "coalesce(twin, smallest) AS match_key"))
 
 
 def with_match_key(

@@ -12,6 +12,9 @@ PROFILE_FRACTION = 0.01
 # A key beyond the thousand most frequent holds under a thousandth of the rows, and is joined like any other.
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to partitions, so it takes more salts than partitions to fill them evenly.
+SALTS_PER_PARTITION = 4
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which for stored tables comes from their file sizes."""
@@ -23,12 +26,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """A computed lookup table, stored first unless it is already known to be small.
+def measured(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """A computed lookup table for ``rows``, stored first unless one of the two is already known to be small.
 
-    The planner takes an aggregate to be as large as its input. Its true size may well spare the other side a shuffle.
+    The planner greatly overestimates aggregates and joins. Their true size may well spare ``rows`` a shuffle.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if fits_broadcast(table) or fits_broadcast(rows) else materialize(table)
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -66,7 +69,7 @@ def lookup(
         return rows.join(table, keys, how)
 
     # The salt is the input partition: it also spreads identical rows, and a retried task salts them the same way.
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*keys).isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

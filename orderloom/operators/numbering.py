@@ -5,14 +5,14 @@ its position and the sizes of the files before it, so a retried task always give
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, measured
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, small_table
 
 
 def _placed(rows: DataFrame, weight: Column) -> DataFrame:
@@ -25,9 +25,8 @@ def _placed(rows: DataFrame, weight: Column) -> DataFrame:
     # One row per file, as in the file listing that Spark already holds. File names sort in partition order.
     weights = dict(placed.groupBy("_file").agg(F.sum(weight)).collect())
     names = sorted(weights, key=lambda name: (len(name), name))
-    before = list(accumulate((weights[name] for name in names[:-1]), initial=0))
-    offsets = rows.sparkSession.createDataFrame(pa.table({"_file": names, "_before": before}))
-    return lookup(placed, offsets, "_file")
+    offsets = list(zip(names, accumulate((weights[name] for name in names), initial=0), strict=False))
+    return lookup(placed, small_table(rows.sparkSession, offsets, "_file string, _before bigint"), "_file")
 
 
 def with_ids(rows: DataFrame, name: str, order_by: Sequence[str] = (), after: int = 0) -> DataFrame:
@@ -42,9 +41,7 @@ def with_ids(rows: DataFrame, name: str, order_by: Sequence[str] = (), after: in
 
 def highest_id(*id_columns: DataFrame) -> int:
     """The greatest id in any of these one-column tables, and at least 0."""
-    ids = id_columns[0].toDF("id")
-    for more in id_columns[1:]:
-        ids = ids.union(more)
+    ids = reduce(DataFrame.union, id_columns).toDF("id")
     return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
 
@@ -59,4 +56,4 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
 
     # Inside a struct, null joins to null.
     ranks = _placed(counts, F.col("_ties")).select(F.struct(value).alias("_value"), rank.alias(name))
-    return lookup(rows.withColumn("_value", F.struct(value)), measured(ranks), "_value").drop("_value")
+    return lookup(rows.withColumn("_value", F.struct(value)), measured(ranks, rows), "_value").drop("_value")

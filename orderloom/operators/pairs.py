@@ -1,4 +1,8 @@
-"""Which members occur together in a group, with large groups cut into blocks and spread over the cluster."""
+"""Which members occur together in a group, with large groups cut into blocks and spread over the cluster.
+
+Groups are held as *member lists*: rows of the group's columns, ``block_count``, ``block`` and the sorted, distinct
+``members`` that hash to that block. Most groups are a single block, and no list is much longer than a block.
+"""
 
 from collections.abc import Sequence
 
@@ -11,50 +15,56 @@ from orderloom.runtime import materialize, shuffle_partitions
 BLOCK_SIZE = 256
 
 
-def _member_lists(rows: DataFrame, by: Sequence[str], member: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.sort_array(F.collect_set(member)).alias("members"))
+def regroup(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Member lists from rows that already carry a sufficient ``block_count``, such as rows of other member lists."""
+    blocks = rows.groupBy(*group, "block_count", F.pmod(F.hash(member), "block_count").alias("block"))
+    return blocks.agg(F.sort_array(F.collect_set(member)).alias("members"))
+
+
+def member_lists(rows: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Member lists of the rows' groups.
+
+    Group sizes are only estimated, as they decide how the work is divided and not what comes out.
+    """
+    hashed = rows.select(*group, member, F.xxhash64(*group).alias("group_hash"))
+    sizes = hashed.groupBy("group_hash").agg(F.approx_count_distinct(member, rsd=0.2).alias("size"))
+    block_count = F.ceil(F.col("size") / block_size).cast("int").alias("block_count")
+    large = materialize(sizes.where(F.col("size") > block_size).select("group_hash", block_count))
+    if large.count() == 0:
+        return regroup(rows.withColumn("block_count", F.lit(1)), group, member)
+
+    small = lookup(hashed, large, "group_hash", "left_anti").withColumn("block_count", F.lit(1))
+    divided = materialize(regroup(lookup(hashed, large, "group_hash"), group, member))
+    return regroup(small, group, member).unionByName(divided)
 
 
-def _pairs_inside(lists: DataFrame, group: Sequence[str]) -> DataFrame:
-    firsts = lists.where("size(members) > 1").selectExpr(*group, "members", "posexplode(members) AS (at, smaller)")
-    return firsts.selectExpr(*group, "smaller", "explode(slice(members, at + 2, size(members))) AS greater")
+def _pairs_inside_blocks(lists: DataFrame, carried: Sequence[str]) -> DataFrame:
+    firsts = lists.where("size(members) > 1").selectExpr(*carried, "members", "posexplode(members) AS (at, smaller)")
+    return firsts.selectExpr(*carried, "smaller", "explode(slice(members, at + 2, size(members))) AS greater")
 
 
-def _pairs_across(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pairs from two different blocks. Every two blocks of a group meet in a row of their own."""
-    meeting = [*group, "low_block", "high_block"]
+def _pairs_across_blocks(lists: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Every two blocks of a group meet in a row of their own."""
+    meeting = [*carried, "low_block", "high_block"]
     meetings = (
-        blocks.selectExpr("*", "explode(sequence(0, block_count - 1)) AS partner")
+        lists.where("block_count > 1")
+        .selectExpr("*", "explode(sequence(0, block_count - 1)) AS partner")
         .where("block != partner")
         .selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
         # A fixed partition count, or adaptive execution would pack these small but costly rows into a few tasks.
-        .repartition(shuffle_partitions(blocks.sparkSession), *meeting)
+        .repartition(shuffle_partitions(lists.sparkSession), *meeting)
         .groupBy(*meeting)
         .agg(F.collect_list("members").alias("sides"))
         .where("size(sides) = 2")
     )
     return (
-        meetings.selectExpr(*group, "sides[1] AS others", "explode(sides[0]) AS one")
-        .selectExpr(*group, "one", "explode(others) AS other")
-        .selectExpr(*group, "least(one, other) AS smaller", "greatest(one, other) AS greater")
+        meetings.selectExpr(*carried, "get(sides, 1) AS others", "explode(get(sides, 0)) AS one")
+        .selectExpr(*carried, "one", "explode(others) AS other")
+        .selectExpr(*carried, "least(one, other) AS smaller", "greatest(one, other) AS greater")
     )
 
 
-def co_occurrences(rows: DataFrame, group: Sequence[str], member: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row per group and two distinct non-null members of it, as the group columns, ``smaller`` and ``greater``.
-
-    No list grows much beyond ``block_size``: a larger group is hashed into blocks of about that size. Its size is
-    only estimated, as it decides how the work is divided and not what comes out.
-    """
-    hashed = rows.select(*group, member, F.xxhash64(*group).alias("group_hash"))
-    sizes = hashed.groupBy("group_hash").agg(F.approx_count_distinct(member, rsd=0.2).alias("size"))
-    block_count = F.ceil(F.col("size") / block_size).alias("block_count")
-    large = materialize(sizes.where(F.col("size") > block_size).select("group_hash", block_count))
-    if large.isEmpty():
-        return _pairs_inside(_member_lists(rows, group, member), group)
-
-    whole = _member_lists(lookup(hashed, large, "group_hash", "left_anti"), group, member)
-    divided = lookup(hashed, large, "group_hash").withColumn("block", F.pmod(F.xxhash64(member), "block_count"))
-    blocks = materialize(_member_lists(divided, [*group, "block_count", "block"], member))
-    inside = _pairs_inside(whole.unionByName(blocks.select(*group, "members")), group)
-    return inside.unionByName(_pairs_across(blocks, group))
+def co_occurrences(lists: DataFrame) -> DataFrame:
+    """One row per group and two of its members: the group's columns, ``block_count``, ``smaller`` and ``greater``."""
+    carried = [column for column in lists.columns if column not in ("block", "members")]
+    return _pairs_inside_blocks(lists, carried).unionByName(_pairs_across_blocks(lists, carried))

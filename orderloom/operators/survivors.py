@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.nulls import all_present
+
 
 def first_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """Per key, the ``order_by`` columns of the row that comes first by them, ascending with nulls last.
@@ -34,7 +36,7 @@ def first_values(lines: DataFrame, key: Sequence[str], attribute: str) -> DataFr
     non-null value other than the chosen one.
     """
     variants = (
-        lines.dropna(subset=list(key))
+        lines.where(all_present(*key))
         .groupBy(*key, attribute)
         .agg(F.min("row_id").alias("row_id"), F.count(attribute).alias("lines"))
         .withColumn("is_missing", F.isnull(attribute))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.quotients import percent
 from orderloom.modeling import normalized, star, surrogate
 from orderloom.modeling.normalized import Warehouse
+from orderloom.modeling.products import PRODUCT_VALUES
 from orderloom.operators.joins import lookup
 from orderloom.plans.report_packs import normalized_pack, star_pack, write_pack
 from orderloom.quality.audits import row_and_null_counts
@@ -39,8 +40,11 @@ def _run_stage(namespace: Namespace, stage: str, inputs: Sequence[str], write: C
 
 
 def _load(draft: Draft, sales_folder: str, returns_folder: str) -> None:
-    loads = partial(SALES_LOAD.write_folder, draft, sales_folder), partial(RETURNS_LOAD.write_folder, draft, returns_folder)
-    run_together(draft.spark, *loads)
+    run_together(
+        draft.spark,
+        partial(SALES_LOAD.write_folder, draft, sales_folder),
+        partial(RETURNS_LOAD.write_folder, draft, returns_folder),
+    )
 
 
 def _write_star(draft: Draft) -> None:
@@ -122,7 +126,7 @@ def star_overview(tables: Tables) -> DataFrame:
 def normalized_overview(tables: Tables) -> DataFrame:
     """What a normalized job has stored: lines, orders, confirmed returns and amounts per category and year."""
     warehouse = Warehouse(tables.read)
-    lines = lookup(warehouse.fact, warehouse.classified_products(), "product_id").withColumn("year", F.year("order_date"))
+    lines = warehouse.with_product_values(warehouse.fact, PRODUCT_VALUES).withColumn("year", F.year("order_date"))
     totals = _control_totals(lines, confirmed(tables.read(RETURNS)), "category", "year")
     return totals.drop("return_rate_pct", "gross_revenue").withColumnRenamed("net_revenue", "revenue")
 

@@ -81,7 +81,7 @@ def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int =
     by = ["ship_mode", "customer_segment"]
     by_month = product_amounts(warehouse.fact, warehouse.products, order_month().alias("order_date"), *by)
     on_fact = {
-        "q04_orders_by_segment": orders.orders_by_segment,
+        "q04_orders_by_segment_norm": orders.orders_by_segment,
         "q10_discount_volume_norm": volume.volume_at_every_discount,
         "q17_product_pairs_norm": baskets.product_pairs,
         "q18_multi_product_norm": orders.unrounded_multi_product_share,
@@ -119,9 +119,13 @@ def write_pack(draft: Draft, pack: Sequence[Section]) -> None:
     run_together(draft.spark, *(partial(section.write, draft) for section in pack))
 
 
+def _report_names(pack: Sequence[Section]) -> list[str]:
+    return sorted(name for section in pack for name in section.reports)
+
+
 def report_sizes(tables: Tables, pack: Sequence[Section]) -> DataFrame:
     """The number of rows in each published report of a pack."""
-    names = sorted(name for section in pack for name in section.reports)
+    names = _report_names(pack)
     empty = tables.spark.range(1).select(F.explode(F.lit(names)).alias("report"), F.lit(0).alias("row"))
     rows = reduce(DataFrame.union, (tables.read(name).selectExpr(f"'{name}'", "1") for name in names), empty)
     return rows.groupBy("report").agg(F.sum("row").alias("row_count"))
@@ -135,7 +139,8 @@ def _fingerprint(rows: DataFrame) -> str:
 def _publish(pack: Sequence[Section], inputs: Sequence[DataFrame], target: str, year: int) -> DataFrame:
     namespace = Namespace(inputs[0].sparkSession, target)
     fingerprints = run_together(namespace.spark, *(partial(_fingerprint, table) for table in inputs))
-    with namespace.draft(inputs=f"{year} {fingerprints}") as draft:
+    # The reports being replaced count as an input, so that a run after a finished one starts afresh.
+    with namespace.draft(inputs=f"{year} {fingerprints} {namespace.state_of(_report_names(pack))}") as draft:
         write_pack(draft, pack)
     return report_sizes(namespace, pack)
 

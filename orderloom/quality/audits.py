@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.modeling.normalized import Warehouse
 from orderloom.quality.keys import duplicate_keys, orphan_keys, stack_findings
 from orderloom.schemas import PLACE, REGION
-from orderloom.sources.csv_records import Layout, convert_fields, is_unfit, split_fields
+from orderloom.sources.csv_records import Layout, convert_fields, split_fields
 
 
 def _column_null_counts(table_name: str, rows: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def type_violations(lines: DataFrame, layout: Layout) -> DataFrame:
     Records that cannot be split into the layout's fields count under ``record`` only.
     """
     records = convert_fields(split_fields(lines, layout), layout)
-    counts = [F.count_if(is_unfit(field, layout)).alias(field.name) for field in layout.schema]
+    counts = [F.expr(f"count_if(array_contains(unfit_columns, '{name}')) AS {name}") for name in layout.schema.names]
     return records.agg(*counts, F.count("defect").alias("record")).unpivot([], None, "column_name", "violation_count")
 
 

@@ -1,6 +1,7 @@
 """Cleaning the order priority, which as the last field of a CSV line picks up its line end."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.text import lower_case, without_line_ends
 from orderloom.sources.namespace import Draft, Namespace
@@ -14,6 +15,6 @@ def clean_priority(priority: Column | str = "order_priority") -> Column:
 
 
 def publish_cleaned_sales(sales: DataFrame, target: str) -> Namespace:
-    """Publish a copy of the lines with ``priority_clean`` beside the priority as it was loaded."""
-    cleaned = sales.withColumn("priority_clean", clean_priority())
+    """Publish a copy of the lines with a clean ``order_priority``; ``loaded_priority`` keeps the original."""
+    cleaned = sales.withColumns({"order_priority": clean_priority(), "loaded_priority": F.col("order_priority")})
     return Namespace(sales.sparkSession, target).publish(Draft.replace, CLEANED, cleaned)

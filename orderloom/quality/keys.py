@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.errors import KeyViolationError
+from orderloom.functions.nulls import all_present
 from orderloom.runtime import run_together
 from orderloom.sources.namespace import Tables
 
@@ -18,18 +19,16 @@ def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:
     """Keys that occur more than once, with their ``row_count``. As in SQL, a key with a null breaks nothing."""
-    return _key_counts(rows.dropna(subset=list(key)), key).where("row_count > 1")
+    return _key_counts(rows.where(all_present(*key)), key).where("row_count > 1")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, *key: str) -> DataFrame:
     """Non-null keys of ``child`` that ``parent`` lacks, with their ``row_count``.
 
-    The child is counted first, so a hot key reaches the join as one row. This takes an outer join, since the
-    optimizer would move an anti join back below the count.
+    Both sides are reduced to their keys first, so a hot key reaches the join as one row.
     """
-    counts = _key_counts(child.dropna(subset=list(key)), key)
-    known = parent.select(*key).distinct().withColumn("is_known", F.lit(True))
-    return counts.join(known, list(key), "left").where("is_known IS NULL").drop("is_known")
+    counts = _key_counts(child.where(all_present(*key)), key)
+    return counts.join(parent.select(*key).distinct(), list(key), "left_anti")
 
 
 def stack_findings(findings: Mapping[str, DataFrame], key_names: Sequence[str]) -> DataFrame:
@@ -85,9 +84,13 @@ class ForeignKey:
 Key = PrimaryKey | UniqueKey | ForeignKey
 
 
+def _worst_violation(key: Key, tables: Tables) -> Row | None:
+    return key.violations(tables).orderBy(F.desc("row_count")).first()
+
+
 def enforce_keys(tables: Tables, keys: Sequence[Key]) -> None:
     """Raise ``KeyViolationError``, with an example for each broken key, unless the tables satisfy all keys."""
-    examples = run_together(tables.spark, *(lambda key=key: key.violations(tables).first() for key in keys))
+    examples = run_together(tables.spark, *(partial(_worst_violation, key, tables) for key in keys))
     broken = [f"{key} is broken by {row.asDict()}" for key, row in zip(keys, examples, strict=True) if row]
     if broken:
         raise KeyViolationError("; ".join(broken))

@@ -35,7 +35,9 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cleaned copy of the staging table, and show each line's priority before and after."""
     published = cleaning.publish_cleaned_sales(read_table(spark, data_dir, "staged_sales"), scratch_folder(spark))
-    return published.read(cleaning.CLEANED).select("row_id", "order_id", "order_priority", "priority_clean")
+    cleaned = published.read(cleaning.CLEANED)
+    priorities = ["loaded_priority AS order_priority", "order_priority AS priority_clean"]
+    return cleaned.selectExpr("row_id", "order_id", *priorities)
 
 
 def city_key_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,11 @@ def city_key_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.city_key_loss(read_table(spark, data_dir, "staged_sales"))
 
 
+def star_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged lines and revenue that the natural-key star would leave out, by reason."""
+    return reconciliation.star_exclusions(read_table(spark, data_dir, "staged_sales"))
+
+
 def price_model_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how revenue at line prices differs from revenue at one price."""
     return reconciliation.price_model_differences(read_table(spark, data_dir, "staged_sales"))

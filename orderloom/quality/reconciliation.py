@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.measures import CENTS_TOTAL
+from orderloom.functions.nulls import all_present
+from orderloom.modeling import star
 from orderloom.modeling.locations import complete_places
-from orderloom.modeling.products import CATEGORY_PATH
+from orderloom.modeling.products import CATEGORY_PATH, single_parent_sub_categories
 from orderloom.operators.components import with_components
 from orderloom.operators.joins import lookup
 from orderloom.operators.survivors import first_rows
 from orderloom.runtime import materialize
-from orderloom.schemas import PLACE
+from orderloom.schemas import PLACE, SALES
 
 
 def city_key_loss(sales: DataFrame) -> DataFrame:
@@ -26,10 +28,18 @@ def city_key_loss(sales: DataFrame) -> DataFrame:
     )
 
 
+def star_exclusions(sales: DataFrame) -> DataFrame:
+    """By reason, the rows and gross revenue by which the star's fact falls short of the staging table."""
+    _, left_out = star.screen_lines(sales.select(SALES.names), materialize(single_parent_sub_categories(sales)))
+    return left_out.groupBy("reason").agg(
+        F.sum("copies").alias("line_count"), F.sum(F.col("copies") * measures.gross()).alias("gross_revenue")
+    )
+
+
 def price_model_differences(sales: DataFrame) -> DataFrame:
     """The products whose revenue at line prices differs from their revenue at the price of their first line."""
     first = ["row_id", "product_name", "sub_category", "category"]
-    lines = sales.dropna(subset=["product_id", *CATEGORY_PATH])
+    lines = sales.where(all_present("product_id", *CATEGORY_PATH))
     priced_units = F.sum(F.when(F.isnotnull("unit_price"), F.col("quantity")))
     prices = first_rows(lines, ["product_id", "unit_price"], first, units=priced_units)
     products = first_rows(

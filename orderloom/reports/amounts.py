@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
+from orderloom.functions.nulls import all_present
 
 # profit_lines counts the lines that have a profit; markup is gross revenue less manufacturing cost.
 MEASURES = ("quantity", "gross", "net", "shipping", "profit", "profit_lines", "unit_net", "unit_profit", "markup")
@@ -33,20 +34,22 @@ def product_amounts(fact: DataFrame, products: DataFrame, *by: Column | str) ->
     Price and cost factor out of every sum, so the fact is summed first and joined afterwards. However many
     lines a product has, the join sees one row of it per group.
     """
-    is_costed = F.expr("quantity IS NOT NULL AND discount_perc IS NOT NULL AND unit_shipping_cost IS NOT NULL")
-    sold = fact.groupBy("product_id", *by, is_costed.alias("is_costed")).agg(
-        F.count("*").alias("lines"),
+    is_costed = all_present("quantity", "discount_perc", "unit_shipping_cost")
+    sold = fact.groupBy("product_id", *by).agg(
         F.sum("quantity").alias("quantity"),
         F.sum(measures.paid_units()).alias("paid_units"),
-        F.sum(measures.shipping()).alias("shipping"),
+        F.count_if(is_costed).alias("costed_lines"),
+        F.sum(F.when(is_costed, F.col("quantity"))).alias("costed_units"),
+        F.sum(F.when(is_costed, measures.paid_units())).alias("costed_paid_units"),
+        F.sum(F.when(is_costed, measures.shipping())).alias("costed_shipping"),
     )
     return sold.join(products, "product_id").selectExpr(
         "*",
         "quantity * unit_price AS gross",
         "paid_units * unit_price AS net",
         "quantity * (unit_price - unit_manufacturing_cost) AS markup",
-        "if(is_costed, net - quantity * unit_manufacturing_cost - shipping, NULL) AS profit",
-        "if(profit IS NULL, 0, lines) AS profit_lines",
+        "costed_paid_units * unit_price - costed_units * unit_manufacturing_cost - costed_shipping AS profit",
+        "if(profit IS NULL, 0, costed_lines) AS profit_lines",
     )
 
 

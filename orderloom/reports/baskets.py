@@ -10,57 +10,77 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.nulls import all_present
 from orderloom.operators.components import with_components
 from orderloom.operators.joins import lookup
-from orderloom.operators.pairs import BLOCK_SIZE, co_occurrences
+from orderloom.operators.pairs import co_occurrences, member_lists, regroup
 from orderloom.runtime import materialize
 
 PAIR = ("smaller", "greater")
 
-# So many of the largest baskets are counted without being expanded, at the most.
+# At most this many of the largest baskets are counted without being expanded.
 MAX_OUTSIZED = 4
 
-# The approximate report may miss a pair only if it holds at most two in this many of all pair occurrences.
+# The approximate report may miss a pair only if it makes up at most two in this many of all pair occurrences.
 PAIR_RESOLUTION = 10_000
 MIN_PAIR_CANDIDATES = 200
 
 
-def _items(lines: DataFrame) -> DataFrame:
-    return lines.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id")
+def _basket_lists(lines: DataFrame) -> DataFrame:
+    return member_lists(lines.where(all_present("order_id", "product_id")), ["order_id"], "product_id")
 
 
-def _counted(occurrences: DataFrame, members: Sequence[str]) -> DataFrame:
-    return occurrences.groupBy(*members).agg(F.count("*").alias("together"))
+def _items(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("order_id", "block_count", "explode(members) AS product_id")
+
+
+def _narrowed(lists: DataFrame, products: DataFrame) -> DataFrame:
+    """The baskets with only the given products left in them."""
+    kept = lookup(_items(lists), products.select("product_id"), "product_id", "left_semi")
+    return regroup(kept, ["order_id"], "product_id")
+
+
+def _large_sizes(lists: DataFrame) -> DataFrame:
+    return lists.where("block_count > 1").groupBy("order_id").agg(F.sum(F.size("members")).alias("size"))
+
+
+def _sizes(lists: DataFrame) -> DataFrame:
+    return _large_sizes(lists).union(lists.where("block_count = 1").select("order_id", F.size("members")))
 
 
-def _pair_counts(items: DataFrame) -> DataFrame:
-    return _counted(co_occurrences(items, ["order_id"], "product_id"), PAIR)
+def _counted(occurrences: DataFrame, members: Sequence[str] = PAIR) -> DataFrame:
+    return occurrences.groupBy(*members).agg(F.count("*").alias("together"))
 
 
 class Baskets:
     """Stored baskets, of which up to ``set_aside`` outsized ones are not to be expanded.
 
-    Instead each product notes in a bit mask which of those hold it. The outsized baskets that hold a whole set
+    Instead, each product notes in a bit mask which of those hold it. The outsized baskets that hold a whole set
     of products are then the bits that all its members share.
     """
 
     def __init__(self, lines: DataFrame, set_aside: int) -> None:
-        self.items = materialize(_items(lines).distinct())
-        sizes = self.items.groupBy("order_id").count().where(F.col("count") > BLOCK_SIZE)
-        largest = sizes.orderBy(F.desc("count"), "order_id").take(min(set_aside, MAX_OUTSIZED))
+        self.lists = materialize(_basket_lists(lines))
+        largest = _large_sizes(self.lists).orderBy(F.desc("size"), "order_id").take(min(set_aside, MAX_OUTSIZED))
         self.outsized = [row.order_id for row in largest]
+        self.ordinary = self.lists.where(~F.col("order_id").isin(self.outsized))
+
+        bits = [F.when(F.col("order_id") == order_id, 1 << at) for at, order_id in enumerate(self.outsized)]
+        mask = F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask")
+        self.products = materialize(_items(self.lists).groupBy("product_id").agg(F.count("*").alias("baskets"), mask))
 
-        bit = F.coalesce(*(F.when(F.col("order_id") == o, 1 << at) for at, o in enumerate(self.outsized)), F.lit(0))
-        self.ordinary = self.items.where(~F.col("order_id").isin(self.outsized))
-        self.products = materialize(
-            self.items.groupBy("product_id").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
-        )
+    def thinned(self, at_least: int) -> DataFrame:
+        """The ordinary baskets, the large ones cleared of products that lie in fewer than ``at_least`` baskets."""
+        if not self.outsized:
+            return self.ordinary
+        large = _narrowed(self.ordinary.where("block_count > 1"), self.products.where(F.col("baskets") >= at_least))
+        return self.ordinary.where("block_count = 1").unionByName(materialize(large))
 
     def describe(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
         """For each member column, add that product's ``<member>_baskets`` and ``<member>_mask``."""
         for member in members:
             products = self.products.toDF(member, f"{member}_baskets", f"{member}_mask")
-            sets = lookup(sets, products, member, profile=self.items.toDF("order_id", member))
+            sets = lookup(sets, products, member, profile=self.lists.select(F.explode("members").alias(member)))
         return sets
 
     def complete(self, counts: DataFrame, members: Sequence[str], at_least: int = 1) -> DataFrame:
@@ -71,15 +91,10 @@ class Baskets:
             counts = hopeful.selectExpr(*members, f"together + bit_count({shared}) AS together")
         return counts.where(F.col("together") >= at_least)
 
-    def ordinary_items_in(self, at_least: int) -> DataFrame:
-        """The items of ordinary baskets whose product lies in at least so many baskets."""
-        frequent = self.products.where(F.col("baskets") >= at_least).select("product_id")
-        return lookup(self.ordinary, frequent, "product_id", "left_semi")
-
 
 def product_pairs(lines: DataFrame) -> DataFrame:
     """Every two products that share an order, with the number of such orders, the most frequent first."""
-    pairs = _pair_counts(_items(lines)).toDF("product_a", "product_b", "times_bought_together")
+    pairs = _counted(co_occurrences(_basket_lists(lines))).toDF("product_a", "product_b", "times_bought_together")
     return pairs.orderBy(F.desc("times_bought_together"), "product_a", "product_b")
 
 
@@ -87,7 +102,7 @@ def _outsized_companions(baskets: Baskets, count: int) -> DataFrame:
     """The only companions that can rank without sharing an ordinary basket.
 
     Products with the same mask tie on outsized baskets, and ties go to the smaller id. So of each mask just the
-    smallest ``count`` can rank, and one more in case the product itself is among them.
+    smallest ``count`` can rank, and one more in case the product itself is among them: a few dozen in all.
     """
     members = baskets.products.where("mask != 0")
     place = F.row_number().over(Window.partitionBy("mask").orderBy("product_id"))
@@ -100,16 +115,17 @@ def also_bought(lines: DataFrame, count: int = 3) -> DataFrame:
     """For every product, the products most often bought with it, with the confidence and lift of each."""
     baskets = Baskets(lines, MAX_OUTSIZED)
     members = ("product_id", "companion_id")
-    candidates = _pair_counts(baskets.ordinary).selectExpr(
+    candidates = _counted(co_occurrences(baskets.ordinary)).selectExpr(
         "stack(2, smaller, greater, greater, smaller) AS (product_id, companion_id)", "together"
     )
     if baskets.outsized:
         candidates = candidates.union(_outsized_companions(baskets, count)).where("product_id != companion_id")
         candidates = baskets.complete(candidates.groupBy(*members).agg(F.sum("together").alias("together")), members)
 
+    # Spark applies a limit on row_number in every task before the shuffle, so a hot product sends few rows.
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion_id"))
     best = candidates.withColumn("companion_rank", rank).where(F.col("companion_rank") <= count)
-    all_baskets = baskets.items.agg(F.count_distinct("order_id")).scalar()
+    all_baskets = _sizes(baskets.lists).agg(F.count("*")).scalar()
     confidence = F.expr("together / product_id_baskets")
     return baskets.describe(best, members).select(
         "product_id",
@@ -130,14 +146,16 @@ def frequent_bundles(lines: DataFrame, min_orders: int = 5, max_size: int = 4) -
     """
     baskets = Baskets(lines, min_orders - 1)
     columns = [f"product_{place}" for place in range(1, max_size + 1)]
-    held = baskets.ordinary_items_in(min_orders).withColumnRenamed("product_id", columns[0])
+    last_products = baskets.thinned(min_orders)
     levels = []
     for size in range(2, max_size + 1):
         members = columns[:size]
-        candidates = co_occurrences(materialize(held), ["order_id", *members[:-2]], members[-2])
-        candidates = materialize(candidates.toDF("order_id", *members))
-        frequent = materialize(baskets.complete(_counted(candidates, members), members, min_orders))
-        held = lookup(candidates, frequent.select(members), members, "left_semi")
+        candidates = co_occurrences(last_products).withColumnsRenamed(dict(zip(PAIR, members[-2:], strict=True)))
+        frequent = baskets.complete(_counted(candidates, members), members, min_orders)
+        if size < max_size:
+            frequent = materialize(frequent)
+            held = lookup(candidates, frequent.select(members), members, "left_semi")
+            last_products = materialize(regroup(held, ["order_id", *members[:-1]], members[-1]))
         unused = [f"string(NULL) AS {column}" for column in columns[size:]]
         levels.append(frequent.selectExpr(*members, *unused, f"{size} AS bundle_size", "together AS order_count"))
     return reduce(DataFrame.union, levels)
@@ -150,7 +168,7 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     baskets of each.
     """
     baskets = Baskets(lines, min_orders - 1)
-    pairs = baskets.complete(_pair_counts(baskets.ordinary_items_in(min_orders)), PAIR, min_orders)
+    pairs = baskets.complete(_counted(co_occurrences(baskets.thinned(min_orders))), PAIR, min_orders)
     strong = baskets.describe(pairs, PAIR).where(f"together * {one_in:d} >= greatest(smaller_baskets, greater_baskets)")
     products = baskets.products.select("product_id")
     members = materialize(with_components(products, "product_id", strong.select(*PAIR), "family_id"))
@@ -158,27 +176,28 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     return lookup(members, sizes, "family_id").select("product_id", "family_id", "family_size")
 
 
+def _top_pairs(lists: DataFrame, count: int) -> DataFrame:
+    return _counted(co_occurrences(lists)).orderBy(F.desc("together"), *PAIR).limit(count)
+
+
 def approximate_top_pairs(lines: DataFrame, count: int = 20) -> DataFrame:
     """The pairs most often bought together, counted among the most popular products only.
 
-    A pair is in no more baskets than either product, so products in too few baskets to reach two in
-    ``PAIR_RESOLUTION`` of all pair occurrences are left out. No more than ``PAIR_RESOLUTION`` products can remain,
+    A pair is in no more baskets than either product, so products in too few baskets to pass two in
+    ``PAIR_RESOLUTION`` of all pair occurrences are left out. Fewer than ``PAIR_RESOLUTION`` products can remain,
     whatever the data. The counts shown are exact; what is approximate is that a pair that rare may be missing.
     """
-    items = materialize(_items(lines).distinct())
-    sizes = materialize(items.groupBy("order_id").count().where("count > 1"))
-    occurrences = sizes.selectExpr("coalesce(sum(count * (count - 1) div 2), 0)").first()[0]
-
-    in_company = lookup(items, sizes.select("order_id"), "order_id", "left_semi")
-    popular = in_company.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(PAIR_RESOLUTION)
-    needed = sum(row["count"] * PAIR_RESOLUTION > 2 * occurrences for row in popular)
-    candidates = [row.product_id for row in popular[: max(needed, MIN_PAIR_CANDIDATES)]]
-
-    order = [F.desc("together"), *PAIR]
-    best = materialize(_pair_counts(items.where(F.col("product_id").isin(candidates))).orderBy(order).limit(count))
-    if len(candidates) < len(popular) or len(popular) == PAIR_RESOLUTION:
-        if best.count() < count:
-            best = _pair_counts(items).orderBy(order).limit(count)
+    lists = materialize(_basket_lists(lines).where("block_count > 1 OR size(members) > 1"))
+    occurrences = _sizes(lists).selectExpr("coalesce(sum(size * (size - 1) div 2), 0)").first()[0]
+
+    popular = materialize(_items(lists).groupBy("product_id").count())
+    needed = popular.where(F.col("count") * PAIR_RESOLUTION > 2 * occurrences).count()
+    candidates = popular.orderBy(F.desc("count"), "product_id").limit(max(needed, MIN_PAIR_CANDIDATES))
+    best = materialize(_top_pairs(_narrowed(lists, candidates), count))
+    if best.count() < count:
+        # The popular products hardly ever meet, so the report is filled from all pairs.
+        best = _top_pairs(lists, count)
+
     ranked = best.selectExpr("sort_array(collect_list(struct(-together, smaller, greater, together))) AS pairs")
     return ranked.selectExpr("posexplode(pairs) AS (place, pair)").selectExpr(
         "place + 1 AS pair_rank",

@@ -7,6 +7,7 @@ and margins, priorities and value segments follow rules of their own. ``amounts`
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import measures
 from orderloom.functions.quotients import rounded_percent
 from orderloom.functions.text import is_word, percent_text
 from orderloom.modeling.normalized import Warehouse
@@ -62,7 +63,7 @@ def continent_returns(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
 
 def category_returns(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     """Rates of confirmed returns by category, found through the product hierarchy."""
-    classified = lookup(warehouse.fact, warehouse.classified_products().select("product_id", "category"), "product_id")
+    classified = warehouse.with_product_values(warehouse.fact, ["category"])
     return return_rates(classified, confirmed(returns), "category", "return_rate")
 
 
@@ -95,15 +96,12 @@ def sales_subtotals(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     A ``cube`` with distinct counts would shuffle every line many times over. Here lines are reduced to the few
     cells of each order and brought together by order, so the eight levels are formed without a further shuffle.
     """
-    fact = warehouse.fact
-    products = warehouse.classified_products("left").drop("product_name", "sub_category")
-    lines = lookup(fact, warehouse.locations.select("location_id", "continent"), "location_id", "left")
-    lines = line_amounts(lookup(lines, products, "product_id", "left", profile=fact))
-    net = F.sum("net").alias("net")
-    cells = lines.withColumn("year", F.year("order_date")).groupBy("order_id", *TOTAL_LEVELS).agg(net)
+    lines = warehouse.described_lines(["continent"], ["category", "unit_price"])
+    cells = lines.withColumn("year", F.year("order_date")).groupBy("order_id", *TOTAL_LEVELS)
+    cells = cells.agg(F.sum(measures.net()).alias("net"))
 
     flagged = with_return_flag(cells.repartition("order_id"), confirmed(returns))
     levels = flagged.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(sum(TOTAL_LEVELS.values())))))
     shown = [F.expr(f"if(total_level & {bit} = 0, {column}, NULL) AS {column}") for column, bit in TOTAL_LEVELS.items()]
-    orders = levels.groupBy("order_id", "is_returned", "total_level", *shown).agg(net)
+    orders = levels.groupBy("order_id", "is_returned", "total_level", *shown).agg(F.sum("net").alias("net"))
     return orders.groupBy("total_level", *TOTAL_LEVELS).agg(*order_counts(), F.sum("net").alias("net_revenue"))

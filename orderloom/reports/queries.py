@@ -128,8 +128,8 @@ def discount_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per order and read the table back."""
-    published = orders.publish_order_summary(_amounts(spark, data_dir), _returns(spark, data_dir), scratch_folder(spark))
-    return published.read(orders.ORDER_SUMMARY)
+    lines, order_returns = _amounts(spark, data_dir), _returns(spark, data_dir)
+    return orders.publish_order_summary(lines, order_returns, scratch_folder(spark)).read(orders.ORDER_SUMMARY)
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ def with_return_flag(rows: DataFrame, returns: DataFrame, profile: DataFrame | N
     the stored lines, in which hot orders are then looked for.
     """
     listed = returns.select("order_id").distinct().withColumn("is_returned", F.lit(True))
-    flagged = rows.join(listed, "order_id", "left") if profile is None else lookup(rows, listed, "order_id", "left", profile)
+    if profile is None:
+        flagged = rows.join(listed, "order_id", "left")
+    else:
+        flagged = lookup(rows, listed, "order_id", "left", profile)
     return flagged.withColumn("is_returned", F.isnotnull("is_returned"))
 
 
@@ -43,7 +46,7 @@ def return_rates(lines: DataFrame, returns: DataFrame, by: str, rate_name: str =
 def continent_returns(lines: DataFrame, returns: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Return rates by the continent of the city dimension, highest first. By default it is built from the lines."""
     if cities is None:
-        cities = measured(cities_by_maximum(lines, ["continent"]))
+        cities = measured(cities_by_maximum(lines, ["continent"]), lines)
     located = lookup(lines.select("city", "order_id"), cities.select("city", "continent"), "city")
     return return_rates(located, returns, "continent").orderBy(F.desc("return_rate_pct"), "continent")
 

@@ -1,5 +1,7 @@
 WITH valued AS (
-    SELECT sum(quantity * unit_price * (1 - discount_perc * 0.01)) AS net, nullif(count(order_id) OVER (), 0) AS identified
+    SELECT
+        sum(quantity * unit_price * (1 - discount_perc * 0.01)) AS net,
+        nullif(count(order_id) OVER (), 0) AS identified
     FROM staged_sales
     GROUP BY order_id
 )

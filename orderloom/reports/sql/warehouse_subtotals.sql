@@ -17,3 +17,4 @@ SELECT
     sum(quantity * unit_price * (1 - discount_perc * 0.01)) AS net_revenue
 FROM lines
 GROUP BY CUBE (continent, category, year)
+HAVING count(*) > 0

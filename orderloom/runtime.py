@@ -1,12 +1,18 @@
 """What the jobs need from a Spark session: settings, shared scratch space and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderloom.sources import files
 
@@ -24,6 +30,8 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def session_builder(app_name: str = "orderloom") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and sizing are left to the caller."""
@@ -35,17 +43,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return shared or f"file://{tempfile.gettempdir()}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach, and that lasts until the application ends.
 
     It lies in the folder named by ``spark.checkpoint.dir``. Only in local mode may that be unset.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = f"file://{tempfile.gettempdir()}"
-    return files.make_temporary_folder(spark, shared)
+    return files.TemporaryFolder(spark, _shared_folder(spark)).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let what is materialized within the block last only as long as the block, so that long runs pile nothing up."""
+    folder = files.TemporaryFolder(spark, _shared_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,13 +77,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, which lets joins choose their strategy, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(files.literal_pattern(path))
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow gives it a known size and starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that none leaves the cluster idle. Return their results."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -6,13 +6,12 @@ refused file is tried again by the next run, by which time it may have been corr
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import schemas
 from orderloom.errors import BadRecordError
 from orderloom.functions.text import is_word
 from orderloom.operators.joins import lookup
@@ -24,8 +23,8 @@ from orderloom.sources.csv_records import (
     SALES_LAYOUT,
     Layout,
     convert_fields,
-    rejection_reason,
     split_fields,
+    with_rejection_reason,
 )
 from orderloom.sources.namespace import Draft, Namespace, Tables
 
@@ -34,28 +33,28 @@ UNKNOWN_HEADER = "the header does not name exactly the columns returned and orde
 
 def _positional_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse every line once, binding fields by position. Only rejected lines keep their text."""
-    records = convert_fields(split_fields(lines, layout), layout).withColumn("reason", rejection_reason(layout))
-    records = records.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    return stored_with_line_numbers(records.drop("fields", "defect"))
+    records = with_rejection_reason(convert_fields(split_fields(lines, layout), layout))
+    return stored_with_line_numbers(records.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)")))
 
 
-def _check_sales(lines: DataFrame) -> DataFrame:
+def _check_sales(lines: DataFrame, layout: Layout) -> DataFrame:
     """A bad record is rejected alone."""
-    return _positional_records(lines, SALES_LAYOUT).withColumn("refusal", F.lit(None).cast("string"))
+    return _positional_records(lines, layout).withColumn("refusal", F.lit(None).cast("string"))
 
 
-def _check_raw_sales(lines: DataFrame) -> DataFrame:
+def _check_raw_sales(lines: DataFrame, layout: Layout) -> DataFrame:
     """The first bad record of a file refuses all of it."""
-    records = _positional_records(lines, RAW_SALES_LAYOUT)
+    records = _positional_records(lines, layout)
     first_fault = F.min_by(F.format_string("line %d: %s", "line_no", "reason"), F.struct("file_path", "line_no"))
-    refusals = records.where("line_no > 1 AND reason IS NOT NULL").groupBy("export_path").agg(first_fault.alias("refusal"))
-    return lookup(records, materialize(refusals), "export_path", "left")
+    faults = records.where("line_no > 1 AND reason IS NOT NULL")
+    refusals = materialize(faults.groupBy("export_path").agg(first_fault.alias("refusal")))
+    return lookup(records, refusals, "export_path", "left")
 
 
-def _check_returns(lines: DataFrame) -> DataFrame:
+def _check_returns(lines: DataFrame, layout: Layout) -> DataFrame:
     """Fields are bound by each file's own header, and a file with another header is refused."""
     lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    records = stored_with_line_numbers(split_fields(lines, RETURNS_LAYOUT))
+    records = stored_with_line_numbers(split_fields(lines, layout))
 
     first, second = F.col("fields.returned"), F.col("fields.order_id")
     names = F.replace(F.concat(first, F.lit(","), second), F.lit(" "), F.lit("_"))
@@ -66,21 +65,21 @@ def _check_returns(lines: DataFrame) -> DataFrame:
     bound = lookup(records, headers, "file_path").withColumn(
         "fields", F.when(F.col("is_swapped"), swapped).otherwise(F.col("fields"))
     )
-    return convert_fields(bound, RETURNS_LAYOUT).withColumns(
-        {"reason": rejection_reason(RETURNS_LAYOUT), "refusal": F.when(F.isnull("is_swapped"), UNKNOWN_HEADER)}
-    )
+    checked = with_rejection_reason(convert_fields(bound, layout))
+    return checked.withColumn("refusal", F.when(F.isnull("is_swapped"), UNKNOWN_HEADER))
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """The load of one table.
-
-    ``check`` turns lines into numbered, typed records, with the ``reason`` for rejecting a record and the
-    ``refusal`` of its whole file, each null if there is none.
-    """
+    """The load of one table from files of one layout."""
 
     table: str
-    check: Callable[[DataFrame], DataFrame]
+    layout: Layout
+    rules: Callable[[DataFrame, Layout], DataFrame]
+
+    def check(self, lines: DataFrame) -> DataFrame:
+        """Lines as numbered, typed records, with any ``reason`` to reject one and any ``refusal`` of its whole file."""
+        return self.rules(lines, self.layout)
 
     @property
     def quarantine(self) -> str:
@@ -98,7 +97,8 @@ class CsvLoad:
 
     def write_folder(self, draft: Draft, folder: str, strict: bool = False) -> None:
         """Add to the draft those files under ``folder`` that are not loaded yet."""
-        known = self.loaded_files(draft).toLocalIterator() if self.ledger in draft else []
+        # One path per file, like the listing of the folder that it is set against.
+        known = self.loaded_files(draft).collect() if self.ledger in draft else []
         checked = self.check(read_new_lines(draft.spark, folder, (row.file_path for row in known)))
         if strict:
             bad = checked.where("line_no > 1 AND reason IS NOT NULL").orderBy("file_path", "line_no").first()
@@ -115,7 +115,7 @@ class CsvLoad:
             F.count_if(accepted).alias("accepted_records"), F.count_if(rejected).alias("rejected_records")
         )
         additions = {
-            self.table: checked.where(accepted).select(*schemas.TABLES[self.table].names, *origin),
+            self.table: checked.where(accepted).select(*self.layout.schema.names, *origin),
             self.quarantine: checked.where(rejected).select(*origin, "line_text", "reason"),
         }
         if self.ledger in draft:
@@ -126,17 +126,19 @@ class CsvLoad:
         run_together(draft.spark, *appends, partial(draft.replace, self.ledger, ledger))
 
 
-SALES_LOAD = CsvLoad("staged_sales", _check_sales)
-RAW_SALES_LOAD = CsvLoad("raw_sales", _check_raw_sales)
-RETURNS_LOAD = CsvLoad("order_returns", _check_returns)
+SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _check_sales)
+RAW_SALES_LOAD = CsvLoad("raw_sales", RAW_SALES_LAYOUT, _check_raw_sales)
+RETURNS_LOAD = CsvLoad("order_returns", RETURNS_LAYOUT, _check_returns)
 
 
-def load_sales(spark: SparkSession, folder: str, target: str, strict: bool = False) -> Namespace:
-    """Load sales files with month/day/year dates into ``staged_sales``.
+def load_sales(
+    spark: SparkSession, folder: str, target: str, strict: bool = False, layout: Layout = SALES_LAYOUT
+) -> Namespace:
+    """Load sales files into ``staged_sales``. Dates are month/day/year unless another layout is given.
 
     Bad records go to the quarantine. With ``strict``, the first one fails the load and nothing is published.
     """
-    return Namespace(spark, target).publish(SALES_LOAD.write_folder, folder, strict)
+    return Namespace(spark, target).publish(replace(SALES_LOAD, layout=layout).write_folder, folder, strict)
 
 
 def load_raw_sales(spark: SparkSession, folder: str, target: str) -> Namespace:

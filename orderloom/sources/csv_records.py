@@ -1,39 +1,40 @@
 """Turning lines of CSV text into typed, checked records, with Spark expressions only.
 
-Lines are checked one by one instead of going through ``spark.read.csv``, which silently skips blank lines,
-repairs broken quoting and accepts more spellings of a number than a load should.
+Spark's CSV reader by itself is too forgiving for a load: it skips blank lines, repairs broken quoting and takes
+``1e3`` for a price. So here it only splits lines that are known to be whole, and each value is checked by its type.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType, VarcharType
 
 from orderloom import schemas
 
-# A field is quoted with inner quotes doubled, or holds no quote or comma. No quantifier backtracks.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A quote that opens a field, up to the quote that ends the field, with only doubled quotes between them.
+_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"(?![^,])'
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?\d++(?:\.\d++)?"
 
+BAD_ENCODING = "not valid UTF-8"
 BROKEN_QUOTING = "broken quoting"
 WRONG_FIELD_COUNT = "wrong number of fields"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What the fields of a kind of file are, and how dates and missing values are written in it."""
+    """The fields of a kind of file, and how dates are written in it. Empty fields and ``null_text`` mean null."""
 
     schema: StructType
     date_shape: str = r"(?!0000)\d{4}-\d\d-\d\d"
     date_format: str = "yyyy-MM-dd"
-    null_texts: tuple[str, ...] = ("", r"\N")
+    null_text: str = r"\N"
 
 
 SALES_LAYOUT = Layout(schemas.SALES_FILE, date_shape=r"\d\d?/\d\d?/(?!0000)\d{4}", date_format="M/d/yyyy")
 RAW_SALES_LAYOUT = Layout(schemas.RAW_SALES_FILE)
-RETURNS_LAYOUT = Layout(schemas.RETURNS_FILE, null_texts=("",))
+RETURNS_LAYOUT = Layout(schemas.RETURNS_FILE, null_text="")
 
 
 def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -42,46 +43,50 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     Nothing is trimmed. A final carriage return belongs to the last field, also when that field is quoted.
     """
     line = F.col("line_text")
-    line = F.when(line.endswith('"\r'), F.regexp_replace(line, r'"\r\z', '\r"')).otherwise(line)
-    record = F.col("record")
-    defect = F.when(
-        ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout.schema) - 1}}}\z"),
-        F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), WRONG_FIELD_COUNT).otherwise(BROKEN_QUOTING),
+    record = F.when(line.endswith('"\r'), F.regexp_replace(line, r'"\r\z', '\r"')).otherwise(line)
+    field_count = F.expr("octet_length(unquoted) - octet_length(replace(unquoted, ',')) + 1")
+    defect = (
+        F.when(~F.is_valid_utf8(line), BAD_ENCODING)
+        .when(F.col("unquoted").contains('"'), BROKEN_QUOTING)
+        .when(field_count != len(layout.schema), WRONG_FIELD_COUNT)
     )
     texts = ", ".join(f"{name} string" for name in layout.schema.names)
-    fields = F.when(F.isnull("defect"), F.from_csv(record, texts, {"escape": '"'}))
-    return lines.withColumn("record", line).withColumn("defect", defect).withColumn("fields", fields).drop("record")
-
-
-def _is_present(field: StructField, layout: Layout) -> str:
-    null_texts = ", ".join(f"r'{text}'" for text in layout.null_texts)
-    return f"fields.{field.name} NOT IN ({null_texts})"
+    options = {"escape": '"', "nullValue": layout.null_text, "emptyValue": layout.null_text}
+    return (
+        lines.withColumn("record", record)
+        .withColumn("unquoted", F.regexp_replace("record", _QUOTED_FIELD, ""))
+        .withColumn("defect", defect)
+        .withColumn("fields", F.when(F.isnull("defect"), F.from_csv("record", texts, options)))
+        .drop("record", "unquoted")
+    )
 
 
 def _typed_value(field: StructField, layout: Layout) -> str:
     """SQL for a field's value, which is null if the field is missing or unfit."""
     text, kind = f"fields.{field.name}", field.dataType
     if isinstance(kind, VarcharType):
-        fits, value = f"{_is_present(field, layout)} AND length({text}) <= {kind.length}", text
+        fits, value = f"length({text}) <= {kind.length}", text
     elif isinstance(kind, DateType):
         fits, value = rf"{text} RLIKE r'\A{layout.date_shape}\z'", f"try_to_date({text}, '{layout.date_format}')"
     else:
         shape = _DECIMAL if isinstance(kind, DecimalType) else _INTEGER
         fits, value = rf"{text} RLIKE r'\A{shape}\z'", f"try_cast({text} AS {kind.simpleString()})"
-    return f"CASE WHEN {fits} THEN {value} END AS {field.name}"
+    return f"if({fits}, {value}, NULL) AS {field.name}"
 
 
 def convert_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    """Add a typed column for each of the ``fields``. Decimals are rounded half away from zero."""
-    return records.selectExpr("*", *(_typed_value(field, layout) for field in layout.schema))
+    """Turn ``fields`` into typed columns, and list the ``unfit_columns`` whose text breaks its type or length.
 
-
-def is_unfit(field: StructField, layout: Layout) -> Column:
-    """After ``convert_fields``: whether a field held a value that does not fit its type or length."""
-    return F.expr(f"{field.name} IS NULL AND {_is_present(field, layout)}")
+    Decimals are rounded half away from zero. Store or aggregate the result before filtering it: the optimizer
+    would copy all of the parsing into every condition.
+    """
+    names = layout.schema.names
+    unfit = ", ".join(f"if({name} IS NULL AND fields.{name} IS NOT NULL, '{name}', NULL)" for name in names)
+    typed = records.selectExpr("*", *(_typed_value(field, layout) for field in layout.schema))
+    return typed.selectExpr("*", f"array_compact(array({unfit})) AS unfit_columns").drop("fields")
 
 
-def rejection_reason(layout: Layout) -> Column:
-    """After ``convert_fields``: why a record cannot be loaded, or null if it can."""
-    unfit = [F.when(is_unfit(f, layout), f"{f.name} does not fit {f.dataType.simpleString()}") for f in layout.schema]
-    return F.coalesce("defect", F.nullif(F.concat_ws("; ", *unfit), F.lit("")))
+def with_rejection_reason(records: DataFrame) -> DataFrame:
+    """Sum up ``defect`` and ``unfit_columns`` as the ``reason`` why a record cannot be loaded, or null if it can."""
+    unfit = "if(size(unfit_columns) > 0, 'unfit value in ' || array_join(unfit_columns, ', '), NULL)"
+    return records.selectExpr("*", f"coalesce(defect, {unfit}) AS reason").drop("defect", "unfit_columns")

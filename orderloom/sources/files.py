@@ -29,11 +29,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a wildcard pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a wildcard pattern, if any."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -58,10 +64,16 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
     return not file_system.exists(location) and file_system.rename(pending, location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/orderloom-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/orderloom-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

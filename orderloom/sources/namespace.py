@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.errors import ConcurrentWriteError, SchemaMismatchError
 from orderloom.operators.joins import estimated_bytes, lookup
+from orderloom.runtime import scratch_scope
 from orderloom.sources import files
 
 # A table that is appended to again and again has the smaller half of its folders merged at this count.
@@ -52,6 +53,14 @@ class Tables:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self.entries))
 
+    def relative(self, path: str) -> str:
+        """A path as it is recorded: from the root if it lies under it, so that the namespace can be moved."""
+        return path.removeprefix(f"{self.root}/")
+
+    def absolute(self, recorded: str) -> str:
+        """The full form of a recorded path."""
+        return recorded if ":/" in recorded else f"{self.root}/{recorded}"
+
     def schema(self, table: str) -> StructType:
         """The schema that a table was created with."""
         if table not in self:
@@ -60,7 +69,7 @@ class Tables:
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that make up a table; none if it does not exist yet."""
-        return self.entries[table]["folders"] if table in self else []
+        return [self.absolute(folder) for folder in self.entries[table]["folders"]] if table in self else []
 
     def state_of(self, tables: Sequence[str]) -> str:
         """A digest that changes whenever one of these tables does."""
@@ -80,15 +89,15 @@ class Draft(Tables):
     def __init__(self, published: Tables, version: int, inputs: str) -> None:
         super().__init__(published.spark, published.root, published.entries, published.marks)
         self.version = version
-        self.name = f"{version}-{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
+        self.digest = hashlib.sha256(inputs.encode()).hexdigest()[:16]
 
     def new_folder(self, table: str) -> str:
         """A path in the namespace that nothing has been written to."""
-        return f"{self.root}/{table}/{self.name}-{uuid.uuid4().hex}"
+        return f"{self.root}/{table}/{self.version}-{self.digest}-{uuid.uuid4().hex}"
 
     def adopt(self, table: str, folders: Sequence[str], schema: StructType) -> None:
-        """Let existing Parquet data be the table. It is shared, not copied, and will never be changed."""
-        self.entries[table] = {"folders": list(folders), "schema": schema.jsonValue()}
+        """Let the Parquet data at these qualified paths be the table. It is shared, not copied, and never changed."""
+        self.entries[table] = {"folders": [self.relative(folder) for folder in folders], "schema": schema.jsonValue()}
 
     def forget(self, *tables: str) -> None:
         """Stop listing these tables, if they exist. Their files stay."""
@@ -96,8 +105,9 @@ class Draft(Tables):
             self.entries.pop(table, None)
 
     def recover(self, table: str) -> bool:
-        """Adopt the table if a stopped attempt at this same draft finished writing it."""
-        success = files.last_match(self.spark, f"{files.literal_pattern(self.root)}/{table}/{self.name}-*/_SUCCESS")
+        """Adopt the table if an earlier draft with the same inputs finished writing it."""
+        attempts = f"{files.literal_pattern(self.root)}/{table}/*-{self.digest}-*"
+        success = files.last_match(self.spark, f"{attempts}/_SUCCESS")
         if success:
             folder = success.removesuffix("/_SUCCESS")
             self.adopt(table, [folder], self.spark.read.parquet(files.literal_pattern(folder)).schema)
@@ -163,11 +173,12 @@ class Namespace(Tables):
         """Collect changes, and publish them all if the block ends without an error.
 
         ``inputs`` identifies what the draft is computed from. If a draft is never published, the next one with
-        the same inputs can ``recover`` the tables that it finished.
+        the same inputs can ``recover`` the tables that it finished. Scratch data of the block ends with it.
         """
         version = self.version + 1
         draft = Draft(self, version, inputs or uuid.uuid4().hex)
-        yield draft
+        with scratch_scope(self.spark):
+            yield draft
         manifest = json.dumps({"version": version, "tables": draft.entries, "marks": draft.marks})
         if not files.write_text_once(self.spark, f"{self.root}/_manifests/{version:010}.json", manifest):
             raise ConcurrentWriteError(f"Another job published version {version} of {self.root}")
@@ -179,6 +190,15 @@ class Namespace(Tables):
             write(draft, *arguments)
         return self
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced or never published. Nothing here removes them; that is for retention jobs.
+
+        They may still be in use by a running job, or by another namespace that started as a copy of this one.
+        """
+        used = {folder for table in self for folder in self.entries[table]["folders"]} | set(self.marks.values())
+        written = files.matches(self.spark, f"{files.literal_pattern(self.root)}/[^_]*/[0-9]*-*-*")
+        return [folder for folder in written if self.relative(folder) not in used]
+
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its own name."""
         for table in self:

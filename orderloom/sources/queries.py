@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
-from orderloom.runtime import scratch_folder
+from orderloom.runtime import materialize, scratch_folder
 from orderloom.sources.catalog import YearlyTable
 from orderloom.sources.tables import read_table
 
 
-def published_years(spark: SparkSession, data_dir: str, reloaded_year: int = 2015) -> DataFrame:
-    """Publish the staged lines by order year, reload one year, and summarize each year as it is stored."""
-    sales = read_table(spark, data_dir, "staged_sales")
-    table = YearlyTable.create(spark, f"orderloom_{uuid.uuid4().hex}", "sales", scratch_folder(spark))
-    table.append(sales)
-    table.replace_year(sales, reloaded_year)
-    return (
-        table.read()
-        .groupBy("order_year")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.sum(measures.gross()).cast(measures.CENTS_TOTAL).alias("gross_revenue"),
-        )
+def _year_summary(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("order_year").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum(measures.gross()).cast(measures.CENTS_TOTAL).alias("gross_revenue"),
     )
+
+
+def published_years(spark: SparkSession, data_dir: str, reloaded_year: int = 2015) -> DataFrame:
+    """Publish the staged lines by order year, reload one year, and summarize each year as it is stored.
+
+    The table lives in a database of its own, which is dropped again so as not to clutter a shared catalog.
+    """
+    sales, database = read_table(spark, data_dir, "staged_sales"), f"orderloom_{uuid.uuid4().hex}"
+    table = YearlyTable.create(spark, database, "sales", f"{scratch_folder(spark)}/{database}")
+    try:
+        table.append(sales)
+        table.replace_year(sales, reloaded_year)
+        return materialize(_year_summary(table.read()))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

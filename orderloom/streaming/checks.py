@@ -4,11 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import utc_day
 from orderloom.sources.namespace import Draft
-from orderloom.streaming.runner import running_totals, start_publishing
+from orderloom.streaming.runner import StreamJob, running_totals
 
 FEED_CHECKS = "daily_feed_checks"
 
@@ -25,10 +24,10 @@ def _count_messages(draft: Draft, messages: DataFrame, products: DataFrame) -> N
     draft.replace(FEED_CHECKS, running_totals(draft, FEED_CHECKS, changes, "sent_day"))
 
 
-def start_feed_checks(feed: DataFrame, products: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def feed_checks_job(feed: DataFrame, products: DataFrame, target: str) -> StreamJob:
     """Keep counting, per UTC day, the messages and those with a missing or unknown product id.
 
     The stream's state remembers every ``feed_id``, with no watermark, so that a redelivery never counts again.
     """
     messages = feed.select("feed_id", utc_day("sent_at").alias("sent_day"), "product_id").dropDuplicates(["feed_id"])
-    return start_publishing(messages, target, FEED_CHECKS, partial(_count_messages, products=products), interval)
+    return StreamJob(FEED_CHECKS, messages, partial(_count_messages, products=products), target)

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import schemas
 from orderloom.functions import measures
@@ -19,7 +18,7 @@ from orderloom.sources import files
 from orderloom.sources.csv_files import TEXT_OPTIONS, as_lines
 from orderloom.sources.csv_loads import SALES_LOAD
 from orderloom.sources.namespace import Draft, Tables
-from orderloom.streaming.runner import MAX_BATCH_BYTES, start_publishing
+from orderloom.streaming.runner import MAX_BATCH_BYTES, StreamJob
 
 
 def _load_lines(draft: Draft, lines: DataFrame) -> None:
@@ -29,11 +28,11 @@ def _load_lines(draft: Draft, lines: DataFrame) -> None:
     SALES_LOAD.write_records(draft, checked)
 
 
-def start_sales_load(spark: SparkSession, folder: str, target: str, interval: str | None = None) -> StreamingQuery:
+def sales_load_job(spark: SparkSession, folder: str, target: str) -> StreamJob:
     """Load sales files as they land in a folder, into the same tables and by the same rules as ``load_sales``."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxBytesPerTrigger=MAX_BATCH_BYTES)
     lines = as_lines(reader.text(files.literal_pattern(folder)))
-    return start_publishing(lines, target, SALES_LOAD.table, _load_lines, interval)
+    return StreamJob(SALES_LOAD.table, lines, _load_lines, target)
 
 
 def _upsert_products(draft: Draft, messages: DataFrame) -> None:
@@ -57,13 +56,13 @@ def _add_members(draft: Draft, messages: DataFrame) -> None:
     run_together(draft.spark, partial(refresh.add_places, draft, messages), partial(_upsert_products, draft, messages))
 
 
-def start_dimension_refresh(feed: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def dimension_refresh_job(feed: DataFrame, target: str) -> StreamJob:
     """Keep adding unseen places, categories, sub-categories and products to the dimensions published in ``target``.
 
     Ids never change once given. A new product has the values of its message with the lowest ``feed_id``.
     """
     messages = feed.select("feed_id", *PLACE, "product_id", *PRODUCT_VALUES)
-    return start_publishing(messages, target, "dimensions", _add_members, interval)
+    return StreamJob("dimensions", messages, _add_members, target)
 
 
 def current_products(tables: Tables) -> DataFrame:

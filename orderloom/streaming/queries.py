@@ -5,49 +5,39 @@ What they write goes to scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom import schemas
 from orderloom.modeling.normalized import DIMENSIONS, PRODUCT
 from orderloom.runtime import scratch_folder
-from orderloom.sources.namespace import Namespace
-from orderloom.sources.tables import copy_tables, read_table, table_path
+from orderloom.sources.tables import copy_tables, read_table
 from orderloom.streaming import checks, loads, returns, revenue
-from orderloom.streaming.runner import read_arrivals
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_arrivals(spark, table_path(data_dir, name), schemas.TABLES[name])
+from orderloom.streaming.runner import stream_table
 
 
 def streamed_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net revenue per month, after all corrections in the feed."""
-    target = scratch_folder(spark)
-    revenue.start_monthly_revenue(_stream(spark, data_dir, "sales_feed"), target).awaitTermination()
-    return revenue.current_months(Namespace(spark, target))
+    job = revenue.monthly_revenue_job(stream_table(spark, data_dir, "sales_feed"), scratch_folder(spark))
+    return revenue.current_months(job.catch_up())
 
 
 def streamed_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's net value and segment, after all corrections in the feed."""
-    target = scratch_folder(spark)
-    revenue.start_order_values(_stream(spark, data_dir, "sales_feed"), target).awaitTermination()
-    return revenue.current_orders(Namespace(spark, target))
+    job = revenue.order_values_job(stream_table(spark, data_dir, "sales_feed"), scratch_folder(spark))
+    return revenue.current_orders(job.catch_up())
 
 
 def streamed_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return rates per category, after all returns have come in."""
-    target, sales = scratch_folder(spark), read_table(spark, data_dir, "staged_sales")
-    returns.start_category_returns(_stream(spark, data_dir, "order_returns"), sales, target).awaitTermination()
-    return Namespace(spark, target).read(returns.RETURN_RATES)
+    arrivals, sales = stream_table(spark, data_dir, "order_returns"), read_table(spark, data_dir, "staged_sales")
+    return returns.category_returns_job(arrivals, sales, scratch_folder(spark)).catch_up().read(returns.RETURN_RATES)
 
 
 def streamed_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the feed's messages and those with a missing or unknown product."""
-    target, products = scratch_folder(spark), read_table(spark, data_dir, PRODUCT)
-    checks.start_feed_checks(_stream(spark, data_dir, "sales_feed"), products, target).awaitTermination()
-    return Namespace(spark, target).read(checks.FEED_CHECKS)
+    feed, products = stream_table(spark, data_dir, "sales_feed"), read_table(spark, data_dir, PRODUCT)
+    return checks.feed_checks_job(feed, products, scratch_folder(spark)).catch_up().read(checks.FEED_CHECKS)
 
 
 def streamed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, after the feed has been streamed into a copy of the warehouse's dimensions."""
-    target = copy_tables(spark, data_dir, DIMENSIONS, scratch_folder(spark)).root
-    loads.start_dimension_refresh(_stream(spark, data_dir, "sales_feed"), target).awaitTermination()
-    return loads.current_products(Namespace(spark, target))
+    copy = copy_tables(spark, data_dir, DIMENSIONS, scratch_folder(spark))
+    job = loads.dimension_refresh_job(stream_table(spark, data_dir, "sales_feed"), copy.root)
+    return loads.current_products(job.catch_up())

@@ -1,14 +1,12 @@
 """Return rates per category, kept current as returns stream in against sales that stand still."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.quotients import percent
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize
 from orderloom.sources.namespace import Draft, Namespace
-from orderloom.streaming.runner import running_totals, start_publishing
+from orderloom.streaming.runner import StreamJob, running_totals
 
 RETURN_RATES = "category_return_rates"
 CATEGORY_ORDERS = "category_orders"
@@ -31,12 +29,10 @@ def _count_returns(draft: Draft, first_returns: DataFrame) -> None:
     _add_to_rates(draft, returned.selectExpr("category", "0 AS total_orders", "1 AS returned_orders"))
 
 
-def start_category_returns(
-    returns: DataFrame, sales: DataFrame, target: str, interval: str | None = None
-) -> StreamingQuery:
+def category_returns_job(returns: DataFrame, sales: DataFrame, target: str) -> StreamJob:
     """Keep ``category_return_rates`` current. The stream's state lets each order through once, however late."""
     namespace = Namespace(sales.sparkSession, target)
     if CATEGORY_ORDERS not in namespace:
         namespace.publish(_index_sales, sales)
     first_returns = returns.where("order_id IS NOT NULL").select("order_id").dropDuplicates()
-    return start_publishing(first_returns, target, RETURN_RATES, _count_returns, interval)
+    return StreamJob(RETURN_RATES, first_returns, _count_returns, target)

@@ -7,7 +7,6 @@ it changes, and totals follow by adding up signs. Nothing is ever too late.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions import measures
 from orderloom.functions.dates import month_text
@@ -17,7 +16,7 @@ from orderloom.operators.survivors import latest_rows
 from orderloom.reports.orders import NET_BANDS
 from orderloom.runtime import materialize
 from orderloom.sources.namespace import Draft, Tables
-from orderloom.streaming.runner import running_totals, start_publishing
+from orderloom.streaming.runner import StreamJob, running_totals
 
 MONTHLY_REVENUE = "monthly_revenue"
 MONTHLY_LEDGER = "monthly_revenue_ledger"
@@ -58,11 +57,11 @@ def _update_months(draft: Draft, messages: DataFrame) -> None:
     draft.replace(MONTHLY_REVENUE, months.withColumns(known))
 
 
-def start_monthly_revenue(feed: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def monthly_revenue_job(feed: DataFrame, target: str) -> StreamJob:
     """Keep gross and net revenue per order month current from a stream of feed messages."""
     amounts = measures.gross().alias("gross"), measures.net().alias("net")
     messages = feed.select("row_id", *VERSION, "order_date", *amounts)
-    return start_publishing(messages, target, MONTHLY_REVENUE, _update_months, interval)
+    return StreamJob(MONTHLY_REVENUE, messages, _update_months, target)
 
 
 def current_months(tables: Tables) -> DataFrame:
@@ -88,13 +87,13 @@ def _update_orders(draft: Draft, messages: DataFrame) -> None:
     draft.append(ORDER_VERSIONS, labelled)
 
 
-def start_order_values(feed: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
+def order_values_job(feed: DataFrame, target: str) -> StreamJob:
     """Keep each order's net value and segment current from a stream of feed messages.
 
     A batch upserts the orders it changed by writing a new version of each, and leaves all others alone.
     """
     messages = feed.select("row_id", *VERSION, "order_id", "product_id", measures.net().alias("net"))
-    return start_publishing(messages, target, ORDER_VERSIONS, _update_orders, interval)
+    return StreamJob(ORDER_VERSIONS, messages, _update_orders, target)
 
 
 def current_orders(tables: Tables) -> DataFrame:

@@ -5,14 +5,18 @@ checkpoint, the batch is delivered again, recognized by its number and passed ov
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom import schemas
+from orderloom.runtime import small_table
 from orderloom.sources import files
 from orderloom.sources.namespace import Draft, Namespace
+from orderloom.sources.tables import table_path
 
 # A backlog is worked off in batches of about this size, so that a stop never costs more than one of them.
 MAX_BATCH_BYTES = 16 * 2**30
@@ -25,28 +29,50 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(f"{parent}/{{{name}}}")
 
 
-def start_publishing(
-    stream: DataFrame, target: str, name: str, apply: Callable[[Draft, DataFrame], None], interval: str | None = None
-) -> StreamingQuery:
-    """Start to ``apply`` each batch to the namespace in ``target``, which also holds the stream's checkpoint.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream of one of the standard tables in a folder of ``<name>.parquet`` tables."""
+    return read_arrivals(spark, table_path(data_dir, name), schemas.TABLES[name])
 
-    With an ``interval`` such as ``"1 minute"`` the stream keeps running; without, it ends once it has caught up.
-    """
-    spark = stream.sparkSession
-    mark = f"last batch of {name}"
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        namespace = Namespace(spark, target)
-        if batch_id <= namespace.marks.get(mark, -1):
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, and how to ``apply`` one of its batches to the namespace in ``target``."""
+
+    name: str
+    stream: DataFrame
+    apply: Callable[[Draft, DataFrame], None]
+    target: str
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream from its checkpoint, which is kept in the target.
+
+        With an ``interval`` such as ``"1 minute"`` it keeps running; without, it ends once it has caught up.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.stream.writeStream.foreachBatch(self._publish_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.target}/_streams/{self.name}").start()
+
+    def catch_up(self) -> Namespace:
+        """Work off all that has arrived and return the published tables, which are empty if nothing ever has."""
+        self.start().awaitTermination()
+        namespace = Namespace(self.stream.sparkSession, self.target)
+        if self._mark not in namespace.marks:
+            namespace.publish(self.apply, small_table(namespace.spark, [], self.stream.schema))
+        return namespace
+
+    @property
+    def _mark(self) -> str:
+        return f"last batch of {self.name}"
+
+    def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+        namespace = Namespace(self.stream.sparkSession, self.target)
+        if batch_id <= namespace.marks.get(self._mark, -1):
             # The rows must still flow, or stateful steps upstream would not record them.
             batch.write.format("noop").mode("append").save()
             return
         with namespace.draft() as draft:
-            apply(draft, batch)
-            draft.marks[mark] = batch_id
-
-    writer = stream.writeStream.foreachBatch(publish_batch).option("checkpointLocation", f"{target}/_streams/{name}")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+            self.apply(draft, batch)
+            draft.marks[self._mark] = batch_id
 
 
 def running_totals(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
