@@ -29,11 +29,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def rounded_ratio(amount: Column | str, count: Column | str) -> Column:
     """An amount divided by a count, rounded half away from zero to two places.
 
-    It uses integer division, because rounding a quotient that was already rounded can be off by a cent.
+    The remainder is taken off before dividing, as rounding a quotient that was already rounded can be a cent off.
     """
     amount, count = _column(amount).cast("decimal(30,2)"), F.nullif(_column(count), F.lit(0))
-    half = F.when(amount < 0, -count).otherwise(count)
-    return F.call_function("div", amount * 200 + half, count * 2) * F.expr("0.01")
+    half_cents = amount * 200 + F.when(amount < 0, -count).otherwise(count)
+    return ((half_cents - half_cents % (count * 2)) / (count * 200)).cast("decimal(30,2)")
 
 
 def rounded_percent(part: Column | str, whole: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Which members occur together in a group, with large groups cut into blocks and spread over the cluster.
 
 Groups are held as *member lists*: rows of the group's columns, ``block_count``, ``block`` and the sorted, distinct
-``members`` that hash to that block. Most groups are a single block, and no list is much longer than a block.
+``members`` that hash to that block. Only groups of over two blocks are divided, so most are a single row.
 """
 
 from collections.abc import Sequence
@@ -29,7 +29,7 @@ def member_lists(rows: DataFrame, group: Sequence[str], member: str, block_size:
     hashed = rows.select(*group, member, F.xxhash64(*group).alias("group_hash"))
     sizes = hashed.groupBy("group_hash").agg(F.approx_count_distinct(member, rsd=0.2).alias("size"))
     block_count = F.ceil(F.col("size") / block_size).cast("int").alias("block_count")
-    large = materialize(sizes.where(F.col("size") > block_size).select("group_hash", block_count))
+    large = materialize(sizes.where(F.col("size") > 2 * block_size).select("group_hash", block_count))
     if large.count() == 0:
         return regroup(rows.withColumn("block_count", F.lit(1)), group, member)
 

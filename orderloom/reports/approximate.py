@@ -8,8 +8,8 @@ from orderloom.sources.namespace import Draft, Namespace
 
 ORDER_SKETCHES = "order_sketches"
 
-# 2**15 HyperLogLog registers: at most 32 KiB a sketch, for a standard error of 0.6%.
-SKETCH_BITS = 15
+# 2**14 HyperLogLog registers: at most 16 KiB a sketch, for a standard error of 0.8%.
+SKETCH_BITS = 14
 
 QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_day
 from orderloom.sources.namespace import Draft
-from orderloom.streaming.runner import StreamJob, running_totals
+from orderloom.streaming.runner import StreamJob, first_arrivals, running_totals
 
 FEED_CHECKS = "daily_feed_checks"
 
@@ -27,7 +27,7 @@ def _count_messages(draft: Draft, messages: DataFrame, products: DataFrame) -> N
 def feed_checks_job(feed: DataFrame, products: DataFrame, target: str) -> StreamJob:
     """Keep counting, per UTC day, the messages and those with a missing or unknown product id.
 
-    The stream's state remembers every ``feed_id``, with no watermark, so that a redelivery never counts again.
+    The stream's state remembers every message, with no watermark, so that a redelivery never counts again.
     """
-    messages = feed.select("feed_id", utc_day("sent_at").alias("sent_day"), "product_id").dropDuplicates(["feed_id"])
+    messages = first_arrivals(feed.select("feed_id", utc_day("sent_at").alias("sent_day"), "product_id"))
     return StreamJob(FEED_CHECKS, messages, partial(_count_messages, products=products), target)

@@ -6,7 +6,7 @@ from orderloom.functions.quotients import percent
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize
 from orderloom.sources.namespace import Draft, Namespace
-from orderloom.streaming.runner import StreamJob, running_totals
+from orderloom.streaming.runner import StreamJob, first_arrivals, running_totals
 
 RETURN_RATES = "category_return_rates"
 CATEGORY_ORDERS = "category_orders"
@@ -34,5 +34,5 @@ def category_returns_job(returns: DataFrame, sales: DataFrame, target: str) -> S
     namespace = Namespace(sales.sparkSession, target)
     if CATEGORY_ORDERS not in namespace:
         namespace.publish(_index_sales, sales)
-    first_returns = returns.where("order_id IS NOT NULL").select("order_id").dropDuplicates()
+    first_returns = first_arrivals(returns.where("order_id IS NOT NULL").select("order_id"))
     return StreamJob(RETURN_RATES, first_returns, _count_returns, target)

@@ -49,7 +49,7 @@ class StreamJob:
         With an ``interval`` such as ``"1 minute"`` it keeps running; without, it ends once it has caught up.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(self._publish_batch).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._publish_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.target}/_streams/{self.name}").start()
 
     def catch_up(self) -> Namespace:
@@ -75,6 +75,17 @@ class StreamJob:
             draft.marks[self._mark] = batch_id
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it, however late its copies come.
+
+    Unlike ``dropDuplicates`` this is an aggregate, so a flood of copies is merged before the shuffle. In a stream
+    the current time is that of the batch, also when the batch is run again after a restart.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+    return seen.where("is_first").drop("is_first")
+
+
 def running_totals(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
     """The stored totals of a small table, if it exists yet, plus a batch's changes to them."""
     if table in draft:

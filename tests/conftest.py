@@ -7,7 +7,7 @@ import pytest
 
 from orderloom import schemas
 from orderloom.runtime import session_builder
-from tests.helpers import settings, write_tables
+from tests.helpers import NO_BROADCAST, settings, write_tables
 from tests.messy_tables import messy_tables
 
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC, so that anything which depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -32,7 +34,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def without_broadcast(spark):
     """Treat every table as too large to broadcast, as on real volumes."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield
 
 

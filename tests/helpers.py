@@ -15,6 +15,8 @@ from pyspark.sql.types import DateType, DecimalType
 from orderloom import schemas
 from orderloom.sources.namespace import Draft
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 PLAIN_LINE = {
     "order_id": "O1",
     "order_date": "2015-01-05",

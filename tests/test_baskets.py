@@ -9,6 +9,7 @@ import pytest
 from orderloom.operators.pairs import BLOCK_SIZE
 from orderloom.plain_sql import plain_sql
 from orderloom.reports import baskets, queries
+from orderloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, line, rows_of, run_sql, table, write_tables
 
 
@@ -20,12 +21,18 @@ def basket_lines(contents):
 def wholesale_dir(tmp_path_factory):
     """More large baskets than can be set aside, overlapping each other and many small ones."""
     generator = random.Random(5)
-    staples, others = range(12), range(12, 4000)
-    large = [generator.sample(staples, 8) + generator.sample(others, 2 * BLOCK_SIZE - 9 * n) for n in range(6)]
+    staples, others = range(12), range(12, 6000)
+    large = [generator.sample(staples, 8) + generator.sample(others, 3 * BLOCK_SIZE - 9 * n) for n in range(6)]
     small = [generator.sample(range(30), generator.randint(1, 5)) for _ in range(150)]
     return write_tables(tmp_path_factory.mktemp("wholesale"), {"staged_sales": basket_lines(large + small)})
 
 
+def test_only_so_many_large_baskets_are_set_aside(spark, wholesale_dir):
+    stored = baskets.Baskets(read_table(spark, wholesale_dir, "staged_sales"), set_aside=10)
+    assert len(stored.outsized) == baskets.MAX_OUTSIZED
+    assert not stored.ordinary.where("block_count > 1").isEmpty()
+
+
 @pytest.mark.parametrize("query", [queries.also_bought, queries.frequent_bundles, queries.product_families])
 def test_setting_large_baskets_aside_changes_no_result(spark, wholesale_dir, query):
     _, expected = run_sql(wholesale_dir, plain_sql(query))

@@ -1,10 +1,12 @@
 """Every query that plain SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.named_queries import QUERIES
 from orderloom.plain_sql import plain_sql
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import NO_BROADCAST, assert_same_rows, plan_of, run_sql, settings
 
 STATEMENTS = {name: plain_sql(query) or plain_sql(query, without_ids=True) for name, query in QUERIES.items()}
 STATED = [name for name, statement in STATEMENTS.items() if statement]
@@ -38,16 +40,27 @@ def check(spark, data_dir, name):
     return expected
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert check(spark, sample_dir, name)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Check the selected queries on one folder side by side, as each alone leaves most cores idle.
+
+    The messy tables are run as if nothing were small enough to broadcast.
+    """
+    folder = request.param
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [case["name"] for case in cases if case["outcomes"] == folder]
+    data_dir = request.getfixturevalue(folder)
+    with settings(spark, NO_BROADCAST if folder == "messy_dir" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_without_broadcast(spark, messy_dir, without_broadcast, name):
-    assert check(spark, messy_dir, name)
+@pytest.mark.parametrize("outcomes", ["sample_dir", "messy_dir"], indirect=True)
+def test_on_tables_with_rows(outcomes, name):
+    assert outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("outcomes", ["empty_dir"], indirect=True)
+def test_on_empty_tables(outcomes, name):
+    outcomes[name].result()
