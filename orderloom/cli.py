@@ -4,6 +4,7 @@ A SOURCE is a folder of <table>.parquet tables, or a TARGET that earlier jobs ha
 """
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -161,9 +162,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.handler is _run and args.kind != "surrogate" and not args.returns:
         parser.error(f"the {args.kind} job needs --returns")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         args.handler(session_builder().getOrCreate(), args)
     except RefusedError as error:
-        print(f"Nothing was published: {error}", file=sys.stderr)
+        print(f"Refused: {error}", file=sys.stderr)
         return 1
     return 0

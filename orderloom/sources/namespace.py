@@ -12,6 +12,7 @@ A namespace takes one writer at a time; a second writer fails when it tries to p
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ from orderloom.operators.joins import estimated_bytes, lookup
 from orderloom.runtime import scratch_scope
 from orderloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A table that is appended to again and again has the smaller half of its folders merged at this count.
 MAX_FOLDERS = 16
 
@@ -73,7 +76,7 @@ class Tables:
 
     def state_of(self, tables: Sequence[str]) -> str:
         """A digest that changes whenever one of these tables does."""
-        return hashlib.sha256(json.dumps([self.folders(table) for table in tables]).encode()).hexdigest()
+        return hashlib.sha256(json.dumps([self.entries.get(table) for table in tables]).encode()).hexdigest()
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its folders."""
@@ -182,6 +185,8 @@ class Namespace(Tables):
         manifest = json.dumps({"version": version, "tables": draft.entries, "marks": draft.marks})
         if not files.write_text_once(self.spark, f"{self.root}/_manifests/{version:010}.json", manifest):
             raise ConcurrentWriteError(f"Another job published version {version} of {self.root}")
+        changed = [table for table in draft if draft.entries[table] != self.entries.get(table)]
+        logger.info("Published version %d of %s: %s", version, self.root, ", ".join(changed) or "no table changed")
         self.version, self.entries, self.marks = version, draft.entries, draft.marks
 
     def publish(self, write: Callable[..., object], *arguments: object) -> Self:
@@ -196,8 +201,8 @@ class Namespace(Tables):
         They may still be in use by a running job, or by another namespace that started as a copy of this one.
         """
         used = {folder for table in self for folder in self.entries[table]["folders"]} | set(self.marks.values())
-        written = files.matches(self.spark, f"{files.literal_pattern(self.root)}/[^_]*/[0-9]*-*-*")
-        return [folder for folder in written if self.relative(folder) not in used]
+        pattern = f"{files.literal_pattern(self.root)}/*/*-{'[0-9a-f]' * 16}-{'[0-9a-f]' * 32}"
+        return [folder for folder in files.matches(self.spark, pattern) if self.relative(folder) not in used]
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its own name."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom import schemas
+from orderloom.errors import RefusedError
 from orderloom.runtime import small_table
 from orderloom.sources import files
 from orderloom.sources.namespace import Draft, Namespace
@@ -66,7 +67,10 @@ class StreamJob:
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         namespace = Namespace(self.stream.sparkSession, self.target)
-        if batch_id <= namespace.marks.get(self._mark, -1):
+        published = namespace.marks.get(self._mark, -1)
+        if batch_id < published:
+            raise RefusedError(f"{self.name} has published batch {published}, but its checkpoint is at {batch_id}")
+        if batch_id == published:
             # The rows must still flow, or stateful steps upstream would not record them.
             batch.write.format("noop").mode("append").save()
             return

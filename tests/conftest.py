@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC, so that anything which depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

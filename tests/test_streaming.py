@@ -1,6 +1,7 @@
 """The streaming jobs over several batches, with late, repeated and corrected messages and with restarts."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -124,6 +125,16 @@ def test_a_stream_that_has_seen_nothing_has_empty_tables(spark, tmp_path, target
     assert rows_of(revenue.current_months(job.catch_up())) == [("2015-01", 1, 100, 100)]
 
 
+def test_a_stream_does_not_run_on_a_checkpoint_that_is_behind_its_tables(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, schemas.FEED)
+    for feed_id in (1, 2):
+        inbox.receive(arrow_table([message(feed_id, feed_id)], schemas.FEED))
+        revenue.monthly_revenue_job(inbox.stream, target).catch_up()
+    without_checkpoint = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="its checkpoint is at 0"):
+        revenue.monthly_revenue_job(inbox.stream, str(without_checkpoint)).catch_up()
+
+
 CORRECTIONS = [
     [message(1, 1, order_date="2016-01-31"), message(2, 2, order_date="2016-02-01", order_id="O2", unit_price=None)],
     [message(4, 1, hour=2, order_date="2016-02-01", order_id="O2", product_id="P2", quantity=5)],
