@@ -9,8 +9,8 @@ from orderloom.sources.namespace import Draft, Namespace
 
 SHIPPING_MODEL = "shipping_cost_model"
 
-# Two predictors are taken as collinear if 1 - r^2 is below this, which is about the noise of the moments.
-COLLINEARITY_TOLERANCE = 1e-12
+# A share of a variance below this is floating-point noise: predictors are then collinear, or a fit is perfect.
+NOISE = 1e-12
 
 
 def discount_response(lines: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def discount_response(lines: DataFrame) -> DataFrame:
         *(F.avg(x).alias(f"mean_{x}") for x in "qdp"),
         *(F.covar_pop(x, y).alias(x + y) for x, y in ("dd", "dp", "pp", "dq", "pq", "qq")),
     )
-    is_unique = f"both_vary AND dd * pp - dp * dp > {COLLINEARITY_TOLERANCE} * dd * pp"
+    is_unique = f"both_vary AND dd * pp - dp * dp > {NOISE} * dd * pp"
     effects = moments.selectExpr(
         "*",
         f"if({is_unique}, dd * pp - dp * dp, NULL) AS determinant",
@@ -41,7 +41,7 @@ def discount_response(lines: DataFrame) -> DataFrame:
         "mean_q - discount_effect * mean_d - price_effect * mean_p AS intercept",
         "discount_effect",
         "price_effect",
-        "sqrt(if(unexplained < 0, 0, unexplained)) AS rmse",
+        f"sqrt(if(unexplained <= {NOISE} * qq, 0, unexplained)) AS rmse",
     )
 
 

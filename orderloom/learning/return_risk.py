@@ -63,7 +63,7 @@ def train(orders: DataFrame) -> LogisticRegressionModel:
     labelled = orders.select(*TRAITS, *AMOUNTS, F.col("is_returned").cast("double").alias("label"))
     blanks = orders.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", *(f"0D AS {a}" for a in AMOUNTS))
     examples = _with_vectors(labelled.unionByName(blanks, allowMissingColumns=True))
-    return LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples)
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
 
 
 def saved_model(tables: Tables) -> LogisticRegressionModel:

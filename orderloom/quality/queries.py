@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.modeling.normalized import Warehouse
-from orderloom.quality import audits, cleaning, reconciliation
+from orderloom.quality import audits, cleaning, plausibility, reconciliation
 from orderloom.runtime import scratch_folder
 from orderloom.sources.csv_records import SALES_LAYOUT
 from orderloom.sources.tables import read_table
@@ -32,6 +32,16 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.type_violations(read_table(spark, data_dir, "sales_csv").where("line_no > 1"), SALES_LAYOUT)
 
 
+def suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged lines, and how much revenue, rest on implausible values."""
+    return plausibility.suspect_lines(read_table(spark, data_dir, "staged_sales"))
+
+
+def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged orders whose lines disagree on date, ship mode, segment or place."""
+    return plausibility.inconsistent_orders(read_table(spark, data_dir, "staged_sales"))
+
+
 def cleaned_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cleaned copy of the staging table, and show each line's priority before and after."""
     published = cleaning.publish_cleaned_sales(read_table(spark, data_dir, "staged_sales"), scratch_folder(spark))

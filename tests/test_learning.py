@@ -66,6 +66,7 @@ def test_discount_response_is_least_squares_or_null(spark):
         "collinear": [(n % 3, n / 10, 7 + 3 * n / 10) for n in range(9)],
         "one discount": [(n, 0.1, n * n) for n in range(9)],
         "two lines": noisy[:2],
+        "three lines": noisy[:3],
     }
     lines = [
         line(category=category, quantity=quantity, discount_perc=discount, unit_price=round(price, 2))
@@ -77,6 +78,7 @@ def test_discount_response_is_least_squares_or_null(spark):
     design = np.array([(1, discount, price) for _, discount, price in noisy])
     coefficients, squares, *_ = np.linalg.lstsq(design, np.array(noisy)[:, 0])
     assert fits.pop("noisy") == pytest.approx((*coefficients, math.sqrt(squares[0] / len(noisy))))
+    assert fits.pop("three lines")[-1] == 0
     assert list(fits.values()) == [(None,) * 4] * 3
 
 
