@@ -21,15 +21,15 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose shipping cost is abnormally high for their price and ship mode."""
     sales = read_table(spark, data_dir, "staged_sales")
-    published = regressions.publish_shipping_cost_model(sales, scratch_folder(spark))
-    return regressions.shipping_cost_outliers(sales, published.read(regressions.SHIPPING_MODEL))
+    model = regressions.publish_shipping_cost_model(sales, scratch_folder(spark))
+    return regressions.shipping_cost_outliers(sales, model)
 
 
 def learned_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order of positive value, labelled Low, Medium or High by bounds learned from all of them."""
     orders = materialize(value_segments.order_values(read_table(spark, data_dir, "staged_sales")))
-    published = value_segments.publish_value_segments(orders, scratch_folder(spark))
-    return value_segments.assign_segments(orders, published.read(value_segments.MODEL))
+    model = value_segments.publish_value_segments(orders, scratch_folder(spark))
+    return value_segments.assign_segments(orders, model)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

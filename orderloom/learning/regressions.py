@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.nulls import all_present
 from orderloom.operators.joins import lookup
-from orderloom.sources.namespace import Draft, Namespace
+from orderloom.sources.namespace import publish_table
 
 SHIPPING_MODEL = "shipping_cost_model"
 
@@ -65,9 +65,9 @@ def shipping_cost_model(lines: DataFrame) -> DataFrame:
     return modes.where("price_varies").drop("price_varies")
 
 
-def publish_shipping_cost_model(lines: DataFrame, target: str) -> Namespace:
+def publish_shipping_cost_model(lines: DataFrame, target: str) -> DataFrame:
     """Fit the shipping cost model and publish its coefficients."""
-    return Namespace(lines.sparkSession, target).publish(Draft.replace, SHIPPING_MODEL, shipping_cost_model(lines))
+    return publish_table(shipping_cost_model(lines), target, SHIPPING_MODEL)
 
 
 def shipping_cost_outliers(lines: DataFrame, model: DataFrame, factor: float = 3) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import measures
 from orderloom.reports.orders import SEGMENTS
 from orderloom.runtime import small_table
-from orderloom.sources.namespace import Draft, Namespace
+from orderloom.sources.namespace import publish_table
 
 MODEL = "value_segment_model"
 
@@ -93,13 +93,13 @@ def fit_centers(orders: DataFrame) -> list[float]:
     return centers
 
 
-def publish_value_segments(orders: DataFrame, target: str) -> Namespace:
+def publish_value_segments(orders: DataFrame, target: str) -> DataFrame:
     """Fit the segments to stored ``order_values``, and publish each one's center and the value it starts at."""
     centers = fit_centers(orders)
     bounds = [0.0, *(math.exp((lower + upper) / 2) for lower, upper in pairwise(centers))]
     segments = list(zip(SEGMENTS, centers, bounds, strict=True)) if centers else []
     model = small_table(orders.sparkSession, segments, "value_segment string, log_center double, lower_bound double")
-    return Namespace(orders.sparkSession, target).publish(Draft.replace, MODEL, model)
+    return publish_table(model, target, MODEL)
 
 
 def assign_segments(orders: DataFrame, model: DataFrame) -> DataFrame:

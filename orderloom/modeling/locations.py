@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.nulls import all_present
+from orderloom.modeling.keys import refuse_conflicts
 from orderloom.operators.collation import COLLATION
 from orderloom.operators.numbering import highest_id, with_ids
 from orderloom.operators.survivors import first_rows, first_values
-from orderloom.quality.keys import refuse_conflicts
 from orderloom.schemas import PLACE, REGION
 
 

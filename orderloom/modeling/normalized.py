@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.functions.nulls import all_present
 from orderloom.modeling import locations, products
-from orderloom.modeling.products import PRODUCT_VALUES
+from orderloom.modeling.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
+from orderloom.modeling.products import CATEGORY_PATH, PRODUCT_VALUES
 from orderloom.operators.joins import lookup, measured
 from orderloom.operators.numbering import with_ids
-from orderloom.quality.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
-from orderloom.runtime import run_together
+from orderloom.runtime import materialize, run_together
 from orderloom.schemas import PLACE
 from orderloom.sources.namespace import Draft, Namespace
 from orderloom.sources.tables import read_table
@@ -104,16 +104,18 @@ def screen_lines(lines: DataFrame, known_products: DataFrame) -> tuple[DataFrame
     """Split lines into those that the fact can take and, with a ``reason``, those that it cannot.
 
     ``known_products`` must already hold the products that these lines define. A line with a full category path
-    then cannot name an unknown one, so only the few lines without such a path are joined.
+    then cannot name an unknown one, so only the few other lines are joined.
     """
     has_place = all_present(*PLACE)
-    in_doubt = F.expr("product_id IS NOT NULL AND (category IS NULL OR sub_category IS NULL)")
-    doubtful, product_ids = lines.where(has_place & in_doubt), known_products.select("product_id")
+    is_clear = has_place & (F.isnull("product_id") | all_present(*CATEGORY_PATH))
 
-    kept = lines.where(has_place & ~in_doubt).unionByName(lookup(doubtful, product_ids, "product_id", "left_semi"))
-    unplaced = lines.where(~has_place).withColumn("reason", F.lit("place is incomplete"))
-    unknown = lookup(doubtful, product_ids, "product_id", "left_anti").withColumn("reason", F.lit("product is unknown"))
-    return kept, unplaced.unionByName(unknown)
+    known = known_products.select("product_id", F.lit(True).alias("is_known"))
+    reason = F.when(~has_place, "place is incomplete").when(F.isnull("is_known"), "product is unknown")
+    doubtful = lookup(materialize(lines.where(~is_clear)), known, "product_id", "left")
+    judged = doubtful.select(*lines.columns, reason.alias("reason"))
+
+    kept = lines.where(is_clear).union(judged.where("reason IS NULL").drop("reason"))
+    return kept, judged.where("reason IS NOT NULL")
 
 
 def numbered_fact(lines: DataFrame, places: DataFrame, *carried: str, after: int = 0) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from orderloom.functions.nulls import all_present
-from orderloom.operators.joins import lookup
+from orderloom.modeling.keys import refuse_conflicts
+from orderloom.operators.joins import lookup, measured
 from orderloom.operators.numbering import with_ids
 from orderloom.operators.survivors import first_rows, first_values
-from orderloom.quality.keys import refuse_conflicts
 
 CATEGORY_PATH = ("category", "sub_category")
 PRODUCT_VALUES = ("product_name", "sub_category", "category", "unit_price", "unit_manufacturing_cost")
@@ -64,6 +64,6 @@ def first_product_lines(lines: DataFrame, order_by: str = "row_id") -> DataFrame
 
 def priced_products(sales: DataFrame, paths: DataFrame) -> DataFrame:
     """Every product with one name, price and cost, and with the ``sub_category_id`` that ``paths`` gives it."""
-    parents = paths.select("sub_category_id", *CATEGORY_PATH)
+    parents = measured(paths.select("sub_category_id", *CATEGORY_PATH), sales)
     products = lookup(first_product_lines(sales), parents, CATEGORY_PATH, profile=sales)
     return products.select("product_id", "product_name", "sub_category_id", *PRODUCT_VALUES[1:])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.modeling import locations, products
+from orderloom.modeling.keys import ForeignKey, PrimaryKey, duplicate_keys, enforce_keys, refuse_conflicts
 from orderloom.operators.joins import lookup
-from orderloom.quality.keys import ForeignKey, PrimaryKey, duplicate_keys, enforce_keys, refuse_conflicts
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.namespace import Draft, Namespace, Tables
 
@@ -52,18 +52,15 @@ def screen_lines(sales: DataFrame, sub_categories: DataFrame) -> tuple[DataFrame
     Repeats are found by ``row_id`` alone, so only the few lines that share one or have a fault are compared in all
     their columns. The other dimensions need no join, as they hold every non-null key of these very lines.
     """
-    shared_ids = materialize(duplicate_keys(sales, "row_id").select("row_id"))
-    lines = _with_faults(sales, sub_categories)
-    sound = lines.where("fault IS NULL")
+    shared_ids = materialize(duplicate_keys(sales, "row_id"))
+    lines = lookup(_with_faults(sales, sub_categories), shared_ids, "row_id", "left", profile=sales)
+    is_clear = F.expr("fault IS NULL AND row_count IS NULL")
 
-    sharing = lookup(sound, shared_ids, "row_id", "left_semi", profile=sales)
-    doubtful = lines.where("fault IS NOT NULL").unionByName(sharing)
-    versions = materialize(doubtful.groupBy(lines.columns).agg(F.count("*").alias("copies")))
+    versions = materialize(lines.where(~is_clear).groupBy(*sales.columns, "fault").agg(F.count("*").alias("copies")))
     disputes = duplicate_keys(versions, "row_id").select("row_id", F.lit(DISPUTED).alias("dispute"))
     judged = lookup(versions, disputes, "row_id", "left").withColumn("fault", F.coalesce("dispute", "fault"))
 
-    alone = lookup(sound, shared_ids, "row_id", "left_anti", profile=sales)
-    kept = alone.select(sales.columns).union(judged.where("fault IS NULL").select(sales.columns))
+    kept = lines.where(is_clear).select(sales.columns).union(judged.where("fault IS NULL").select(sales.columns))
     left_out = judged.where("fault IS NOT NULL OR copies > 1").selectExpr(
         *sales.columns, "if(fault IS NULL, copies - 1, copies) AS copies", f"coalesce(fault, '{SURPLUS}') AS reason"
     )

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from orderloom import schemas
 from orderloom.functions import measures
 from orderloom.modeling import locations, products
+from orderloom.modeling.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
 from orderloom.operators.joins import lookup
 from orderloom.operators.numbering import with_ids
-from orderloom.quality.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
 from orderloom.runtime import run_together
 from orderloom.schemas import PLACE, REGION
 from orderloom.sources.namespace import Draft, Namespace, Tables

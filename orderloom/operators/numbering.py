@@ -22,11 +22,12 @@ def _placed(rows: DataFrame, weight: Column) -> DataFrame:
     if len(stored.inputFiles()) <= 1:
         return placed.withColumn("_before", F.lit(0))
 
-    # One row per file, as in the file listing that Spark already holds. File names sort in partition order.
+    # One row per file: smaller than the file listing that Spark already holds, so safe to collect and broadcast.
     weights = dict(placed.groupBy("_file").agg(F.sum(weight)).collect())
+    # File names begin with their partition's number.
     names = sorted(weights, key=lambda name: (len(name), name))
     offsets = list(zip(names, accumulate((weights[name] for name in names), initial=0), strict=False))
-    return lookup(placed, small_table(rows.sparkSession, offsets, "_file string, _before bigint"), "_file")
+    return placed.join(F.broadcast(small_table(rows.sparkSession, offsets, "_file string, _before bigint")), "_file")
 
 
 def with_ids(rows: DataFrame, name: str, order_by: Sequence[str] = (), after: int = 0) -> DataFrame:

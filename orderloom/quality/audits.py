@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.modeling.keys import duplicate_keys, orphan_keys, stack_findings
 from orderloom.modeling.normalized import Warehouse
-from orderloom.quality.keys import duplicate_keys, orphan_keys, stack_findings
 from orderloom.schemas import PLACE, REGION
 from orderloom.sources.csv_records import Layout, convert_fields, split_fields
 

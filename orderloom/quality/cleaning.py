@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import lower_case, without_line_ends
-from orderloom.sources.namespace import Draft, Namespace
+from orderloom.sources.namespace import publish_table
 
 CLEANED = "cleaned_sales"
 
@@ -14,7 +14,7 @@ def clean_priority(priority: Column | str = "order_priority") -> Column:
     return lower_case(without_line_ends(priority))
 
 
-def publish_cleaned_sales(sales: DataFrame, target: str) -> Namespace:
+def publish_cleaned_sales(sales: DataFrame, target: str) -> DataFrame:
     """Publish a copy of the lines with a clean ``order_priority``; ``loaded_priority`` keeps the original."""
     cleaned = sales.withColumns({"order_priority": clean_priority(), "loaded_priority": F.col("order_priority")})
-    return Namespace(sales.sparkSession, target).publish(Draft.replace, CLEANED, cleaned)
+    return publish_table(cleaned, target, CLEANED)

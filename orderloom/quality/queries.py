@@ -44,8 +44,7 @@ def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cleaned copy of the staging table, and show each line's priority before and after."""
-    published = cleaning.publish_cleaned_sales(read_table(spark, data_dir, "staged_sales"), scratch_folder(spark))
-    cleaned = published.read(cleaning.CLEANED)
+    cleaned = cleaning.publish_cleaned_sales(read_table(spark, data_dir, "staged_sales"), scratch_folder(spark))
     priorities = ["loaded_priority AS order_priority", "order_priority AS priority_clean"]
     return cleaned.selectExpr("row_id", "order_id", *priorities)
 

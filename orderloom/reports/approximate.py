@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_text, order_month
-from orderloom.sources.namespace import Draft, Namespace
+from orderloom.sources.namespace import publish_table
 
 ORDER_SKETCHES = "order_sketches"
 
@@ -26,9 +26,9 @@ def order_sketches(lines: DataFrame) -> DataFrame:
     return months.withColumn("month", month_text("month"))
 
 
-def publish_order_sketches(lines: DataFrame, target: str) -> Namespace:
+def publish_order_sketches(lines: DataFrame, target: str) -> DataFrame:
     """Publish the ``order_sketches`` table, from which any span of months can be counted without the lines."""
-    return Namespace(lines.sparkSession, target).publish(Draft.replace, ORDER_SKETCHES, order_sketches(lines))
+    return publish_table(order_sketches(lines), target, ORDER_SKETCHES)
 
 
 def estimated_order_counts(sketches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ ask for frequent or top combinations, and get them exactly without ever expandin
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,9 +65,17 @@ class Baskets:
         self.outsized = [row.order_id for row in largest]
         self.ordinary = self.lists.where(~F.col("order_id").isin(self.outsized))
 
-        bits = [F.when(F.col("order_id") == order_id, 1 << at) for at, order_id in enumerate(self.outsized)]
-        mask = F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask")
-        self.products = materialize(_items(self.lists).groupBy("product_id").agg(F.count("*").alias("baskets"), mask))
+    @cached_property
+    def products(self) -> DataFrame:
+        """Every product with the number of ``baskets`` that hold it."""
+        return materialize(_items(self.lists).groupBy("product_id").agg(F.count("*").alias("baskets")))
+
+    @cached_property
+    def masks(self) -> DataFrame:
+        """The products of the outsized baskets, with their ``mask``."""
+        bit = F.coalesce(*(F.when(F.col("order_id") == order, 1 << at) for at, order in enumerate(self.outsized)))
+        items = _items(self.lists.where(F.col("order_id").isin(self.outsized)))
+        return materialize(items.groupBy("product_id").agg(F.bit_or(bit).alias("mask")))
 
     def thinned(self, at_least: int) -> DataFrame:
         """The ordinary baskets, the large ones cleared of products that lie in fewer than ``at_least`` baskets."""
@@ -76,19 +84,24 @@ class Baskets:
         large = _narrowed(self.ordinary.where("block_count > 1"), self.products.where(F.col("baskets") >= at_least))
         return self.ordinary.where("block_count = 1").unionByName(materialize(large))
 
-    def describe(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
-        """For each member column, add that product's ``<member>_baskets`` and ``<member>_mask``."""
+    def _look_up(self, sets: DataFrame, members: Sequence[str], values: DataFrame) -> DataFrame:
         for member in members:
-            products = self.products.toDF(member, f"{member}_baskets", f"{member}_mask")
-            sets = lookup(sets, products, member, profile=self.lists.select(F.explode("members").alias(member)))
+            of_member = values.toDF(member, f"{member}_{values.columns[1]}")
+            sets = lookup(sets, of_member, member, "left", self.lists.select(F.explode("members").alias(member)))
         return sets
 
+    def with_basket_counts(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
+        """For each member column, add ``<member>_baskets``, the number of baskets that hold the product."""
+        return self._look_up(sets, members, self.products.select("product_id", "baskets"))
+
     def complete(self, counts: DataFrame, members: Sequence[str], at_least: int = 1) -> DataFrame:
         """Add the outsized baskets to counts from the ordinary ones, and keep the sets that reach ``at_least``."""
         if self.outsized:
-            hopeful = self.describe(counts.where(F.col("together") >= at_least - len(self.outsized)), members)
+            hopeful = counts.where(F.col("together") >= at_least - len(self.outsized))
             shared = " & ".join(f"{member}_mask" for member in members)
-            counts = hopeful.selectExpr(*members, f"together + bit_count({shared}) AS together")
+            counts = self._look_up(hopeful, members, self.masks).selectExpr(
+                *members, f"together + coalesce(bit_count({shared}), 0) AS together"
+            )
         return counts.where(F.col("together") >= at_least)
 
 
@@ -98,36 +111,34 @@ def product_pairs(lines: DataFrame) -> DataFrame:
     return pairs.orderBy(F.desc("times_bought_together"), "product_a", "product_b")
 
 
-def _outsized_companions(baskets: Baskets, count: int) -> DataFrame:
-    """The only companions that can rank without sharing an ordinary basket.
+def _outsized_pairs(baskets: Baskets, count: int) -> DataFrame:
+    """The only pairs in which a companion can rank without sharing an ordinary basket.
 
     Products with the same mask tie on outsized baskets, and ties go to the smaller id. So of each mask just the
     smallest ``count`` can rank, and one more in case the product itself is among them: a few dozen in all.
     """
-    members = baskets.products.where("mask != 0")
     place = F.row_number().over(Window.partitionBy("mask").orderBy("product_id"))
-    smallest = members.withColumn("place", place).where(F.col("place") <= count + 1)
-    companions = F.explode(F.lit([row.product_id for row in smallest.collect()]))
-    return members.select("product_id", companions.alias("companion_id"), F.lit(0).alias("together"))
+    smallest = baskets.masks.withColumn("place", place).where(F.col("place") <= count + 1)
+    paired = baskets.masks.withColumn("other", F.explode(F.lit([row.product_id for row in smallest.collect()])))
+    return paired.where("product_id != other").selectExpr("least(product_id, other)", "greatest(product_id, other)")
 
 
 def also_bought(lines: DataFrame, count: int = 3) -> DataFrame:
     """For every product, the products most often bought with it, with the confidence and lift of each."""
     baskets = Baskets(lines, MAX_OUTSIZED)
-    members = ("product_id", "companion_id")
-    candidates = _counted(co_occurrences(baskets.ordinary)).selectExpr(
-        "stack(2, smaller, greater, greater, smaller) AS (product_id, companion_id)", "together"
-    )
+    occurrences = co_occurrences(baskets.ordinary).select(*PAIR, F.lit(1).alias("together"))
     if baskets.outsized:
-        candidates = candidates.union(_outsized_companions(baskets, count)).where("product_id != companion_id")
-        candidates = baskets.complete(candidates.groupBy(*members).agg(F.sum("together").alias("together")), members)
+        occurrences = occurrences.union(_outsized_pairs(baskets, count).withColumn("together", F.lit(0)))
+    pairs = baskets.complete(occurrences.groupBy(*PAIR).agg(F.sum("together").alias("together")), PAIR)
+    both_ways = "stack(2, smaller, greater, greater, smaller) AS (product_id, companion_id)"
+    candidates = pairs.selectExpr(both_ways, "together")
 
     # Spark applies a limit on row_number in every task before the shuffle, so a hot product sends few rows.
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion_id"))
     best = candidates.withColumn("companion_rank", rank).where(F.col("companion_rank") <= count)
     all_baskets = _sizes(baskets.lists).agg(F.count("*")).scalar()
     confidence = F.expr("together / product_id_baskets")
-    return baskets.describe(best, members).select(
+    return baskets.with_basket_counts(best, ["product_id", "companion_id"]).select(
         "product_id",
         "companion_rank",
         "companion_id",
@@ -169,7 +180,8 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     """
     baskets = Baskets(lines, min_orders - 1)
     pairs = baskets.complete(_counted(co_occurrences(baskets.thinned(min_orders))), PAIR, min_orders)
-    strong = baskets.describe(pairs, PAIR).where(f"together * {one_in:d} >= greatest(smaller_baskets, greater_baskets)")
+    is_strong = F.col("together") * one_in >= F.greatest("smaller_baskets", "greater_baskets")
+    strong = baskets.with_basket_counts(pairs, PAIR).where(is_strong)
     products = baskets.products.select("product_id")
     members = materialize(with_components(products, "product_id", strong.select(*PAIR), "family_id"))
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))

@@ -9,7 +9,7 @@ from orderloom.functions.quotients import percent, ratio, rounded_percent
 from orderloom.functions.text import is_word, percent_text, without_line_ends
 from orderloom.reports.amounts import cents_total
 from orderloom.reports.returns import confirmed, with_return_flag
-from orderloom.sources.namespace import Draft, Namespace
+from orderloom.sources.namespace import publish_table
 
 ORDER_SUMMARY = "order_summary"
 SEGMENTS = ("Low", "Medium", "High")
@@ -124,6 +124,6 @@ def order_summary(lines: DataFrame, returns: DataFrame) -> DataFrame:
     return with_return_flag(orders.withColumn("value_segment", NET_BANDS.label("net_revenue")), confirmed(returns))
 
 
-def publish_order_summary(lines: DataFrame, returns: DataFrame, target: str) -> Namespace:
+def publish_order_summary(lines: DataFrame, returns: DataFrame, target: str) -> DataFrame:
     """Publish the ``order_summary`` table, from which order-level questions need not go back to the lines."""
-    return Namespace(lines.sparkSession, target).publish(Draft.replace, ORDER_SUMMARY, order_summary(lines, returns))
+    return publish_table(order_summary(lines, returns), target, ORDER_SUMMARY)

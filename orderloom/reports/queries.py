@@ -128,8 +128,7 @@ def discount_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per order and read the table back."""
-    lines, order_returns = _amounts(spark, data_dir), _returns(spark, data_dir)
-    return orders.publish_order_summary(lines, order_returns, scratch_folder(spark)).read(orders.ORDER_SUMMARY)
+    return orders.publish_order_summary(_amounts(spark, data_dir), _returns(spark, data_dir), scratch_folder(spark))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +163,8 @@ def approximate_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimated_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the orders of each segment and month, and estimate order counts from the sketches alone."""
-    published = approximate.publish_order_sketches(_sales(spark, data_dir), scratch_folder(spark))
-    return approximate.estimated_order_counts(published.read(approximate.ORDER_SKETCHES))
+    sketches = approximate.publish_order_sketches(_sales(spark, data_dir), scratch_folder(spark))
+    return approximate.estimated_order_counts(sketches)
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom import schemas
+from orderloom import files, schemas
 from orderloom.functions.dates import ordered_in
-from orderloom.sources import files
 from orderloom.sources.namespace import require_schema
 
 

@@ -6,9 +6,9 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom import files
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize
-from orderloom.sources import files
 
 # Lines end at a line feed only, so a carriage return before it is data.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}

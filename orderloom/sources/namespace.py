@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom import files
 from orderloom.errors import ConcurrentWriteError, SchemaMismatchError
 from orderloom.operators.joins import estimated_bytes, lookup
 from orderloom.runtime import scratch_scope
-from orderloom.sources import files
 
 logger = logging.getLogger(__name__)
 
@@ -208,3 +208,8 @@ class Namespace(Tables):
         """Make every table available to ``spark.sql`` under its own name."""
         for table in self:
             self.read(table).createOrReplaceTempView(table)
+
+
+def publish_table(rows: DataFrame, target: str, table: str) -> DataFrame:
+    """Publish rows as one table of the namespace in ``target``, and return them as stored."""
+    return Namespace(rows.sparkSession, target).publish(Draft.replace, table, rows).read(table)

@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom import schemas
-from orderloom.sources import files
+from orderloom import files, schemas
 from orderloom.sources.namespace import Namespace
 
 

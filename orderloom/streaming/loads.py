@@ -5,16 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import schemas
+from orderloom import files, schemas
 from orderloom.functions import measures
 from orderloom.modeling import refresh
 from orderloom.modeling.normalized import PRODUCT, PRODUCT_ORIGINS, Warehouse
 from orderloom.modeling.products import CATEGORY_PATH, PRODUCT_VALUES, first_product_lines
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, measured
 from orderloom.reports.amounts import cents_total
 from orderloom.runtime import materialize, run_together
 from orderloom.schemas import PLACE
-from orderloom.sources import files
 from orderloom.sources.csv_files import TEXT_OPTIONS, as_lines
 from orderloom.sources.csv_loads import SALES_LOAD
 from orderloom.sources.namespace import Draft, Tables
@@ -43,7 +42,8 @@ def _upsert_products(draft: Draft, messages: DataFrame) -> None:
     if PRODUCT_ORIGINS in draft:
         origins = draft.read(PRODUCT_ORIGINS).toDF("product_id", "origin")
         winners = winners.union(offered.join(origins, "product_id").where("feed_id < origin").drop("origin"))
-    winners = materialize(lookup(winners, refresh.stored_paths(draft), CATEGORY_PATH, profile=messages))
+    paths = measured(refresh.stored_paths(draft), messages)
+    winners = materialize(lookup(winners, paths, CATEGORY_PATH, profile=messages))
     run_together(
         draft.spark,
         partial(draft.upsert, PRODUCT, winners.select(schemas.PRODUCT.names), "product_id"),

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom import schemas
+from orderloom import files, schemas
 from orderloom.errors import RefusedError
 from orderloom.runtime import small_table
-from orderloom.sources import files
 from orderloom.sources.namespace import Draft, Namespace
 from orderloom.sources.tables import table_path
 

@@ -85,7 +85,7 @@ def test_discount_response_is_least_squares_or_null(spark):
 def test_a_shipping_cost_is_judged_by_its_price(spark, target):
     usual = [line(price, unit_price=price, unit_shipping_cost=price / 10) for price in range(10, 1000, 10)]
     lines = table(spark, [*usual, line(1, unit_price=50, unit_shipping_cost=40), line(2, ship_mode="Air")])
-    model = regressions.publish_shipping_cost_model(lines, target).read(regressions.SHIPPING_MODEL)
+    model = regressions.publish_shipping_cost_model(lines, target)
     assert rows_of(model, "ship_mode") == [("Ground",)]
     assert rows_of(regressions.shipping_cost_outliers(lines, model), "row_id") == [(1,)]
 
@@ -121,7 +121,7 @@ def test_learned_segments_are_near_optimal(spark, request, folder):
 def segmented(spark, prices, target):
     lines = table(spark, [line(order_id=f"O{number}", unit_price=price) for number, price in enumerate(prices)])
     orders = value_segments.order_values(lines)
-    model = value_segments.publish_value_segments(orders, target).read(value_segments.MODEL)
+    model = value_segments.publish_value_segments(orders, target)
     return model, value_segments.assign_segments(orders, model)
 
 

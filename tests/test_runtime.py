@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from orderloom import files
 from orderloom.runtime import materialize, run_together, scratch_folder, scratch_scope
-from orderloom.sources import files
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

@@ -8,11 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderloom import schemas
+from orderloom import files, schemas
+from orderloom.modeling.keys import PrimaryKey, enforce_keys
 from orderloom.modeling.normalized import DIMENSIONS, PRODUCT
 from orderloom.plain_sql import plain_sql
-from orderloom.quality.keys import PrimaryKey, enforce_keys
-from orderloom.sources import files
 from orderloom.sources.csv_loads import load_sales
 from orderloom.sources.tables import copy_tables, read_table
 from orderloom.streaming import checks, loads, queries, returns, revenue

@@ -7,8 +7,8 @@ import pytest
 from orderloom import schemas
 from orderloom.errors import KeyViolationError
 from orderloom.modeling import feed, locations, normalized, products, refresh, star, surrogate
+from orderloom.modeling.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
 from orderloom.modeling.normalized import Warehouse
-from orderloom.quality.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
 from orderloom.sources.namespace import Namespace
 from orderloom.sources.tables import copy_tables, read_table
 from tests.helpers import Stopped, line, message, rows_of, table, watched_writes, write_tables
