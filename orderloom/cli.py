@@ -143,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='keep running, with a batch every so often, like "1 minute"')
 
     query = command(_query, ())
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:32}{ready.__doc__.splitlines()[0]}" for name, ready in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("source", metavar="SOURCE")
     query.add_argument("--output", metavar="FOLDER", help="a new folder to write the result to, as Parquet")
     show = command(_show, (), "target")

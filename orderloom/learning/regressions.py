@@ -21,6 +21,7 @@ def discount_response(lines: DataFrame) -> DataFrame:
     points = lines.where(all_present("category", "quantity", "discount_perc", "unit_price")).selectExpr(
         "category", "double(quantity) AS q", "double(discount_perc) AS d", "double(unit_price) AS p"
     )
+    # A pair of letters names a covariance: dq is that of discount and quantity.
     moments = points.groupBy("category").agg(
         F.count("*").alias("line_count"),
         F.expr("min(d) < max(d) AND min(p) < max(p) AS both_vary"),

@@ -20,8 +20,8 @@ def numbered_places(sales: DataFrame) -> DataFrame:
 
 def cities_by_maximum(sales: DataFrame, attributes: Sequence[str] = PLACE[1:]) -> DataFrame:
     """One row per city name. Each attribute is the greatest seen, so together they may name no real place."""
-    places = sales.where("city IS NOT NULL").select("city", *attributes).distinct()
-    return places.groupBy("city").agg(*(F.max(column).alias(column) for column in attributes))
+    cities = sales.where("city IS NOT NULL").groupBy("city")
+    return cities.agg(*(F.max(column).alias(column) for column in attributes))
 
 
 def complete_places(sales: DataFrame, *totals: Column) -> DataFrame:

@@ -72,7 +72,7 @@ def _write_disputed_dimension(draft: Draft, table: str, members: DataFrame, coun
     members = materialize(members)
     if strict:
         refuse_conflicts(members, count_column)
-    draft.replace(table, members.select(members.columns[:2]))
+    draft.replace(table, members.drop(count_column, "stray_lines"))
     draft.replace(f"{table}_conflicts", members.where(F.col(count_column) > 1))
 
 

@@ -57,7 +57,7 @@ def lookup(
     The sample that finds hot keys decides only where rows meet, never which rows come out.
 
     ``profile`` is sampled in place of ``rows``. Pass the stored table when ``rows`` is costly to compute twice.
-    The key columns must have the same types on both sides.
+    Keys must compare exactly, not by a collation.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -70,7 +70,7 @@ def lookup(
 
     # The salt is the input partition: it also spreads identical rows, and a retried task salts them the same way.
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot = F.xxhash64(*(F.col(key).try_cast(profile.schema[key].dataType) for key in keys)).isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

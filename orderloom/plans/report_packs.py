@@ -16,7 +16,7 @@ from orderloom.modeling.normalized import Warehouse
 from orderloom.reports import baskets, normalized, orders, profit, returns, revenue, volume
 from orderloom.reports.amounts import line_amounts, product_amounts, roll_up
 from orderloom.reports.revenue import REPORT_YEAR
-from orderloom.runtime import materialize, run_together
+from orderloom.runtime import materialize, run_together, small_table
 from orderloom.sources.namespace import Draft, Namespace, Tables
 
 
@@ -79,6 +79,7 @@ def star_pack(
 def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int = REPORT_YEAR) -> list[Section]:
     """The reports on the normalized warehouse."""
     by = ["ship_mode", "customer_segment"]
+    by_product = product_amounts(warehouse.fact, warehouse.products)
     by_month = product_amounts(warehouse.fact, warehouse.products, order_month().alias("order_date"), *by)
     on_fact = {
         "q04_orders_by_segment_norm": orders.orders_by_segment,
@@ -109,7 +110,7 @@ def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int =
     return [
         Section(warehouse.fact, on_fact, is_summary=False),
         Section(warehouse, on_warehouse, is_summary=False),
-        Section(product_amounts(warehouse.fact, warehouse.products), on_products),
+        Section(roll_up(by_product, "product_name", "sub_category_id"), on_products),
         Section(roll_up(by_month, "order_date", "sub_category_id", *by), on_overview),
     ]
 
@@ -126,9 +127,10 @@ def _report_names(pack: Sequence[Section]) -> list[str]:
 def report_sizes(tables: Tables, pack: Sequence[Section]) -> DataFrame:
     """The number of rows in each published report of a pack."""
     names = _report_names(pack)
-    empty = tables.spark.range(1).select(F.explode(F.lit(names)).alias("report"), F.lit(0).alias("row"))
-    rows = reduce(DataFrame.union, (tables.read(name).selectExpr(f"'{name}'", "1") for name in names), empty)
-    return rows.groupBy("report").agg(F.sum("row").alias("row_count"))
+    ones = [tables.read(name).selectExpr(f"'{name}' AS report", "1 AS row") for name in names]
+    # A zero for each report keeps the empty ones in the result.
+    zeros = small_table(tables.spark, [(name, 0) for name in names], "report string, row int")
+    return reduce(DataFrame.union, ones, zeros).groupBy("report").agg(F.sum("row").alias("row_count"))
 
 
 def _fingerprint(rows: DataFrame) -> str:

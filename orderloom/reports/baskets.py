@@ -87,7 +87,8 @@ class Baskets:
     def _look_up(self, sets: DataFrame, members: Sequence[str], values: DataFrame) -> DataFrame:
         for member in members:
             of_member = values.toDF(member, f"{member}_{values.columns[1]}")
-            sets = lookup(sets, of_member, member, "left", self.lists.select(F.explode("members").alias(member)))
+            items = self.lists.select(F.explode("members").alias(member))
+            sets = lookup(sets, of_member, member, "left", profile=items)
         return sets
 
     def with_basket_counts(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -188,8 +189,14 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     return lookup(members, sizes, "family_id").select("product_id", "family_id", "family_size")
 
 
-def _top_pairs(lists: DataFrame, count: int) -> DataFrame:
-    return _counted(co_occurrences(lists)).orderBy(F.desc("together"), *PAIR).limit(count)
+def _top_pairs(lists: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    return _counted(co_occurrences(_narrowed(lists, products))).orderBy(F.desc("together"), *PAIR).limit(count)
+
+
+def _products_of_some_pairs(lists: DataFrame, count: int) -> DataFrame:
+    """A few products that form at least ``count`` pairs among them, or else all pairs that there are."""
+    with_first = lists.selectExpr("members[0] AS first", "explode(members) AS other").where("first != other")
+    return with_first.distinct().orderBy("first", "other").limit(count).select(F.explode(F.array("first", "other")))
 
 
 def approximate_top_pairs(lines: DataFrame, count: int = 20) -> DataFrame:
@@ -204,11 +211,12 @@ def approximate_top_pairs(lines: DataFrame, count: int = 20) -> DataFrame:
 
     popular = materialize(_items(lists).groupBy("product_id").count())
     needed = popular.where(F.col("count") * PAIR_RESOLUTION > 2 * occurrences).count()
-    candidates = popular.orderBy(F.desc("count"), "product_id").limit(max(needed, MIN_PAIR_CANDIDATES))
-    best = materialize(_top_pairs(_narrowed(lists, candidates), count))
+    ranking = popular.orderBy(F.desc("count"), "product_id")
+    candidates = ranking.limit(max(needed, MIN_PAIR_CANDIDATES)).select("product_id")
+    best = materialize(_top_pairs(lists, candidates, count))
     if best.count() < count:
-        # The popular products hardly ever meet, so the report is filled from all pairs.
-        best = _top_pairs(lists, count)
+        # The popular products hardly ever meet, and all other pairs are too rare to tell apart.
+        best = _top_pairs(lists, candidates.union(_products_of_some_pairs(lists, count)).distinct(), count)
 
     ranked = best.selectExpr("sort_array(collect_list(struct(-together, smaller, greater, together))) AS pairs")
     return ranked.selectExpr("posexplode(pairs) AS (place, pair)").selectExpr(

@@ -53,7 +53,10 @@ class YearlyTable:
         self._conforming(lines).withColumn("order_year", F.year("order_date")).write.insertInto(self.name)
 
     def replace_year(self, lines: DataFrame, year: int) -> None:
-        """Let one year hold just those of ``lines`` that were ordered in it, even if there are none."""
+        """Let one year hold just those of ``lines`` that were ordered in it, even if there are none.
+
+        If this stops half-way, the year is incomplete until it is run again. Other years are never touched.
+        """
         of_year = self._conforming(lines).where(ordered_in(year))
         statement = f"INSERT OVERWRITE {self.name} PARTITION (order_year = {year:d}) SELECT * FROM {{lines}}"
         self.spark.sql(statement, lines=of_year)

@@ -14,7 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, from a folder of ``<name>.parquet`` tables or from a namespace."""
+    """Read a table with its declared schema, from a folder of ``<name>.parquet`` tables or from a namespace.
+
+    The schema is taken on trust, which spares a job: a column of another type fails the read, a missing one is null.
+    """
     schema, path = schemas.TABLES[name], table_path(data_dir, name)
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(files.literal_pattern(path))

@@ -45,6 +45,11 @@ def test_salted_lookup_spreads_hot_and_null_keys(skewed, labels, without_broadca
         assert len({partition for key, partition in placed if key == hot_key}) >= 4
 
 
+def test_salted_lookup_matches_keys_of_different_widths(skewed, labels, without_broadcast):
+    narrow = labels.withColumn("key", F.col("key").cast("int"))
+    assert lookup(skewed, narrow, "key").count() == skewed.join(labels, "key").count()
+
+
 def test_small_lookup_table_is_broadcast(skewed, labels):
     plan = plan_of(lookup(skewed, labels, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
