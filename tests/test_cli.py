@@ -20,6 +20,14 @@ def test_from_files_to_a_query_on_the_built_warehouse(spark, tmp_path, target, c
     assert "|Lima|" in capsys.readouterr().out
 
 
+def test_a_whole_job_builds_on_streamed_files(spark, tmp_path, target):
+    sales = write_files(tmp_path / "sales", {"a.csv": csv_file(csv_record(1, order_date="3/1/2014"))})
+    returns = write_files(tmp_path / "returns", {"a.csv": "Returned,Order ID\n"})
+    assert main(["stream", "sales-files", sales, target]) == 0
+    assert main(["run", "star", sales, target, "--returns", returns, "--year", "2014"]) == 0
+    assert rows_of(Namespace(spark, target).read("q06_monthly_revenue")) == [("2014-03", 100)]
+
+
 def test_a_refusal_is_reported_in_one_line(spark, tmp_path, target, capsys):
     folder = write_files(tmp_path / "inbox", {"sales.csv": csv_file(csv_record(1, quantity="two"))})
     assert main(["load", "sales", folder, target, "--strict"]) == 1
@@ -36,8 +44,14 @@ def test_a_job_with_reports_needs_returns(target):
     [
         ("merge", "merged_sales"),
         ("refresh", "wh_appended_lines"),
+        ("build star", "star_transaction"),
         ("build surrogate", "surrogate_transaction"),
         ("reports star", "q17_product_pairs"),
+        ("reports normalized", "q17_product_pairs_norm"),
+        ("stream dimensions", "wh_product_origins"),
+        ("stream monthly-revenue", "monthly_revenue"),
+        ("stream order-values", "order_value_versions"),
+        ("stream category-returns", "category_return_rates"),
         ("stream feed-checks", "daily_feed_checks"),
     ],
 )
