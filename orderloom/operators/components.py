@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, step_folder
 
 
-def _stored_edges(links: DataFrame) -> DataFrame:
+def _edges(links: DataFrame) -> DataFrame:
     """Each link once, pointing from the greater ``node`` to its smaller ``neighbor``."""
     ends = links.toDF("one", "other").where("one != other")
-    return materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbor").distinct())
+    return ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbor").distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,11 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add to each node the smallest node that chains of ``links``, a table of two columns, connect it to."""
-    edges = _stored_edges(links)
+    folder = step_folder(nodes.sparkSession)
+    edges = materialize(_edges(links), folder)
     while not _are_stars(edges):
-        edges = _stored_edges(_small_star(_stored_edges(_large_star(edges))))
+        spent, folder = folder, step_folder(nodes.sparkSession)
+        widened = materialize(_edges(_large_star(edges)), spent)
+        edges = materialize(_edges(_small_star(widened)), folder)
+        spent.remove()
     return nodes.join(edges.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))

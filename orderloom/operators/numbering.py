@@ -6,13 +6,20 @@ its position and the sizes of the files before it, so a retried task always give
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, measured
-from orderloom.runtime import materialize, small_table
+from orderloom.runtime import materialize
+
+
+def _file_offsets(placed: DataFrame, weight: Column) -> DataFrame:
+    """The weight ``_before`` each ``_file``. The window sees one row per file, less than Spark's own file listing."""
+    totals = placed.groupBy("_file").agg(F.sum(weight).alias("_weight"))
+    # File names begin with their partition's number.
+    in_order = Window.orderBy(F.length("_file"), "_file")
+    return totals.select("_file", (F.sum("_weight").over(in_order) - F.col("_weight")).alias("_before"))
 
 
 def _placed(rows: DataFrame, weight: Column) -> DataFrame:
@@ -21,16 +28,10 @@ def _placed(rows: DataFrame, weight: Column) -> DataFrame:
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     if len(stored.inputFiles()) <= 1:
         return placed.withColumn("_before", F.lit(0))
-
-    # One row per file: smaller than the file listing that Spark already holds, so safe to collect and broadcast.
-    weights = dict(placed.groupBy("_file").agg(F.sum(weight)).collect())
-    # File names begin with their partition's number.
-    names = sorted(weights, key=lambda name: (len(name), name))
-    offsets = list(zip(names, accumulate((weights[name] for name in names), initial=0), strict=False))
-    return placed.join(F.broadcast(small_table(rows.sparkSession, offsets, "_file string, _before bigint")), "_file")
+    return lookup(placed, measured(_file_offsets(placed, weight), placed), "_file")
 
 
-def with_ids(rows: DataFrame, name: str, order_by: Sequence[str] = (), after: int = 0) -> DataFrame:
+def with_ids(rows: DataFrame, name: str, order_by: Sequence[str | Column] = (), after: int = 0) -> DataFrame:
     """Put a column of consecutive ids, starting just above ``after``, in front of the rows.
 
     With ``order_by`` the ids follow those columns, nulls first, so equal inputs get equal ids. Without it
@@ -46,15 +47,21 @@ def highest_id(*id_columns: DataFrame) -> int:
     return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
 
+def with_total_before(rows: DataFrame, weight: Column, name: str, order_by: Sequence[str | Column]) -> DataFrame:
+    """Add the sum of ``weight``, which must not be null, over all rows that come earlier in the given order."""
+    earlier = Window.partitionBy("_file").orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_before") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return _placed(rows.orderBy(*order_by), weight).select(*rows.columns, total.alias(name))
+
+
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater value. Nulls tie below all numbers.
 
     ``rows`` is read more than once, so it should be a stored table.
     """
-    counts = rows.groupBy(value).agg(F.count("*").alias("_ties")).orderBy(F.desc_nulls_last(value))
-    earlier = Window.partitionBy("_file").orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.col("_before") + F.coalesce(F.sum("_ties").over(earlier), F.lit(0)) + 1
+    counts = rows.groupBy(value).agg(F.count("*").alias("_ties"))
+    counts = with_total_before(counts, F.col("_ties"), "_greater", [F.desc_nulls_last(value)])
 
     # Inside a struct, null joins to null.
-    ranks = _placed(counts, F.col("_ties")).select(F.struct(value).alias("_value"), rank.alias(name))
+    ranks = counts.select(F.struct(value).alias("_value"), (F.col("_greater") + 1).alias(name))
     return lookup(rows.withColumn("_value", F.struct(value)), measured(ranks, rows), "_value").drop("_value")

@@ -74,14 +74,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def step_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """Scratch space for one step of a loop, which the loop removes as soon as the next step is stored."""
+    return files.TemporaryFolder(spark, _scope_folder.get() or _shared_folder(spark))
+
+
+def materialize(rows: DataFrame, folder: files.TemporaryFolder | None = None) -> DataFrame:
+    """Write rows to scratch space, or to a step's ``folder``, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the result has a known
     size, which lets joins choose their strategy, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    parent = folder.path if folder else _scope_folder.get() or scratch_folder(spark)
+    path = f"{parent}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal_pattern(path))
 
