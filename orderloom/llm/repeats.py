@@ -38,8 +38,6 @@ CUT_BYTES = 1 << 16
 # Periodic text keeps one bucket for good; its pieces end after about so many windows.
 PIECE_WINDOWS = 512
 
-PIECES = "id long, digest long, start long, bucket long, copies long, text binary"
-
 # A run of windows is one number, with its start in the high half and its stop in the low half.
 HALF = 32
 LOW_HALF = (1 << HALF) - 1
@@ -112,33 +110,41 @@ def _lone_runs(texts: DataFrame, length: int, gram_length: int) -> DataFrame:
     return runs.groupBy("bucket").agg(F.sum("anchors").alias("anchors"), *place).where("anchors = 1")
 
 
+def _shared_pieces(chunk: pa.RecordBatch, length: int, gram_length: int) -> pa.RecordBatch:
+    """The pieces of some texts, with their bytes, except for those known to be ``lone``."""
+    data, offsets = flattened(chunk["text"])
+    pieces = _cut(data, offsets, length, gram_length)
+
+    lone_counts = chunk["lone"].value_lengths().fill_null(0).to_numpy()
+    shared = np.ones(len(data), bool)
+    shared[np.repeat(offsets[:-1], lone_counts) + (chunk["lone"].flatten().to_numpy() >> HALF)] = False
+    shared = shared[offsets[pieces.row] + pieces.start]
+    rows, starts, stops, buckets, _ = (values[shared] for values in pieces)
+
+    content = data.tobytes()
+    bounds = zip((offsets[rows] + starts).tolist(), (offsets[rows] + stops + length - 1).tolist(), strict=True)
+    found = {
+        "start": chunk["start"].to_numpy()[rows] + starts,
+        "bucket": buckets,
+        "copies": chunk["copies"].take(rows),
+        "text": pa.array([content[start:stop] for start, stop in bounds], pa.binary()),
+    }
+    return pa.record_batch({name: chunk[name].take(rows) for name in ROW_KEY} | found)
+
+
 def _distinct_pieces(texts: DataFrame, length: int, gram_length: int) -> DataFrame:
     """Cut texts, or larger pieces, and merge identical pieces. The place is that of the only copy, if there is one."""
+    merges = [("id", "min"), ("digest", "min"), ("start", "min"), ("copies", "sum")]
 
+    # Most of what a crowded bucket is cut into is identical, so pieces are merged before they leave the task.
     def cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, CUT_BYTES):
-            data, offsets = flattened(chunk["text"])
-            pieces = _cut(data, offsets, length, gram_length)
-
-            lone_counts = chunk["lone"].value_lengths().fill_null(0).to_numpy()
-            shared = np.ones(len(data), bool)
-            shared[np.repeat(offsets[:-1], lone_counts) + (chunk["lone"].flatten().to_numpy() >> HALF)] = False
-            shared = shared[offsets[pieces.row] + pieces.start]
-            rows, starts, stops, buckets, _ = (values[shared] for values in pieces)
-
-            content = data.tobytes()
-            bounds = zip((offsets[rows] + starts).tolist(), (offsets[rows] + stops + length - 1).tolist(), strict=True)
-            found = {
-                "start": chunk["start"].to_numpy()[rows] + starts,
-                "bucket": buckets,
-                "copies": chunk["copies"].take(rows),
-                "text": pa.array([content[start:stop] for start, stop in bounds], pa.binary()),
-            }
-            yield pa.record_batch({name: chunk[name].take(rows) for name in ROW_KEY} | found)
-
-    place = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
-    pieces = texts.mapInArrow(cut_pieces, PIECES)
-    return stored(pieces.groupBy("bucket", "text").agg(F.sum("copies").alias("copies"), *place))
+        for rows in in_chunks(batches):
+            parts = (_shared_pieces(chunk, length, gram_length) for chunk in in_chunks([rows], CUT_BYTES))
+            merged = pa.Table.from_batches(parts).group_by(["bucket", "text"], use_threads=False).aggregate(merges)
+            yield from merged.rename_columns({f"{name}_{how}": name for name, how in merges}).to_batches()
+
+    pieces = texts.mapInArrow(cut_pieces, "bucket long, text binary, id long, digest long, start long, copies long")
+    return stored(pieces.groupBy("bucket", "text").agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in merges)))
 
 
 def _in_small_buckets(texts: DataFrame, length: int, bucket_bytes: int) -> Iterator[DataFrame]:
