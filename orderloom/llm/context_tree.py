@@ -135,7 +135,7 @@ def score_texts(
     A null or empty text has only its end. Repeated rows count each time. Without training rows a byte costs 8 bits.
     ``broadcast_bytes`` bounds the part of each model that is broadcast, and does not change the result.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), training.eqNullSafe(True).alias("training"))
+    texts = docs.select("doc_id", F.expr("string(text) AS text"), training.eqNullSafe(True).alias("training"))
     words = word_scores(texts)
     words = words._replace(table=words.table.withColumn("tokens", F.lit(1.0)))
     sized = texts.selectExpr("*", "coalesce(octet_length(text), 0) + 1 AS coded_bytes")

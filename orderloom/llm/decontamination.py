@@ -8,7 +8,7 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -156,7 +156,7 @@ def _passages(shard: _Shard, item_ids: pa.Array, window: int) -> pa.RecordBatch:
 def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
     schema = """id long, digest long, doc_id long, n_words long, longest_match long,
         passages array<struct<start: long, stop: long, item_id: {item_id}>>"""
-    found = _searched(docs, benchmark, lambda shard, ids: _passages(shard, ids, window), schema, block_bytes)
+    found = _searched(docs, benchmark, partial(_passages, window=window), schema, block_bytes)
     passages = F.sort_array(F.array_distinct(F.flatten(F.collect_set("passages"))))
     merged = found.groupBy(*ROW_KEY, "doc_id", "n_words")
     return merged.agg(F.max("longest_match").alias("longest_match"), passages.alias("passages"))
@@ -213,6 +213,6 @@ def longest_matches(
     """
     schema = "item_id {item_id}, item_word long, length long, doc_id long, doc_word long"
     known = docs.where(F.col("doc_id").isNotNull())
-    found = _searched(known, benchmark, lambda shard, ids: _longest_in_shard(shard, ids, min_words), schema, block_bytes)
+    found = _searched(known, benchmark, partial(_longest_in_shard, min_words=min_words), schema, block_bytes)
     best = F.expr("min_by(struct(length, doc_id, doc_word), struct(-length, doc_id, doc_word)) AS best")
     return found.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*")

@@ -28,7 +28,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 
 
 def counterfactual_pairs(texts: Iterable[str], terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, lower-cased, and the same with every such term swapped for another of its kind."""
+    """Each sentence that names a group, lower-cased, and the same with each such term swapped within its kind."""
     others = {term: [other for other in kind if other != term] for kind in terms for term in kind if len(kind) > 1}
     word, random = re.compile(r"\w+"), Random(0)
 

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import GOLDEN, owners, spelled_out
-from orderloom.llm.texts import ALPHANUMERIC, byte_grams, flattened, leading_bytes, text_function, text_slices, translated
+from orderloom.llm.texts import (
+    ALPHANUMERIC,
+    byte_grams,
+    flattened,
+    leading_bytes,
+    text_function,
+    text_slices,
+    translated,
+)
 from orderloom.llm.training import SampleBound, labelled_sample, sigmoid
 from orderloom.runtime import small_table
 
@@ -112,7 +120,7 @@ class _Tournament(NamedTuple):
     weights: list[np.ndarray]
 
     def play(self, features: _Features) -> tuple[np.ndarray, np.ndarray]:
-        """Per row, who wins most often, and how sure its narrowest result is. Ties go to the better narrowest result."""
+        """Per row, who wins most often, and how sure its narrowest result is. The surer wins a tie."""
         size, rows = len(self.names), len(features.offsets) - 1
         margins = np.full((size, size, rows), np.inf)
         for (one, other), weights in zip(combinations(range(size), 2), self.weights, strict=True):
@@ -183,6 +191,7 @@ def fit_language_model(
     weights[fitted["machine"].to_numpy()] = pc.list_flatten(fitted["weights"]).to_numpy().reshape(-1, weights.shape[1])
     machines = iter(weights)
     between, *within = (
-        _Tournament(names, [next(machines) for _ in combinations(names, 2)]) for names in (list(members), *members.values())
+        _Tournament(names, [next(machines) for _ in combinations(names, 2)])
+        for names in (list(members), *members.values())
     )
     return LanguageModel(between, within)

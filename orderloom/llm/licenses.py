@@ -144,4 +144,5 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     scanner = Scanner(standard_rules() if rules is None else rules)
     scanned = docs.select("doc_id", text_function(scanner.scan, SCAN, "text").alias("scan")).select("doc_id", "scan.*")
     labels = F.array_sort(F.array_distinct(_accepted("label")))
-    return scanned.withColumns({"labels": labels, "score": F.coalesce(F.array_max(_accepted("confidence")), F.lit(0.0))})
+    score = F.coalesce(F.array_max(_accepted("confidence")), F.lit(0.0))
+    return scanned.withColumns({"labels": labels, "score": score})

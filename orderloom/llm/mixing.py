@@ -90,8 +90,8 @@ def _with_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     rows = lookup(sizes.withColumn("name", F.struct("source")), sources, "name")
     rows = stored(rows.withColumns({"lot": lot, "shard": F.pmod(lot, "shards")}).drop("name"))
 
-    shards = rows.groupBy("source_no", "shard", "blocks").agg(F.sum("size")).toDF("house", "party", "house_seats", "votes")
-    quotas = sainte_lague(shards).toDF("source_no", "shard", "quota")
+    shards = rows.groupBy("source_no", "shard", "blocks").agg(F.sum("size"))
+    quotas = sainte_lague(shards.toDF("house", "party", "house_seats", "votes")).toDF("source_no", "shard", "quota")
     return rows.join(quotas, ["source_no", "shard"], "left").fillna(0, ["quota"])
 
 

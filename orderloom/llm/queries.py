@@ -1,4 +1,4 @@
-"""Ready-made queries on the corpus tables. Each takes a session and a folder, and applies one operator to a whole table."""
+"""Ready-made queries on a folder of the corpus tables. Each applies one operator to a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

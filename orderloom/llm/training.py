@@ -12,7 +12,7 @@ MAX_CLASSES = 512
 
 
 class SampleBound(NamedTuple):
-    """The most ``texts`` of one class that a classifier is fitted on, and the ``bytes`` after which it takes no more."""
+    """The most ``texts`` of a class that a classifier is fitted on, and the ``bytes`` after which no more count."""
 
     texts: int
     bytes: int = 16 << 20

@@ -39,7 +39,7 @@ PAIRS_AT_ONCE = 1 << 17
 
 
 class Split(NamedTuple):
-    """A node: fingerprints within ``radius`` of ``vantage`` lie in ``near``, the rest in ``far``. Leaves are numbers."""
+    """Fingerprints within ``radius`` of ``vantage`` lie in ``near``, the rest in ``far``. Leaves are numbers."""
 
     vantage: np.uint64
     radius: int

@@ -1,4 +1,4 @@
-"""The language, toxicity and quality classifiers on small corpora. All texts, the insults too, are made up for the tests."""
+"""The language, toxicity and quality classifiers. All texts, the insults too, are made up for the tests."""
 
 from random import Random
 
@@ -100,7 +100,8 @@ def test_abuse_is_found_anywhere_and_only_it_is_removed(spark):
 
 def test_the_network_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    model = QualityModel(*(values + random.normal(0, 0.1, values.shape) for values in vars(untrained_model(random)).values()))
+    untrained = vars(untrained_model(random)).values()
+    model = QualityModel(*(values + random.normal(0, 0.1, values.shape) for values in untrained))
     texts, labels = pa.array([prose(1, 150), "short", ""]), np.array([1, 0, 0])
 
     def loss():

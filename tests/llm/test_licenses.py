@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, alphanumeric_words, documents, prose
 
 RULES = standard_rules()
 SCANNER = Scanner(RULES)
+FEW_EXAMPLES = settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def detections(text, scanner=SCANNER):
@@ -23,7 +24,7 @@ def detections(text, scanner=SCANNER):
     ("text", "labels"),
     [
         ("Under the GNU General Public License, version 3.", ["gpl-3.0"]),
-        ("GNU Lesser General Public License as published by\n * the Free Software Foundation; either version 2.1", ["lgpl-2.1"]),
+        ("Lesser General Public License as published by\n * the Free Software Foundation; version 2.1", ["lgpl-2.1"]),
         ("GNU Affero General Public Licence", ["agpl"]),
         ("GPLv2 or the MIT License", ["gpl-2.0", "mit"]),
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
@@ -40,8 +41,9 @@ def test_the_most_specific_rule_prevails(text, labels):
 
 
 def test_containment_comes_before_priority():
-    inner, outer, same, overlapping, touching = (Match(*n) for n in [(2, 4, 0), (0, 5, 2), (0, 5, 3), (4, 8, 4), (7, 9, 5)])
-    assert prevailing([inner, outer, same, overlapping, touching]) == {outer, touching}
+    inner, outer, same = Match(2, 4, rule=0), Match(0, 5, rule=2), Match(0, 5, rule=3)
+    overlapping, apart = Match(4, 8, rule=4), Match(7, 9, rule=5)
+    assert prevailing([inner, outer, same, overlapping, apart]) == {outer, apart}
 
 
 def test_no_keyword_hides_a_match_of_its_rule():
@@ -49,7 +51,7 @@ def test_no_keyword_hides_a_match_of_its_rule():
     for rule in RULES:
         scanner = Scanner([rule])
 
-        @settings(max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+        @FEW_EXAMPLES
         @given(st.just(scanner), st.from_regex(re.compile(rule.pattern.replace(r"\S+", "word")), fullmatch=True))
         def is_found(scanner, text):
             assert detections(text, scanner)
@@ -62,7 +64,7 @@ def test_phrases_are_counted_in_whole_texts_even_when_suppressed(spark):
     rows = [*enumerate(texts), (None, "cc by"), (None, "cc by"), (99, f"{prose(1, 500_000)} All rights reserved")]
     phrases = [phrase.split() for phrase in (b"cc by", b"general public license", b"all rights reserved")]
     expected = [
-        (doc_id, len(words), [n for n in range(len(words)) for phrase in phrases if words[n : n + len(phrase)] == phrase])
+        (doc_id, len(words), [n for n in range(len(words)) for one in phrases if words[n : n + len(one)] == one])
         for doc_id, text in rows
         for words in [alphanumeric_words(text)]
     ]

@@ -100,9 +100,10 @@ def test_scoring_reads_each_text_once_without_a_shuffle(spark, sample_dir, query
 def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     leak, passage = read_corpus_table(spark, sample_dir, "benchmark").first().text, prose("passage", 70)
     # The insults are made up for the test.
-    planted = [f"{prose(0)} stupid idiot, worthless moron", prose(1, 900), f"{prose(1, 900)} more", f"{prose(3)} {leak}"]
-    texts = [*planted, f"{prose(4)}.{passage}", f"{prose(5)},{passage}", prose(6, 3000), *ODD_TEXTS]
-    docs = documents(spark, [(n, text, "web") for n, text in enumerate(texts)], "doc_id long, text string, source string")
+    planted = [f"{prose(0)} stupid idiot, worthless moron", prose(1, 900), f"{prose(1, 900)} more"]
+    planted += [f"{prose(3)} {leak}", f"{prose(4)}.{passage}", f"{prose(5)},{passage}"]
+    texts = [*planted, prose(6, 3000), *ODD_TEXTS]
+    docs = documents(spark, [(*row, "web") for row in enumerate(texts)], "doc_id long, text string, source string")
 
     states, columns = [dict(enumerate(texts))], docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
