@@ -20,10 +20,8 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 
 def _with_file_names(blocks: DataFrame) -> DataFrame:
-    """An export written as a folder of ``part-*`` files, each with a header, is one file with the folder's name."""
-    exports = blocks.withColumn("export_path", F.regexp_replace("file_path", r"/part-[^/]*\z", ""))
-    encoded = F.replace(F.substring_index("export_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return exports.withColumn("file_name", F.url_decode(encoded))
+    encoded = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return blocks.withColumn("file_name", F.url_decode(encoded))
 
 
 def _location(uri: str) -> tuple[str, str]:
@@ -43,7 +41,7 @@ def read_new_lines(spark: SparkSession, folder: str, known_paths: Iterable[str])
 
 
 def stored_with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Store lines that are still in scan order, and add their ``export_path``, ``file_name`` and ``line_no``.
+    """Store lines that are still in scan order, and add their ``file_name`` and ``line_no``.
 
     A task numbers the lines of the file blocks it reads. Only one row per block is shuffled to line them up.
     """

@@ -16,6 +16,7 @@ from orderloom.errors import BadRecordError
 from orderloom.functions.text import is_word
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize, run_together
+from orderloom.sources.csv_escapes import joined_records, split_escaped_fields
 from orderloom.sources.csv_files import read_new_lines, stored_with_line_numbers
 from orderloom.sources.csv_records import (
     RAW_SALES_LAYOUT,
@@ -42,13 +43,20 @@ def _check_sales(lines: DataFrame, layout: Layout) -> DataFrame:
     return _positional_records(lines, layout).withColumn("refusal", F.lit(None).cast("string"))
 
 
+def _check_multiline_sales(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Records may span lines and hold backslash escapes. A bad one is rejected alone."""
+    records = with_rejection_reason(convert_fields(split_escaped_fields(joined_records(lines, layout), layout), layout))
+    kept = {"line_text": F.expr("nvl2(reason, line_text, NULL)"), "refusal": F.lit(None).cast("string")}
+    return materialize(records.withColumns(kept))
+
+
 def _check_raw_sales(lines: DataFrame, layout: Layout) -> DataFrame:
     """The first bad record of a file refuses all of it."""
     records = _positional_records(lines, layout)
-    first_fault = F.min_by(F.format_string("line %d: %s", "line_no", "reason"), F.struct("file_path", "line_no"))
+    first_fault = F.min_by(F.format_string("line %d: %s", "line_no", "reason"), "line_no")
     faults = records.where("line_no > 1 AND reason IS NOT NULL")
-    refusals = materialize(faults.groupBy("export_path").agg(first_fault.alias("refusal")))
-    return lookup(records, refusals, "export_path", "left")
+    refusals = materialize(faults.groupBy("file_path").agg(first_fault.alias("refusal")))
+    return lookup(records, refusals, "file_path", "left")
 
 
 def _check_returns(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -127,6 +135,7 @@ class CsvLoad:
 
 
 SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _check_sales)
+MULTILINE_SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _check_multiline_sales)
 RAW_SALES_LOAD = CsvLoad("raw_sales", RAW_SALES_LAYOUT, _check_raw_sales)
 RETURNS_LOAD = CsvLoad("order_returns", RETURNS_LAYOUT, _check_returns)
 
@@ -141,6 +150,11 @@ def load_sales(
     return Namespace(spark, target).publish(replace(SALES_LOAD, layout=layout).write_folder, folder, strict)
 
 
+def load_multiline_sales(spark: SparkSession, folder: str, target: str) -> Namespace:
+    """Load sales files with backslash escapes, and with line feeds inside fields, into ``staged_sales``."""
+    return Namespace(spark, target).publish(MULTILINE_SALES_LOAD.write_folder, folder)
+
+
 def load_raw_sales(spark: SparkSession, folder: str, target: str) -> Namespace:
     """Load sales files with ISO dates into ``raw_sales``, each file whole or not at all."""
     return Namespace(spark, target).publish(RAW_SALES_LOAD.write_folder, folder)

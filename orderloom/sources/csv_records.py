@@ -17,6 +17,9 @@ _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"(?![^,])'
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?\d++(?:\.\d++)?"
 
+# Spark's parser takes this character for the end of a line. A line feed, which no line holds, stands in for it.
+_PARSER_LINE_END = "\uffff"
+
 BAD_ENCODING = "not valid UTF-8"
 BROKEN_QUOTING = "broken quoting"
 WRONG_FIELD_COUNT = "wrong number of fields"
@@ -52,12 +55,15 @@ def split_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     texts = ", ".join(f"{name} string" for name in layout.schema.names)
     options = {"escape": '"', "nullValue": layout.null_text, "emptyValue": layout.null_text}
+    parsed = F.from_csv(F.replace("record", F.lit(_PARSER_LINE_END), F.lit("\n")), texts, options)
+    restored = [f"replace(parsed.{name}, '\n', '{_PARSER_LINE_END}') AS {name}" for name in layout.schema.names]
     return (
         lines.withColumn("record", record)
         .withColumn("unquoted", F.regexp_replace("record", _QUOTED_FIELD, ""))
         .withColumn("defect", defect)
-        .withColumn("fields", F.when(F.isnull("defect"), F.from_csv("record", texts, options)))
-        .drop("record", "unquoted")
+        .withColumn("parsed", F.when(F.isnull("defect"), parsed))
+        .withColumn("fields", F.when(F.isnull("defect"), F.struct(*map(F.expr, restored))))
+        .drop("record", "unquoted", "parsed")
     )
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from orderloom import schemas
 from orderloom.errors import BadRecordError
-from orderloom.sources.csv_loads import UNKNOWN_HEADER, load_raw_sales, load_returns, load_sales
+from orderloom.sources import csv_escapes
+from orderloom.sources.csv_loads import UNKNOWN_HEADER, load_multiline_sales, load_raw_sales, load_returns, load_sales
 from orderloom.sources.csv_records import BAD_ENCODING, BROKEN_QUOTING, SALES_LAYOUT, WRONG_FIELD_COUNT
 from orderloom.sources.namespace import Namespace
 from orderloom.sources.tables import read_table
@@ -24,6 +25,9 @@ ACCEPTED = [
     ("product_name", " padded ", " padded "),
     ("product_name", "back\\slash\\", "back\\slash\\"),
     ("product_name", "\U0001f33f" * 255, "\U0001f33f" * 255),
+    ("city", "a\uffffb", "a\uffffb"),
+    ("city", '"\uffff"', "\uffff"),
+    ("order_priority", "High\uffff", "High\uffff"),
     ("product_name", "", None),
     ("product_name", '""', None),
     ("product_name", "\\N", None),
@@ -91,7 +95,7 @@ def test_a_spark_export_loads_back_unchanged(spark, sample_dir, inbox, target):
     sales.repartition(3).write.csv(f"{inbox}/export.csv", header=True, escape='"', dateFormat="M/d/yyyy", **untrimmed)
     staged = load_sales(spark, str(inbox), target).read("staged_sales")
     assert rows_of(staged, *schemas.SALES.names) == rows_of(sales)
-    assert rows_of(staged.select("file_name").distinct()) == [("export.csv",)]
+    assert staged.select("file_name").distinct().count() == 3
 
 
 def test_only_the_first_line_of_a_file_is_its_header(spark, inbox, target):
@@ -155,20 +159,21 @@ def test_one_bad_raw_record_refuses_its_file_until_it_is_corrected(spark, inbox,
     contents = {
         "good.csv": csv_file(first),
         "bad.csv": csv_file(second, unpadded),
-        "export.csv/part-0.csv": csv_file(first),
-        "export.csv/part-1.csv": csv_file("bad"),
+        "part-1.csv": csv_file(first),
+        "part-2.csv": csv_file("bad"),
     }
     loaded = load_raw_sales(spark, write_files(inbox, contents), target)
-    assert rows_of(loaded.read("raw_sales"), "row_id") == [(1,)]
+    assert rows_of(loaded.read("raw_sales"), "row_id") == [(1,), (1,)]
     assert dict(rows_of(loaded.read("raw_sales_files"), "file_name", "refusal")) == {
         "good.csv": None,
+        "part-1.csv": None,
         "bad.csv": "line 3: unfit value in order_date",
-        "export.csv": f"line 2: {WRONG_FIELD_COUNT}",
+        "part-2.csv": f"line 2: {WRONG_FIELD_COUNT}",
     }
 
     loaded = load_raw_sales(spark, write_files(inbox, {"bad.csv": csv_file(second, third)}), target)
-    assert rows_of(loaded.read("raw_sales"), "row_id") == [(1,), (2,), (3,)]
-    assert rows_of(loaded.read("raw_sales_files").where("refusal IS NOT NULL"), "file_name") == [("export.csv",)] * 2
+    assert rows_of(loaded.read("raw_sales"), "row_id") == [(1,), (1,), (2,), (3,)]
+    assert rows_of(loaded.read("raw_sales_files").where("refusal IS NOT NULL"), "file_name") == [("part-2.csv",)]
 
 
 def test_returns_are_bound_by_each_header(spark, inbox, target):
@@ -188,3 +193,30 @@ def test_returns_are_bound_by_each_header(spark, inbox, target):
     assert quarantined == [("Elevenchars,O3",), ("O4,Yes,dented",), ("Yes",)]
     refused = rows_of(loaded.read("order_returns_files").where("refusal IS NOT NULL"), "file_name", "refusal")
     assert refused == [(name, UNKNOWN_HEADER) for name in ("same_twice.csv", "unknown.csv", "wider.csv")]
+
+
+def test_a_bad_record_far_into_a_file_keeps_its_place(spark, inbox, target):
+    text = "Returned,Order ID\n" + "Yes,O￿1\n" * 120_000 + "bad\n"
+    loaded = load_returns(spark, write_files(inbox, {"part-7.csv": text}), target)
+    assert rows_of(loaded.read("order_returns_quarantine"), "file_name", "line_no") == [("part-7.csv", 120_002)]
+    assert rows_of(loaded.read("order_returns").groupBy("order_id").count()) == [("O￿1", 120_000)]
+
+
+def test_records_may_span_lines_and_blocks_and_hold_escapes(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr(csv_escapes, "BLOCK_LINES", 3)
+    names = {
+        '"a\n\n\n\n""b"",\n\\\\"': 'a\n\n\n\n"b",\n\\',
+        r"\0\b\n\r\t\Z\q\,\"\\n": '\0\b\n\r\t\x1aq,"\\n',
+        "broken\\\nline": "broken\nline",
+        r'"\""': '"',
+        r"\\N": r"\N",
+        r"\N": None,
+        "": "",
+        '""': "",
+    }
+    records = [csv_record(at, product_name=name, quantity="") for at, name in enumerate(names)]
+    contents = {"a.csv": csv_file('"unclosed', *["x"] * 2000), "b.csv": csv_file(*records, "too,few")}
+    loaded = load_multiline_sales(spark, write_files(inbox, contents), target)
+    assert rows_of(loaded.read("staged_sales"), "row_id", "product_name") == list(enumerate(names.values()))
+    reasons = [("a.csv", BROKEN_QUOTING)] * 2 + [("b.csv", WRONG_FIELD_COUNT)]
+    assert rows_of(loaded.read("staged_sales_quarantine"), "file_name", "reason") == reasons
