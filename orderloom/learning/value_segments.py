@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +20,10 @@ from orderloom.sources.namespace import publish_table
 
 MODEL = "value_segment_model"
 
-# The logarithm of a decimal(38,6) spans less than 88, so bins of this width are fewer than MAX_BINS.
+# The logarithm of a positive decimal(38,6) lies between these bounds. They are first cut into bins of this width.
+LOG_RANGE = (-14, 75)
 BIN_WIDTH = 2**-7
-MIN_BIN_WIDTH = 2**-47
-MAX_BINS = 20_000
+SPLIT_INTO = 16
 
 # If bins hide at most this share of the clusters' squared distances, their best cuts are within 4% of the optimum.
 HIDDEN_SHARE = 1 / 4000
@@ -58,22 +59,18 @@ def _best_three_ranges(counts: np.ndarray, means: np.ndarray) -> tuple[list[floa
 
 
 def _starting_centers(logs: DataFrame) -> list[float]:
-    """Near-optimal centers from a histogram, made finer for as long as values crowd into too few bins."""
-    centers, width = [], BIN_WIDTH
-    while width >= MIN_BIN_WIDTH:
-        binned = logs.groupBy(F.floor(F.col("x") / width)).agg(F.count("*"), F.avg("x"), F.var_pop("x"))
-        bins = sorted(binned.take(MAX_BINS + 1))
-        if not 0 < len(bins) <= MAX_BINS:
-            break
-        _, counts, means, variances = np.array(bins, dtype=float).T
-        if len(bins) >= len(SEGMENTS):
-            centers, distance = _best_three_ranges(counts, means)
-            if counts @ variances <= HIDDEN_SHARE * distance:
-                break
-        elif not variances.any():
-            break
-        width /= 16
-    return centers
+    """Near-optimal centers from a histogram. Bins that hide more than their share are split until it is fine enough."""
+    edges = np.arange(*LOG_RANGE, BIN_WIDTH)
+    while True:
+        binned = Bucketizer(splits=edges.tolist(), inputCol="x", outputCol="bin").transform(logs).groupBy("bin")
+        bins = sorted(binned.agg(F.count("*"), F.avg("x"), F.var_pop("x"), F.min("x"), F.max("x")).collect())
+        _, counts, means, variances, lowest, highest = np.array(bins, dtype=float).reshape(-1, 6).T
+        centers, distance = _best_three_ranges(counts, means) if len(bins) >= len(SEGMENTS) else ([], 0.0)
+        hidden = counts * variances * (lowest < highest)
+        if hidden.sum() <= HIDDEN_SHARE * distance:
+            return centers
+        crowded = hidden >= min(hidden.mean(), hidden.max())
+        edges = np.union1d(edges, np.linspace(lowest[crowded], highest[crowded], SPLIT_INTO + 1))
 
 
 def _nearest(x: Column, centers: Sequence[float]) -> Column:

@@ -7,23 +7,20 @@ ask for frequent or top combinations, and get them exactly without ever expandin
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.nulls import all_present
 from orderloom.operators.components import with_components
 from orderloom.operators.joins import lookup
+from orderloom.operators.numbering import with_ids
 from orderloom.operators.pairs import co_occurrences, member_lists, regroup
 from orderloom.runtime import materialize
 
 PAIR = ("smaller", "greater")
 
-# At most this many of the largest baskets are counted without being expanded.
-MAX_OUTSIZED = 4
-
 # The approximate report may miss a pair only if it makes up at most two in this many of all pair occurrences.
 PAIR_RESOLUTION = 10_000
-MIN_PAIR_CANDIDATES = 200
 
 
 def _basket_lists(lines: DataFrame) -> DataFrame:
@@ -52,18 +49,38 @@ def _counted(occurrences: DataFrame, members: Sequence[str] = PAIR) -> DataFrame
     return occurrences.groupBy(*members).agg(F.count("*").alias("together"))
 
 
+def _weighed(occurrences: DataFrame, members: Sequence[str] = PAIR) -> DataFrame:
+    return occurrences.groupBy(*members).agg(F.sum("weight").alias("together"))
+
+
+def _first(rows: DataFrame, count: int, per: str, *order_by: Column | str) -> DataFrame:
+    """Spark applies a limit on row_number in every task before the shuffle, so a hot key sends few rows."""
+    place = F.row_number().over(Window.partitionBy(per).orderBy(*order_by))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 class Baskets:
-    """Stored baskets, of which up to ``set_aside`` outsized ones are not to be expanded.
+    """Stored baskets, of which the outsized ones are counted without being expanded.
 
-    Instead, each product notes in a bit mask which of those hold it. The outsized baskets that hold a whole set
-    of products are then the bits that all its members share.
+    Instead, each product lists its ``holders`` among them, and a set of products lies in those that all its members
+    list. The n-th largest basket is outsized if it has n products or more, as such lists then cost less than its pairs.
     """
 
-    def __init__(self, lines: DataFrame, set_aside: int) -> None:
-        self.lists = materialize(_basket_lists(lines))
-        largest = _large_sizes(self.lists).orderBy(F.desc("size"), "order_id").take(min(set_aside, MAX_OUTSIZED))
-        self.outsized = [row.order_id for row in largest]
-        self.ordinary = self.lists.where(~F.col("order_id").isin(self.outsized))
+    def __init__(self, lists: DataFrame) -> None:
+        self.lists = materialize(lists)
+        self.has_outsized = not self.lists.where("block_count > 1").isEmpty()
+
+    @cached_property
+    def outsized(self) -> DataFrame:
+        """The outsized baskets with their ``rank`` by size."""
+        ranked = with_ids(_large_sizes(self.lists), "rank", [F.desc("size"), "order_id"])
+        return materialize(ranked.where("rank <= size").drop("size"))
+
+    @cached_property
+    def ordinary(self) -> DataFrame:
+        """The other baskets, each with a ``weight`` of 1."""
+        lists = lookup(self.lists, self.outsized, "order_id", "left_anti") if self.has_outsized else self.lists
+        return lists.withColumn("weight", F.lit(1))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -71,17 +88,24 @@ class Baskets:
         return materialize(_items(self.lists).groupBy("product_id").agg(F.count("*").alias("baskets")))
 
     @cached_property
-    def masks(self) -> DataFrame:
-        """The products of the outsized baskets, with their ``mask``."""
-        bit = F.coalesce(*(F.when(F.col("order_id") == order, 1 << at) for at, order in enumerate(self.outsized)))
-        items = _items(self.lists.where(F.col("order_id").isin(self.outsized)))
-        return materialize(items.groupBy("product_id").agg(F.bit_or(bit).alias("mask")))
+    def holders(self) -> DataFrame:
+        """The products of the outsized baskets, with the ascending ranks of their ``holders``."""
+        items = lookup(_items(self.lists.where("block_count > 1")), self.outsized, "order_id")
+        return materialize(items.groupBy("product_id").agg(F.sort_array(F.collect_list("rank")).alias("holders")))
 
     def thinned(self, at_least: int) -> DataFrame:
-        """The ordinary baskets, the large ones cleared of products that lie in fewer than ``at_least`` baskets."""
-        if not self.outsized:
+        """Baskets that still show every set of products that lies in ``at_least`` of them. Outsized ones weigh 0.
+
+        Large baskets lose their rare products. Each product also leaves its ``at_least - 1`` largest holders: the
+        smallest basket of a frequent set cannot be one of those.
+        """
+        if not self.has_outsized:
             return self.ordinary
-        large = _narrowed(self.ordinary.where("block_count > 1"), self.products.where(F.col("baskets") >= at_least))
+        frequent = self.products.where(F.col("baskets") >= at_least)
+        items = lookup(_items(self.lists.where("block_count > 1")), frequent, "product_id", "left_semi")
+        items = lookup(lookup(items, self.outsized, "order_id", "left"), self.holders, "product_id", "left")
+        needed = items.where(f"rank IS NULL OR rank >= get(holders, {at_least - 1})")
+        large = regroup(needed.withColumn("weight", F.isnull("rank").cast("int")), ["order_id", "weight"], "product_id")
         return self.ordinary.where("block_count = 1").unionByName(materialize(large))
 
     def _look_up(self, sets: DataFrame, members: Sequence[str], values: DataFrame) -> DataFrame:
@@ -97,12 +121,10 @@ class Baskets:
 
     def complete(self, counts: DataFrame, members: Sequence[str], at_least: int = 1) -> DataFrame:
         """Add the outsized baskets to counts from the ordinary ones, and keep the sets that reach ``at_least``."""
-        if self.outsized:
-            hopeful = counts.where(F.col("together") >= at_least - len(self.outsized))
-            shared = " & ".join(f"{member}_mask" for member in members)
-            counts = self._look_up(hopeful, members, self.masks).selectExpr(
-                *members, f"together + coalesce(bit_count({shared}), 0) AS together"
-            )
+        if self.has_outsized:
+            shared = reduce(F.array_intersect, (f"{member}_holders" for member in members))
+            together = (F.col("together") + F.coalesce(F.array_size(shared), F.lit(0))).alias("together")
+            counts = self._look_up(counts, members, self.holders).select(*members, together)
         return counts.where(F.col("together") >= at_least)
 
 
@@ -115,33 +137,43 @@ def product_pairs(lines: DataFrame) -> DataFrame:
 def _outsized_pairs(baskets: Baskets, count: int) -> DataFrame:
     """The only pairs in which a companion can rank without sharing an ordinary basket.
 
-    Products with the same mask tie on outsized baskets, and ties go to the smaller id. So of each mask just the
-    smallest ``count`` can rank, and one more in case the product itself is among them: a few dozen in all.
+    Products with the same holders are of one kind. They tie on outsized baskets, and ties go to the smaller id. So
+    kinds are paired instead of products, and only the smallest ``count`` of a kind can rank, or one more in case the
+    product itself is among them.
     """
-    place = F.row_number().over(Window.partitionBy("mask").orderBy("product_id"))
-    smallest = baskets.masks.withColumn("place", place).where(F.col("place") <= count + 1)
-    paired = baskets.masks.withColumn("other", F.explode(F.lit([row.product_id for row in smallest.collect()])))
+    kinds = materialize(baskets.holders.groupBy("holders").agg(F.min("product_id").alias("kind")))
+    members = materialize(lookup(baskets.holders, kinds, "holders").drop("holders"))
+    held = kinds.select(F.explode("holders").alias("rank"), "kind")
+    overlaps = _counted(co_occurrences(member_lists(held, ["rank"], "kind")))
+    overlaps = overlaps.selectExpr("stack(2, smaller, greater, greater, smaller) AS (kind, other_kind)", "together")
+    overlaps = overlaps.union(kinds.selectExpr("kind", "kind", "size(holders)"))
+
+    smallest = _first(members, count + 1, "kind", "product_id").selectExpr("kind AS other_kind", "product_id AS other")
+    best = _first(overlaps.join(smallest, "other_kind"), count + 1, "kind", F.desc("together"), "other")
+    best = materialize(best.groupBy("kind").agg(F.collect_list("other").alias("others")))
+    paired = lookup(members, best, "kind").selectExpr("product_id", "explode(others) AS other")
     return paired.where("product_id != other").selectExpr("least(product_id, other)", "greatest(product_id, other)")
 
 
+def _leading_pairs(baskets: Baskets, count: int) -> DataFrame:
+    """Exactly counted pairs, among them those of each product with its ``count`` most frequent companions."""
+    occurrences = co_occurrences(baskets.ordinary).select(*PAIR, "weight")
+    if baskets.has_outsized:
+        occurrences = occurrences.union(_outsized_pairs(baskets, count).withColumn("weight", F.lit(0)))
+    return baskets.complete(_weighed(occurrences), PAIR)
+
+
 def also_bought(lines: DataFrame, count: int = 3) -> DataFrame:
     """For every product, the products most often bought with it, with the confidence and lift of each."""
-    baskets = Baskets(lines, MAX_OUTSIZED)
-    occurrences = co_occurrences(baskets.ordinary).select(*PAIR, F.lit(1).alias("together"))
-    if baskets.outsized:
-        occurrences = occurrences.union(_outsized_pairs(baskets, count).withColumn("together", F.lit(0)))
-    pairs = baskets.complete(occurrences.groupBy(*PAIR).agg(F.sum("together").alias("together")), PAIR)
+    baskets = Baskets(_basket_lists(lines))
     both_ways = "stack(2, smaller, greater, greater, smaller) AS (product_id, companion_id)"
-    candidates = pairs.selectExpr(both_ways, "together")
-
-    # Spark applies a limit on row_number in every task before the shuffle, so a hot product sends few rows.
-    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "companion_id"))
-    best = candidates.withColumn("companion_rank", rank).where(F.col("companion_rank") <= count)
+    candidates = _leading_pairs(baskets, count).selectExpr(both_ways, "together")
+    best = _first(candidates, count, "product_id", F.desc("together"), "companion_id")
     all_baskets = _sizes(baskets.lists).agg(F.count("*")).scalar()
     confidence = F.expr("together / product_id_baskets")
     return baskets.with_basket_counts(best, ["product_id", "companion_id"]).select(
         "product_id",
-        "companion_rank",
+        F.col("place").alias("companion_rank"),
         "companion_id",
         F.col("together").alias("times_bought_together"),
         confidence.alias("confidence"),
@@ -153,21 +185,20 @@ def frequent_bundles(lines: DataFrame, min_orders: int = 5, max_size: int = 4) -
     """Every set of 2 to ``max_size`` products that lies whole in at least ``min_orders`` baskets.
 
     Bundles grow a level at a time: within a basket, two frequent bundles that differ only in their last product
-    make a candidate of the next size. Fewer baskets than ``min_orders`` are set aside, so every frequent bundle
-    shows up in an ordinary one.
+    make a candidate of the next size.
     """
-    baskets = Baskets(lines, min_orders - 1)
+    baskets = Baskets(_basket_lists(lines))
     columns = [f"product_{place}" for place in range(1, max_size + 1)]
     last_products = baskets.thinned(min_orders)
     levels = []
     for size in range(2, max_size + 1):
         members = columns[:size]
         candidates = co_occurrences(last_products).withColumnsRenamed(dict(zip(PAIR, members[-2:], strict=True)))
-        frequent = baskets.complete(_counted(candidates, members), members, min_orders)
+        frequent = baskets.complete(_weighed(candidates, members), members, min_orders)
         if size < max_size:
             frequent = materialize(frequent)
             held = lookup(candidates, frequent.select(members), members, "left_semi")
-            last_products = materialize(regroup(held, ["order_id", *members[:-1]], members[-1]))
+            last_products = materialize(regroup(held, ["order_id", "weight", *members[:-1]], members[-1]))
         unused = [f"string(NULL) AS {column}" for column in columns[size:]]
         levels.append(frequent.selectExpr(*members, *unused, f"{size} AS bundle_size", "together AS order_count"))
     return reduce(DataFrame.union, levels)
@@ -179,8 +210,8 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     Two products are linked if they share at least ``min_orders`` baskets, and at least one in ``one_in`` of the
     baskets of each.
     """
-    baskets = Baskets(lines, min_orders - 1)
-    pairs = baskets.complete(_counted(co_occurrences(baskets.thinned(min_orders))), PAIR, min_orders)
+    baskets = Baskets(_basket_lists(lines))
+    pairs = baskets.complete(_weighed(co_occurrences(baskets.thinned(min_orders))), PAIR, min_orders)
     is_strong = F.col("together") * one_in >= F.greatest("smaller_baskets", "greater_baskets")
     strong = baskets.with_basket_counts(pairs, PAIR).where(is_strong)
     products = baskets.products.select("product_id")
@@ -189,14 +220,8 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     return lookup(members, sizes, "family_id").select("product_id", "family_id", "family_size")
 
 
-def _top_pairs(lists: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    return _counted(co_occurrences(_narrowed(lists, products))).orderBy(F.desc("together"), *PAIR).limit(count)
-
-
-def _products_of_some_pairs(lists: DataFrame, count: int) -> DataFrame:
-    """A few products that form at least ``count`` pairs among them, or else all pairs that there are."""
-    with_first = lists.selectExpr("members[0] AS first", "explode(members) AS other").where("first != other")
-    return with_first.distinct().orderBy("first", "other").limit(count).select(F.explode(F.array("first", "other")))
+def _top_pairs(pairs: DataFrame, count: int) -> DataFrame:
+    return pairs.orderBy(F.desc("together"), *PAIR).limit(count)
 
 
 def approximate_top_pairs(lines: DataFrame, count: int = 20) -> DataFrame:
@@ -209,14 +234,11 @@ def approximate_top_pairs(lines: DataFrame, count: int = 20) -> DataFrame:
     lists = materialize(_basket_lists(lines).where("block_count > 1 OR size(members) > 1"))
     occurrences = _sizes(lists).selectExpr("coalesce(sum(size * (size - 1) div 2), 0)").first()[0]
 
-    popular = materialize(_items(lists).groupBy("product_id").count())
-    needed = popular.where(F.col("count") * PAIR_RESOLUTION > 2 * occurrences).count()
-    ranking = popular.orderBy(F.desc("count"), "product_id")
-    candidates = ranking.limit(max(needed, MIN_PAIR_CANDIDATES)).select("product_id")
-    best = materialize(_top_pairs(lists, candidates, count))
+    popular = _items(lists).groupBy("product_id").count().where(F.col("count") * PAIR_RESOLUTION > 2 * occurrences)
+    best = materialize(_top_pairs(_counted(co_occurrences(_narrowed(lists, materialize(popular)))), count))
     if best.count() < count:
-        # The popular products hardly ever meet, and all other pairs are too rare to tell apart.
-        best = _top_pairs(lists, candidates.union(_products_of_some_pairs(lists, count)).distinct(), count)
+        # The popular products form too few pairs, so the most frequent ones of all products are found exactly.
+        best = _top_pairs(_leading_pairs(Baskets(lists), count), count)
 
     ranked = best.selectExpr("sort_array(collect_list(struct(-together, smaller, greater, together))) AS pairs")
     return ranked.selectExpr("posexplode(pairs) AS (place, pair)").selectExpr(

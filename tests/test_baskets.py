@@ -9,7 +9,6 @@ import pytest
 from orderloom.operators.pairs import BLOCK_SIZE
 from orderloom.plain_sql import plain_sql
 from orderloom.reports import baskets, queries
-from orderloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, line, rows_of, run_sql, table, write_tables
 
 
@@ -19,7 +18,7 @@ def basket_lines(contents):
 
 @pytest.fixture(scope="module")
 def wholesale_dir(tmp_path_factory):
-    """More large baskets than can be set aside, overlapping each other and many small ones."""
+    """Several large baskets, overlapping each other and many small ones."""
     generator = random.Random(5)
     staples, others = range(12), range(12, 6000)
     large = [generator.sample(staples, 8) + generator.sample(others, 3 * BLOCK_SIZE - 9 * n) for n in range(6)]
@@ -27,10 +26,15 @@ def wholesale_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("wholesale"), {"staged_sales": basket_lines(large + small)})
 
 
-def test_only_so_many_large_baskets_are_set_aside(spark, wholesale_dir):
-    stored = baskets.Baskets(read_table(spark, wholesale_dir, "staged_sales"), set_aside=10)
-    assert len(stored.outsized) == baskets.MAX_OUTSIZED
-    assert not stored.ordinary.where("block_count > 1").isEmpty()
+def test_any_number_of_large_baskets_stays_unexpanded(spark):
+    # Twenty baskets of 20,000 products. Each shares half of them with the next, and all hold the same two staples.
+    product = "format_string('P%06d', if(id % 20000 < 2, id % 20000, id div 20000 * 10000 + id % 20000)) AS product_id"
+    lines = spark.range(400_000).selectExpr("string(id div 20000) AS order_id", product)
+    companions = baskets.also_bought(lines).where("product_id = 'P015000'")
+    expected = [("P000000", 2), ("P000001", 2), ("P010002", 2)]
+    assert rows_of(companions, "companion_id", "times_bought_together") == expected
+    assert rows_of(baskets.frequent_bundles(lines), "product_2", "order_count") == [("P000001", 20)]
+    assert baskets.product_families(lines).where("family_size > 1").count() == 2
 
 
 @pytest.mark.parametrize("query", [queries.also_bought, queries.frequent_bundles, queries.product_families])
