@@ -9,10 +9,10 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import RefusedError
-from orderloom.modeling import feed, normalized, refresh, star, surrogate
+from orderloom.modeling import feed, normalized, price_history, refresh, repair, star, surrogate
 from orderloom.modeling.normalized import Warehouse
 from orderloom.named_queries import QUERIES
 from orderloom.plans import end_to_end, report_packs
@@ -24,7 +24,12 @@ from orderloom.sources.tables import copy_tables, read_table
 from orderloom.streaming import checks, loads, returns, revenue
 from orderloom.streaming.runner import StreamJob, stream_table
 
-LOADS = {"sales": csv_loads.SALES_LOAD, "raw-sales": csv_loads.RAW_SALES_LOAD, "returns": csv_loads.RETURNS_LOAD}
+LOADS = {
+    "sales": csv_loads.SALES_LOAD,
+    "multiline-sales": csv_loads.MULTILINE_SALES_LOAD,
+    "raw-sales": csv_loads.RAW_SALES_LOAD,
+    "returns": csv_loads.RETURNS_LOAD,
+}
 MODELS = ("star", "normalized", "surrogate")
 STREAMS = ("sales-files", "dimensions", "monthly-revenue", "order-values", "category-returns", "feed-checks")
 
@@ -34,14 +39,37 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     Namespace(spark, args.target).publish(LOADS[args.kind].write_folder, args.folder, args.strict)
 
 
+def _lines(spark: SparkSession, args: argparse.Namespace, default: str = "staged_sales") -> DataFrame:
+    return Namespace(spark, args.source).read(args.table) if args.table else read_table(spark, args.source, default)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build a warehouse from the staging table."""
+    """Build a warehouse, or the price history, from the staging table."""
     if args.kind == "star":
-        star.build_star(read_table(spark, args.source, "staged_sales"), args.target, args.strict)
+        star.build_star(_lines(spark, args), args.target, args.strict)
     elif args.kind == "normalized":
-        normalized.build_normalized(read_table(spark, args.source, "staged_sales"), args.target)
+        normalized.build_normalized(_lines(spark, args), args.target)
+    elif args.kind == "price-history":
+        price_history.build_price_history(_lines(spark, args), args.target)
     else:
-        surrogate.build_surrogate_star(read_table(spark, args.source, "raw_sales"), args.target, args.strict)
+        surrogate.build_surrogate_star(_lines(spark, args, "raw_sales"), args.target, args.strict)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Relink misspelled product ids in the normalized fact, and set aside doubled and orphaned lines."""
+    repair.repair_warehouse(Warehouse.at(spark, args.source), args.target)
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the feed into the staging table, build the star from the result and publish its reports."""
+    inputs = [read_table(spark, args.source, name) for name in ("sales_feed", "order_returns")]
+    end_to_end.run_correction_job(_lines(spark, args), *inputs, args.target, args.year)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the normalized warehouse from the staging table and publish its reports."""
+    order_returns = read_table(spark, args.source, "order_returns")
+    end_to_end.run_warehouse_job(_lines(spark, args), order_returns, args.target, args.collated, args.year)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,9 +86,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish all business reports, from the staging table or from the normalized warehouse."""
+    """Publish all business reports, from the staging table, a built star or the normalized warehouse."""
     if args.kind == "star":
-        publish = partial(report_packs.publish_star_reports, read_table(spark, args.source, "staged_sales"))
+        publish = partial(report_packs.publish_star_reports, _lines(spark, args))
+    elif args.kind == "built-star":
+        publish = partial(report_packs.publish_built_star_reports, Namespace(spark, args.source))
     else:
         publish = partial(report_packs.publish_normalized_reports, Warehouse.at(spark, args.source))
     publish(read_table(spark, args.source, "order_returns"), args.target, args.year).show(truncate=False)
@@ -132,11 +162,15 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, list(LOADS), "folder", "target")
     load.add_argument("--strict", action="store_true", help="fail on the first bad record")
-    build = command(_build, MODELS, "source", "target")
+    build = command(_build, (*MODELS, "price-history"), "source", "target")
     build.add_argument("--strict", action="store_true", help="fail if a key of a star's dimension has several values")
     command(_refresh, (), "source", "target")
     command(_merge, (), "source", "target")
-    reports = command(_reports, MODELS[:2], "source", "target")
+    command(_repair, (), "source", "target")
+    correct = command(_correct, (), "source", "target")
+    warehouse = command(_warehouse, (), "source", "target")
+    warehouse.add_argument("--collated", action="store_true", help="match text regardless of case and accents")
+    reports = command(_reports, ("star", "built-star", "normalized"), "source", "target")
     run = command(_run, MODELS, "folder", "target")
     run.add_argument("--returns", metavar="FOLDER", help="the returns files; not used by the surrogate job")
     stream = command(_stream, STREAMS, "source", "target")
@@ -151,7 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     show = command(_show, (), "target")
     show.add_argument("--sql", metavar="STATEMENT")
 
-    for reporting in (reports, run):
+    for reading in (build, reports, correct, warehouse):
+        reading.add_argument("--table", help="a published table to take for the staging table, like merged_sales")
+    for reporting in (reports, run, correct, warehouse):
         reporting.add_argument("--year", type=int, default=REPORT_YEAR, help="the year of the monthly report")
     for showing in (query, show):
         showing.add_argument("--rows", type=int, default=30, help="how many rows to show")

@@ -1,6 +1,6 @@
 """Calendar expressions. None depends on the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,13 @@ def ordered_in(first_year: int, last_year: int | None = None) -> Column:
     return F.expr(f"order_date BETWEEN DATE '{first_year:04d}-01-01' AND DATE '{last_year or first_year:04d}-12-31'")
 
 
+def of_order_year(lines: DataFrame, year: int | None) -> DataFrame:
+    """The lines of one year, or all for None. Lines that are stored by ``order_year`` are pruned by it."""
+    if year is None:
+        return lines
+    return lines.where(F.col("order_year") == year if "order_year" in lines.columns else ordered_in(year))
+
+
 def order_month() -> Column:
     """The first day of a line's order month, which is cheaper to group on than the month's text."""
     return F.trunc("order_date", "month")

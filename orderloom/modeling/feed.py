@@ -55,16 +55,18 @@ def merged_lines(staged: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.union(applied.selectExpr(*columns, "if(replaces, 'updated', 'inserted') AS merge_action"))
 
 
+def write_merge(draft: Draft, staged: DataFrame, feed: DataFrame) -> None:
+    """Write the merged lines, and set aside the messages that name no line."""
+    run_together(
+        draft.spark,
+        lambda: draft.replace(MERGED, merged_lines(staged, feed)),
+        lambda: quarantine_messages(draft, QUARANTINE, unidentified_messages(feed)),
+    )
+
+
 def merge_feed(staged: DataFrame, feed: DataFrame, target: str) -> Namespace:
     """Publish the staged lines merged with the feed as ``merged_sales``, which may itself be the ``staged`` input.
 
     The stored table stays as it is until the merged one is complete.
     """
-    namespace = Namespace(staged.sparkSession, target)
-    with namespace.draft() as draft:
-        run_together(
-            draft.spark,
-            lambda: draft.replace(MERGED, merged_lines(staged, feed)),
-            lambda: quarantine_messages(draft, QUARANTINE, unidentified_messages(feed)),
-        )
-    return namespace
+    return Namespace(staged.sparkSession, target).publish(write_merge, staged, feed)

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import KeyViolationError
 from orderloom.functions.nulls import all_present
-from orderloom.runtime import run_together
+from orderloom.runtime import materialize, run_together
 from orderloom.sources.namespace import Tables
 
 
@@ -56,14 +57,19 @@ class PrimaryKey:
 
 @dataclass(frozen=True)
 class UniqueKey:
-    """The columns never hold the same non-null values twice."""
+    """The columns never hold the same non-null values twice, with texts compared exactly or by a ``collation``."""
 
     table: str
     columns: tuple[str, ...]
+    collation: str | None = None
 
     def violations(self, tables: Tables) -> DataFrame:
         """The offending keys, with their ``row_count``."""
-        return duplicate_keys(tables.read(self.table), *self.columns)
+        rows = tables.read(self.table).select(*self.columns)
+        if self.collation:
+            texts = [name for name, kind in rows.dtypes if kind == "string"]
+            rows = rows.withColumns({name: F.collate(name, self.collation) for name in texts})
+        return duplicate_keys(rows, *self.columns)
 
 
 @dataclass(frozen=True)
@@ -75,24 +81,38 @@ class ForeignKey:
     parent: str
     parent_column: str | None = None
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """The offending keys, with their ``row_count``."""
+    def orphans(self, tables: Tables, counts: DataFrame) -> DataFrame:
+        """The offending keys among ``counts``, which has the column's values with their ``row_count``."""
         parent = tables.read(self.parent).select(F.col(self.parent_column or self.column).alias(self.column))
-        return orphan_keys(tables.read(self.table), parent, self.column)
+        return counts.select(self.column, "row_count").dropna().join(parent, self.column, "left_anti")
 
 
 Key = PrimaryKey | UniqueKey | ForeignKey
 
 
-def _worst_violation(key: Key, tables: Tables) -> Row | None:
-    return key.violations(tables).orderBy(F.desc("row_count")).first()
+def _complaints(key: Key, violations: DataFrame) -> list[str]:
+    return [f"{key} is broken by {row.asDict()}" for row in violations.orderBy(F.desc("row_count")).take(1)]
+
+
+def _foreign_key_complaints(tables: Tables, keys: Sequence[ForeignKey]) -> list[str]:
+    """Check all foreign keys of one table in a single pass over it."""
+    columns = sorted({key.column for key in keys})
+    counts = tables.read(keys[0].table).groupingSets([[column] for column in columns], *columns)
+    counts = counts.agg(F.count("*").alias("row_count"))
+    counts = materialize(counts) if len(keys) > 1 else counts
+    checks = [partial(_complaints, key, key.orphans(tables, counts)) for key in keys]
+    return list(chain.from_iterable(run_together(tables.spark, *checks)))
 
 
 def enforce_keys(tables: Tables, keys: Sequence[Key]) -> None:
     """Raise ``KeyViolationError``, with an example for each broken key, unless the tables satisfy all keys."""
-    examples = run_together(tables.spark, *(partial(_worst_violation, key, tables) for key in keys))
-    broken = [f"{key} is broken by {row.asDict()}" for key, row in zip(keys, examples, strict=True) if row]
-    if broken:
+    foreign = [key for key in keys if isinstance(key, ForeignKey)]
+    checks = [
+        partial(_foreign_key_complaints, tables, [key for key in foreign if key.table == table])
+        for table in sorted({key.table for key in foreign})
+    ]
+    checks += [partial(_complaints, key, key.violations(tables)) for key in keys if key not in foreign]
+    if broken := list(chain.from_iterable(run_together(tables.spark, *checks))):
         raise KeyViolationError("; ".join(broken))
 
 

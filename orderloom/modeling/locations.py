@@ -20,7 +20,8 @@ def numbered_places(sales: DataFrame) -> DataFrame:
 
 def cities_by_maximum(sales: DataFrame, attributes: Sequence[str] = PLACE[1:]) -> DataFrame:
     """One row per city name. Each attribute is the greatest seen, so together they may name no real place."""
-    cities = sales.where("city IS NOT NULL").groupBy("city")
+    # The greatest text takes a sort to find, so lines are first reduced to places by hashing.
+    cities = sales.where("city IS NOT NULL").select("city", *attributes).distinct().groupBy("city")
     return cities.agg(*(F.max(column).alias(column) for column in attributes))
 
 

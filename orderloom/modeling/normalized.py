@@ -13,7 +13,7 @@ from orderloom.modeling import locations, products
 from orderloom.modeling.keys import ForeignKey, PrimaryKey, UniqueKey, enforce_keys
 from orderloom.modeling.products import CATEGORY_PATH, PRODUCT_VALUES
 from orderloom.operators.joins import lookup, measured
-from orderloom.operators.numbering import with_ids
+from orderloom.operators.numbering import with_ids, without_gaps
 from orderloom.runtime import materialize, run_together
 from orderloom.schemas import PLACE
 from orderloom.sources.namespace import Draft, Namespace
@@ -134,21 +134,36 @@ def _write_hierarchy(draft: Draft, sales: DataFrame) -> None:
     )
 
 
-def write_normalized(draft: Draft, sales: DataFrame) -> None:
-    """Write and check the warehouse. The fact and the quarantine together hold every staged row."""
-    sales = sales.select(schemas.SALES.names)
+def write_dimensions(draft: Draft, sales: DataFrame) -> None:
+    """Start the warehouse anew with the four dimensions of the staged lines."""
     draft.forget(APPENDED_LINES, FEED_QUARANTINE, PRODUCT_ORIGINS)
     run_together(
         draft.spark,
         lambda: draft.replace(LOCATION, locations.numbered_places(sales)),
         lambda: _write_hierarchy(draft, sales),
     )
-    kept, left_out = screen_lines(sales, draft.read(PRODUCT))
+
+
+def write_fact(draft: Draft, sales: DataFrame, quarantined: Sequence[str]) -> None:
+    """Write the lines that the dimensions cover as the fact, and some columns of the others as the quarantine.
+
+    Stored lines are numbered where they lie, so the fact is the only copy that is made of them.
+    """
+    kept, left_out = screen_lines(with_ids(sales, "transaction_id"), draft.read(PRODUCT))
+    lines = without_gaps(kept, left_out, "transaction_id", sales.count())
+    fact = lookup(lines, draft.read(LOCATION), PLACE, profile=sales).select(schemas.TRANSACTION.names)
     run_together(
         draft.spark,
-        lambda: draft.replace(FACT, numbered_fact(kept, draft.read(LOCATION)), by_order_year=True),
-        lambda: draft.replace(QUARANTINE, left_out),
+        lambda: draft.replace(FACT, fact, by_order_year=True),
+        lambda: draft.replace(QUARANTINE, left_out.select(*quarantined, "reason")),
     )
+
+
+def write_normalized(draft: Draft, sales: DataFrame) -> None:
+    """Write and check the warehouse. The fact and the quarantine together hold every staged row."""
+    sales = sales.select(schemas.SALES.names)
+    write_dimensions(draft, sales)
+    write_fact(draft, sales, sales.columns)
     enforce_keys(draft, KEYS)
 
 

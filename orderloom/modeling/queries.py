@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.modeling import feed, locations, normalized, products, refresh, star, surrogate
+from orderloom.modeling import feed, locations, normalized, price_history, products, refresh, repair, star, surrogate
 from orderloom.modeling.normalized import Warehouse
 from orderloom.operators.numbering import highest_id
 from orderloom.runtime import run_together, scratch_folder
@@ -116,3 +116,14 @@ def merged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a copy of the staging table and read it back."""
     staged, messages = read_table(spark, data_dir, "staged_sales"), read_table(spark, data_dir, "sales_feed")
     return feed.merge_feed(staged, messages, scratch_folder(spark)).read(feed.MERGED).drop(*feed.VERSION)
+
+
+def repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the normalized fact, and read back what became of each line."""
+    return repair.repair_outcomes(repair.repair_warehouse(Warehouse.at(spark, data_dir), scratch_folder(spark)))
+
+
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dated versions of each product's price and cost, and read them back."""
+    built = price_history.build_price_history(read_table(spark, data_dir, "staged_sales"), scratch_folder(spark))
+    return built.read(price_history.VERSIONS)

@@ -123,10 +123,11 @@ def write_surrogate_star(draft: Draft, raw_sales: DataFrame, strict: bool = Fals
         lambda: draft.replace(PROFIT_OVERFLOWS, _profit_overflows(raw_sales)),
         *(partial(dictionary.write, draft, raw_sales) for dictionary in DICTIONARIES),
     )
-    lines = lookup(with_stored_profit(raw_sales), draft.read(REGIONS).drop("continent"), REGION, "left")
+    lines = with_stored_profit(with_ids(raw_sales, "transaction_id"))
+    lines = lookup(lines, draft.read(REGIONS).drop("continent"), REGION, "left", profile=raw_sales)
     for dictionary in DICTIONARIES:
         lines = lookup(lines, dictionary.for_lines(draft), dictionary.column, "left", profile=raw_sales)
-    draft.replace(FACT, with_ids(lines.selectExpr(*FACT_COLUMNS), "transaction_id"), by_order_year=True)
+    draft.replace(FACT, lines.selectExpr("transaction_id", *FACT_COLUMNS), by_order_year=True)
     enforce_keys(draft, KEYS)
 
 

@@ -45,3 +45,16 @@ def with_match_key(
     """
     keyed = lookup(rows, keys.toDF(column, name), column, "left", profile)
     return keyed.withColumn(name, F.coalesce(name, F.lower(column)))
+
+
+def smallest_matches(texts: DataFrame, choices: DataFrame | None = None) -> DataFrame:
+    """Each distinct ``spelling`` in a one-column table, with the ``smallest`` of the choices that matches it, or null.
+
+    The choices are a one-column table too, by default the texts themselves.
+    """
+    texts = materialize(texts.toDF("spelling").dropna().distinct())
+    keys = match_keys(texts if choices is None else texts.union(choices))
+    keyed = with_match_key(texts, "spelling", "match_key", keys)
+    offered = keyed if choices is None else with_match_key(choices.toDF("spelling"), "spelling", "match_key", keys)
+    smallest = offered.groupBy("match_key").agg(F.min("spelling").alias("smallest"))
+    return keyed.join(smallest, "match_key", "left").drop("match_key")

@@ -1,7 +1,7 @@
 """Surrogate ids and global ranks, without a window that runs in one task.
 
-The rows are stored first, which fixes each row's file and position for good. A row's number then follows from
-its position and the sizes of the files before it, so a retried task always gives the same answer.
+A stored row has its file and position for good. Its number follows from that position and the sizes of the files
+before it, so a retried task always gives the same answer. Only computed rows have to be stored first.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, measured
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, plain_reads
 
 
 def _file_offsets(placed: DataFrame, weight: Column) -> DataFrame:
@@ -23,9 +23,9 @@ def _file_offsets(placed: DataFrame, weight: Column) -> DataFrame:
 
 
 def _placed(rows: DataFrame, weight: Column) -> DataFrame:
-    """Store rows, and add their ``_file``, their ``_index`` in it and the weight of all files ``_before`` it."""
-    stored = materialize(rows)
-    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    """The rows as stored, with their ``_file``, their ``_index`` in it and the weight of all files ``_before`` it."""
+    stored = rows if plain_reads(rows) == 1 else materialize(rows)
+    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     if len(stored.inputFiles()) <= 1:
         return placed.withColumn("_before", F.lit(0))
     return lookup(placed, measured(_file_offsets(placed, weight), placed), "_file")
@@ -41,6 +41,17 @@ def with_ids(rows: DataFrame, name: str, order_by: Sequence[str | Column] = (),
     return placed.select(F.expr(f"_index + _before + {after + 1}").alias(name), *rows.columns)
 
 
+def without_gaps(kept: DataFrame, removed: DataFrame, name: str, total: int) -> DataFrame:
+    """Make ids consecutive again after some of ``total`` rows were removed: the last rows take the freed ids.
+
+    No more rows move than were removed. ``removed`` is read twice, so it should be cheap to compute.
+    """
+    stays = F.col(name) <= total - removed.count()
+    free = with_ids(removed.where(stays).select(name), "_move")
+    movers = with_ids(kept.where(~stays).drop(name), "_move")
+    return kept.where(stays).unionByName(movers.join(free, "_move").drop("_move"))
+
+
 def highest_id(*id_columns: DataFrame) -> int:
     """The greatest id in any of these one-column tables, and at least 0."""
     ids = reduce(DataFrame.union, id_columns).toDF("id")

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from orderloom.functions.nulls import all_present
 
 
+def nulls_last(columns: Sequence[str]) -> Column:
+    """A struct of the columns that sorts as they do, ascending with nulls last."""
+    return F.expr(f"struct({', '.join(f'{column} IS NULL, {column}' for column in columns)})")
+
+
 def first_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """Per key, the ``order_by`` columns of the row that comes first by them, ascending with nulls last.
 
     ``totals`` are further aggregates over all rows of the key.
     """
-    rank = ", ".join(f"{column} IS NULL, {column}" for column in order_by)
     aggregates = [total.alias(name) for name, total in totals.items()]
-    firsts = rows.groupBy(*key).agg(F.expr(f"min(struct({rank})) AS _first"), *aggregates)
+    firsts = rows.groupBy(*key).agg(F.min(nulls_last(order_by)).alias("_first"), *aggregates)
     return firsts.selectExpr(*key, *(f"_first.{column}" for column in order_by), *totals)
 
 

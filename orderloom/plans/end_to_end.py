@@ -1,4 +1,4 @@
-"""The whole way from folders of CSV files to a warehouse and its reports, for each of the three models.
+"""The whole way from CSV files or staged lines to a warehouse and its reports, for each of the three models.
 
 Every stage is published when it is done, and notes which state of its input tables it was computed from.
 Running a job again therefore loads only new files, and repeats only the stages that stopped or whose input changed.
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.quotients import percent
-from orderloom.modeling import normalized, star, surrogate
+from orderloom.modeling import collated, feed, normalized, star, surrogate
 from orderloom.modeling.normalized import Warehouse
 from orderloom.modeling.products import PRODUCT_VALUES
 from orderloom.operators.joins import lookup
-from orderloom.plans.report_packs import normalized_pack, star_pack, write_pack
+from orderloom.plans.report_packs import built_star_pack, normalized_pack, write_pack
 from orderloom.quality.audits import row_and_null_counts
 from orderloom.reports.amounts import cents_total, line_amounts
 from orderloom.reports.returns import confirmed, order_counts, with_return_flag
@@ -23,6 +23,7 @@ from orderloom.reports.revenue import REPORT_YEAR
 from orderloom.runtime import run_together
 from orderloom.sources.csv_loads import RAW_SALES_LOAD, RETURNS_LOAD, SALES_LOAD, load_raw_sales
 from orderloom.sources.namespace import Draft, Namespace, Tables
+from orderloom.sources.tables import input_state
 
 SALES = SALES_LOAD.table
 RAW_SALES = RAW_SALES_LOAD.table
@@ -30,9 +31,15 @@ RETURNS = RETURNS_LOAD.table
 LOAD_CHECKS = "load_checks"
 
 
-def _run_stage(namespace: Namespace, stage: str, inputs: Sequence[str], write: Callable, *settings: object) -> None:
-    """Publish ``write(draft, *settings)``, unless it was already published from these inputs and settings."""
-    state = f"{namespace.state_of(inputs)} {settings}"
+def _run_stage(
+    namespace: Namespace, stage: str, inputs: Sequence[str | DataFrame], write: Callable, *settings: object
+) -> None:
+    """Publish ``write(draft, *settings)``, unless it was already published from these inputs and settings.
+
+    An input is a table of the namespace, by name, or rows from elsewhere.
+    """
+    own = namespace.state_of([table for table in inputs if isinstance(table, str)])
+    state = " ".join([own, *(input_state(rows) for rows in inputs if isinstance(rows, DataFrame)), str(settings)])
     if namespace.marks.get(stage) != state:
         with namespace.draft(inputs=state) as draft:
             write(draft, *settings)
@@ -47,12 +54,12 @@ def _load(draft: Draft, sales_folder: str, returns_folder: str) -> None:
     )
 
 
-def _write_star(draft: Draft) -> None:
-    star.write_star(draft, draft.read(SALES))
+def _write_star(draft: Draft, table: str = SALES) -> None:
+    star.write_star(draft, draft.read(table))
 
 
 def _write_star_reports(draft: Draft, year: int) -> None:
-    write_pack(draft, star_pack(draft.read(star.FACT), draft.read(RETURNS), year, draft.read(star.LOCATION)))
+    write_pack(draft, built_star_pack(draft, draft.read(RETURNS), year))
 
 
 def _write_load_checks(draft: Draft) -> None:
@@ -100,6 +107,40 @@ def run_surrogate_job(spark: SparkSession, raw_sales_folder: str, target: str) -
     return namespace
 
 
+def run_correction_job(
+    staged: DataFrame, messages: DataFrame, returns: DataFrame, target: str, year: int = REPORT_YEAR
+) -> Namespace:
+    """Merge the feed's messages into the staged lines, build the star from the result, and publish its reports."""
+
+    def write_reports(draft: Draft, year: int) -> None:
+        write_pack(draft, built_star_pack(draft, returns, year))
+
+    namespace = Namespace(staged.sparkSession, target)
+    _run_stage(namespace, "merge", [staged, messages], partial(feed.write_merge, staged=staged, feed=messages))
+    _run_stage(namespace, "star", [feed.MERGED], _write_star, feed.MERGED)
+    _run_stage(namespace, "star reports", [star.FACT, star.LOCATION, returns], write_reports, year)
+    return namespace
+
+
+def run_warehouse_job(
+    staged: DataFrame, returns: DataFrame, target: str, ignore_case_and_accents: bool = False, year: int = REPORT_YEAR
+) -> Namespace:
+    """Build the normalized warehouse from staged lines and publish its reports, all under one matching of text."""
+
+    def write_warehouse(draft: Draft, is_collated: bool) -> None:
+        (collated.write_collated if is_collated else normalized.write_normalized)(draft, staged)
+
+    def write_reports(draft: Draft, is_collated: bool, year: int) -> None:
+        warehouse = Warehouse(draft.read)
+        matched = collated.matching_returns(returns, warehouse.fact) if is_collated else returns
+        write_pack(draft, normalized_pack(warehouse, matched, year))
+
+    namespace, tables = Namespace(staged.sparkSession, target), [normalized.FACT, *normalized.DIMENSIONS, returns]
+    _run_stage(namespace, "normalized warehouse", [staged], write_warehouse, ignore_case_and_accents)
+    _run_stage(namespace, "normalized reports", tables, write_reports, ignore_case_and_accents, year)
+    return namespace
+
+
 def _control_totals(lines: DataFrame, returns: DataFrame, *by: str) -> DataFrame:
     sums = [F.sum(measure).alias(measure) for measure in ("gross", "net", "profit")]
     orders = line_amounts(lines).groupBy(*by, "order_id").agg(F.count("*").alias("lines"), *sums)
@@ -131,6 +172,21 @@ def normalized_overview(tables: Tables) -> DataFrame:
     return totals.drop("return_rate_pct", "gross_revenue").withColumnRenamed("net_revenue", "revenue")
 
 
+def warehouse_overview(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
+    """Per continent and category: lines, distinct places, products and orders, confirmed returns, and amounts."""
+    lines = line_amounts(warehouse.described_lines(["continent"]).where("product_id IS NOT NULL"))
+    flagged = with_return_flag(lines, confirmed(returns), profile=warehouse.fact)
+    return flagged.groupBy("continent", "category").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("location_id").alias("place_count"),
+        F.count_distinct("product_id").alias("product_count"),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.expr("count(DISTINCT order_id) FILTER (WHERE is_returned) AS returned_orders"),
+        F.sum("net").alias("revenue"),
+        F.sum("profit").alias("total_profit"),
+    )
+
+
 def surrogate_overview(tables: Tables) -> DataFrame:
     """What a surrogate job has stored: lines, products and stored profit per continent and category."""
     lines = surrogate.described_lines(tables, [surrogate.CATEGORY_NAMES])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.modeling.collated import matching_returns
 from orderloom.modeling.normalized import Warehouse
-from orderloom.plans.report_packs import publish_normalized_reports, publish_star_reports
+from orderloom.plans import end_to_end, report_packs
 from orderloom.runtime import scratch_folder
 from orderloom.sources.tables import read_table
 
@@ -11,10 +12,25 @@ from orderloom.sources.tables import read_table
 def star_report_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every report at line prices, and count the rows of each published table."""
     sales, returns = read_table(spark, data_dir, "staged_sales"), read_table(spark, data_dir, "order_returns")
-    return publish_star_reports(sales, returns, scratch_folder(spark))
+    return report_packs.publish_star_reports(sales, returns, scratch_folder(spark))
 
 
 def warehouse_report_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every report on the normalized warehouse, and count the rows of each published table."""
     returns = read_table(spark, data_dir, "order_returns")
-    return publish_normalized_reports(Warehouse.at(spark, data_dir), returns, scratch_folder(spark))
+    return report_packs.publish_normalized_reports(Warehouse.at(spark, data_dir), returns, scratch_folder(spark))
+
+
+def corrected_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, build the star and publish its reports; give each report's size and control total."""
+    sales, feed, returns = (read_table(spark, data_dir, n) for n in ("staged_sales", "sales_feed", "order_returns"))
+    published = end_to_end.run_correction_job(sales, feed, returns, scratch_folder(spark))
+    return report_packs.control_totals(published, report_packs.built_star_pack(published, returns))
+
+
+def collated_warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and its reports regardless of case and accents; total it by continent and category."""
+    sales, returns = read_table(spark, data_dir, "staged_sales"), read_table(spark, data_dir, "order_returns")
+    published = end_to_end.run_warehouse_job(sales, returns, scratch_folder(spark), ignore_case_and_accents=True)
+    warehouse = Warehouse(published.read)
+    return end_to_end.warehouse_overview(warehouse, matching_returns(returns, warehouse.fact))

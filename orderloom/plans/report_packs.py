@@ -10,14 +10,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from orderloom.functions.dates import order_month
+from orderloom.modeling import star
 from orderloom.modeling.normalized import Warehouse
 from orderloom.reports import baskets, normalized, orders, profit, returns, revenue, volume
 from orderloom.reports.amounts import line_amounts, product_amounts, roll_up
 from orderloom.reports.revenue import REPORT_YEAR
 from orderloom.runtime import materialize, run_together, small_table
 from orderloom.sources.namespace import Draft, Namespace, Tables
+from orderloom.sources.tables import input_state
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,11 @@ def star_pack(
     ]
 
 
+def built_star_pack(tables: Tables, order_returns: DataFrame, year: int = REPORT_YEAR) -> list[Section]:
+    """The reports at line prices on a stored star. Lines that its fact leaves out count in none of them."""
+    return star_pack(tables.read(star.FACT), order_returns, year, tables.read(star.LOCATION))
+
+
 def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int = REPORT_YEAR) -> list[Section]:
     """The reports on the normalized warehouse."""
     by = ["ship_mode", "customer_segment"]
@@ -133,14 +141,20 @@ def report_sizes(tables: Tables, pack: Sequence[Section]) -> DataFrame:
     return reduce(DataFrame.union, ones, zeros).groupBy("report").agg(F.sum("row").alias("row_count"))
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of a table's content that does not depend on the order of its rows."""
-    return str(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20,0)))").first())
+def control_totals(tables: Tables, pack: Sequence[Section]) -> DataFrame:
+    """Each published report's ``row_count``, and the sum of its last numeric column as its ``control_total``."""
+
+    def totals_of(name: str) -> DataFrame:
+        numeric = [field.name for field in tables.schema(name) if isinstance(field.dataType, NumericType)]
+        total = f"double(sum({numeric[-1] if numeric else 'NULL'})) AS control_total"
+        return tables.read(name).selectExpr(f"'{name}' AS report", "count(*) AS row_count", total)
+
+    return reduce(DataFrame.union, map(totals_of, _report_names(pack)))
 
 
 def _publish(pack: Sequence[Section], inputs: Sequence[DataFrame], target: str, year: int) -> DataFrame:
     namespace = Namespace(inputs[0].sparkSession, target)
-    fingerprints = run_together(namespace.spark, *(partial(_fingerprint, table) for table in inputs))
+    fingerprints = run_together(namespace.spark, *(partial(input_state, table) for table in inputs))
     # The reports being replaced count as an input, so that a run after a finished one starts afresh.
     with namespace.draft(inputs=f"{year} {fingerprints} {namespace.state_of(_report_names(pack))}") as draft:
         write_pack(draft, pack)
@@ -152,6 +166,14 @@ def publish_star_reports(sales: DataFrame, order_returns: DataFrame, target: str
     return _publish(star_pack(sales, order_returns, year), [sales, order_returns], target, year)
 
 
+def publish_built_star_reports(
+    tables: Tables, order_returns: DataFrame, target: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Publish all reports on a star that is already built, without reading staged lines, and return their sizes."""
+    inputs = [tables.read(star.FACT), tables.read(star.LOCATION), order_returns]
+    return _publish(built_star_pack(tables, order_returns, year), inputs, target, year)
+
+
 def publish_normalized_reports(
     warehouse: Warehouse, order_returns: DataFrame, target: str, year: int = REPORT_YEAR
 ) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import order_month, ordered_in
-from orderloom.modeling.normalized import Warehouse
+from orderloom.functions.dates import order_month
+from orderloom.modeling.normalized import FACT, Warehouse
 from orderloom.reports import baskets, normalized, orders, profit, revenue, volume
 from orderloom.reports.amounts import product_amounts
 from orderloom.sources.tables import read_table
@@ -33,7 +33,7 @@ def warehouse_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue per month of the report year."""
     warehouse = Warehouse.at(spark, data_dir)
-    of_year = warehouse.fact.where(ordered_in(revenue.REPORT_YEAR))
+    of_year = read_table(spark, data_dir, FACT, revenue.REPORT_YEAR)
     return revenue.monthly_revenue(product_amounts(of_year, warehouse.products, order_month().alias("order_date")))
 
 

@@ -1,5 +1,6 @@
 """What the jobs need from a Spark session: settings, shared scratch space and concurrent actions."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -34,6 +35,9 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+# A line of a plan that reads stored columns as they are.
+_PLAIN_READ = re.compile(r"[ :+-]*(Union .*|Project \[[\w#, ]*]|Relation .* parquet)")
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -92,6 +96,12 @@ def materialize(rows: DataFrame, folder: files.TemporaryFolder | None = None) ->
     return spark.read.schema(rows.schema).parquet(files.literal_pattern(path))
 
 
+def plain_reads(rows: DataFrame) -> int:
+    """The number of Parquet tables whose rows these are, all of them and unchanged; 0 if anything is computed."""
+    plan = rows._jdf.queryExecution().analyzed().toString().splitlines()
+    return sum("Relation " in line for line in plan) if all(map(_PLAIN_READ.fullmatch, plan)) else 0
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow gives it a known size and starts no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import files
 from orderloom.errors import ConcurrentWriteError, SchemaMismatchError
+from orderloom.functions.dates import of_order_year
 from orderloom.operators.joins import estimated_bytes, lookup
 from orderloom.runtime import scratch_scope
 
@@ -78,11 +79,12 @@ class Tables:
         """A digest that changes whenever one of these tables does."""
         return hashlib.sha256(json.dumps([self.entries.get(table) for table in tables]).encode()).hexdigest()
 
-    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its folders."""
+    def read(self, table: str, folders: Sequence[str] | None = None, year: int | None = None) -> DataFrame:
+        """The rows of a table, of some of its folders, or of one order ``year``, which opens no other year's files."""
         schema = self.schema(table)
         reader = self.spark.read.schema(schema)
         parts = [reader.parquet(files.literal_pattern(folder)) for folder in folders or self.folders(table)]
+        parts = [of_order_year(part, year) for part in parts]
         return reduce(DataFrame.union, [p if p.columns == schema.names else p.select(schema.names) for p in parts])
 
 
@@ -132,9 +134,12 @@ class Draft(Tables):
             self._swap(table, small, self.read(table, small).hint("rebalance"), by_order_year)
         return self._swap(table, [], rows, by_order_year)
 
-    def upsert(self, table: str, rows: DataFrame, key: str) -> None:
-        """Add rows in place of those with the same key. Only folders that hold such a key are written anew."""
-        keys = rows.select(key)
+    def upsert(self, table: str, rows: DataFrame, key: str, keep: str = "true") -> None:
+        """Add rows in place of those with the same key. A row that fails the condition ``keep`` just removes its key.
+
+        Only folders that hold such a key are written anew.
+        """
+        keys, rows = rows.select(key), rows.where(keep)
         stale = self._folders_with(table, keys, key) if table in self else []
         if stale:
             require_schema(rows, self.schema(table), table)

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import files, schemas
+from orderloom.functions.dates import of_order_year
+from orderloom.runtime import plain_reads
 from orderloom.sources.namespace import Namespace
 
 
@@ -13,15 +17,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, year: int | None = None) -> DataFrame:
     """Read a table with its declared schema, from a folder of ``<name>.parquet`` tables or from a namespace.
 
     The schema is taken on trust, which spares a job: a column of another type fails the read, a missing one is null.
+    With a ``year``, only the lines ordered in it are read.
     """
     schema, path = schemas.TABLES[name], table_path(data_dir, name)
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(files.literal_pattern(path))
-    return Namespace(spark, data_dir).read(name).select(schema.names)
+        return of_order_year(spark.read.schema(schema).parquet(files.literal_pattern(path)), year)
+    return Namespace(spark, data_dir).read(name, year=year).select(schema.names)
+
+
+def input_state(rows: DataFrame) -> str:
+    """A digest that changes whenever the rows do.
+
+    A stored table is known by its files' paths, sizes and times, and is not read. Only computed rows are hashed.
+    """
+    evidence = rows
+    if plain_reads(rows) and (paths := rows.inputFiles()):
+        patterns = [files.literal_pattern(unquote(path)) for path in paths]
+        evidence = rows.sparkSession.read.format("binaryFile").load(patterns).drop("content")
+    # JSON names the column of each value, whereas a plain hash would pass over nulls.
+    digest = evidence.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(20,0)))").first()
+    return f"{rows.columns} {tuple(digest)}"
 
 
 def copy_tables(spark: SparkSession, data_dir: str, names: Sequence[str], target: str) -> Namespace:

@@ -5,7 +5,10 @@ the version it replaces is entered again with -1. The ledger is only appended to
 it changes, and totals follow by adding up signs. Nothing is ever too late.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
@@ -20,9 +23,19 @@ from orderloom.streaming.runner import StreamJob, running_totals
 
 MONTHLY_REVENUE = "monthly_revenue"
 MONTHLY_LEDGER = "monthly_revenue_ledger"
-ORDER_VERSIONS = "order_value_versions"
+ORDER_VALUES = "order_values"
 ORDER_LEDGER = "order_value_ledger"
 
+ID_RANGES = 64
+
+
+def _near_row_ids(lines: DataFrame) -> Column:
+    """A few tight ranges around the lines' row ids, so that an old correction opens only its own part of a ledger."""
+    lowest, highest = lines.agg(F.min("row_id"), F.max("row_id")).first()
+    width = ((highest or 0) - (lowest or 0)) // ID_RANGES + 1
+    ranges = lines.groupBy(F.expr(f"row_id div {width}")).agg(F.min("row_id"), F.max("row_id")).collect()
+    return reduce(or_, (F.col("row_id").between(first, last) for _, first, last in ranges), F.lit(False))
+
 
 def record_changes(draft: Draft, ledger: str, messages: DataFrame) -> DataFrame:
     """Append to the ledger what a batch changes, and return those rows. Stale and repeated messages change nothing."""
@@ -31,8 +44,7 @@ def record_changes(draft: Draft, ledger: str, messages: DataFrame) -> DataFrame:
         return draft.append(ledger, offered)
 
     offered = materialize(offered)
-    lowest, highest = offered.agg(F.min("row_id"), F.max("row_id")).first()
-    entered = draft.read(ledger).where(F.col("row_id").between(lowest, highest) & (F.col("sign") == 1))
+    entered = draft.read(ledger).where(_near_row_ids(offered) & (F.col("sign") == 1))
     current = latest_rows(lookup(entered, offered.select("row_id"), "row_id", "left_semi"), "row_id", VERSION)
 
     old = current.withColumn("sign", F.lit(-1)).select("row_id", F.struct(offered.columns).alias("old"))
@@ -83,19 +95,19 @@ def _update_orders(draft: Draft, messages: DataFrame) -> None:
         F.expr("count_if(product_id IS NOT NULL AND lines > 0) AS product_count"),
         F.expr("if(sum(net_lines) > 0, sum(net), NULL) AS order_value"),
     )
-    labelled = orders.withColumns({"value_segment": NET_BANDS.label("order_value"), "version": F.lit(draft.version)})
-    draft.append(ORDER_VERSIONS, labelled)
+    changed = materialize(orders.withColumn("value_segment", NET_BANDS.label("order_value")))
+    draft.upsert(ORDER_VALUES, changed, "order_id", keep="line_count > 0")
 
 
 def order_values_job(feed: DataFrame, target: str) -> StreamJob:
     """Keep each order's net value and segment current from a stream of feed messages.
 
-    A batch upserts the orders it changed by writing a new version of each, and leaves all others alone.
+    A batch upserts the orders that it changed into ``order_values``, and removes those that it left without lines.
     """
     messages = feed.select("row_id", *VERSION, "order_id", "product_id", measures.net().alias("net"))
-    return StreamJob(ORDER_VERSIONS, messages, _update_orders, target)
+    return StreamJob(ORDER_VALUES, messages, _update_orders, target)
 
 
 def current_orders(tables: Tables) -> DataFrame:
-    """The newest version of each order that still has lines."""
-    return latest_rows(tables.read(ORDER_VERSIONS), "order_id", ["version"]).where("line_count > 0").drop("version")
+    """One row for each order that has lines now."""
+    return tables.read(ORDER_VALUES)

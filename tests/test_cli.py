@@ -4,7 +4,8 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.sources.namespace import Namespace
-from tests.helpers import csv_file, csv_record, rows_of, write_files
+from orderloom.sources.tables import copy_tables
+from tests.helpers import csv_file, csv_record, line, message, rows_of, write_files, write_tables
 
 
 def test_from_files_to_a_query_on_the_built_warehouse(spark, tmp_path, target, capsys):
@@ -28,6 +29,16 @@ def test_a_whole_job_builds_on_streamed_files(spark, tmp_path, target):
     assert rows_of(Namespace(spark, target).read("q06_monthly_revenue")) == [("2014-03", 100)]
 
 
+def test_a_merged_correction_reaches_the_published_total(spark, tmp_path, target):
+    tables = {"staged_sales": [line(1), line(2)], "sales_feed": [message(1, 2, quantity=5)], "order_returns": []}
+    source = write_tables(tmp_path / "source", tables)
+    copy_tables(spark, source, ["order_returns"], target)
+    assert main(["merge", source, target]) == 0
+    assert main(["build", "star", target, target, "--table", "merged_sales"]) == 0
+    assert main(["reports", "built-star", target, target]) == 0
+    assert rows_of(Namespace(spark, target).read("q01_to_q03_totals")) == [(600, 600, 210)]
+
+
 def test_a_refusal_is_reported_in_one_line(spark, tmp_path, target, capsys):
     folder = write_files(tmp_path / "inbox", {"sales.csv": csv_file(csv_record(1, quantity="two"))})
     assert main(["load", "sales", folder, target, "--strict"]) == 1
@@ -44,13 +55,15 @@ def test_a_job_with_reports_needs_returns(target):
     [
         ("merge", "merged_sales"),
         ("refresh", "wh_appended_lines"),
+        ("repair", "wh_repair_quarantine"),
+        ("build price-history", "price_versions"),
         ("build star", "star_transaction"),
         ("build surrogate", "surrogate_transaction"),
         ("reports star", "q17_product_pairs"),
         ("reports normalized", "q17_product_pairs_norm"),
         ("stream dimensions", "wh_product_origins"),
         ("stream monthly-revenue", "monthly_revenue"),
-        ("stream order-values", "order_value_versions"),
+        ("stream order-values", "order_values"),
         ("stream category-returns", "category_return_rates"),
         ("stream feed-checks", "daily_feed_checks"),
     ],

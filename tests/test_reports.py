@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom import schemas
 from orderloom.modeling.normalized import build_normalized
 from orderloom.named_queries import QUERIES
 from orderloom.reports import orders, profit, revenue, volume
@@ -55,6 +56,26 @@ ANSWERS = {
         ("O4", 800, "High"),
         ("O5", 500, "Medium"),
     ],
+    "orders_by_segment": [("Household", 5)],
+    "warehouse_orders_by_segment": [("Household", 5)],
+    "warehouse_top_products": [("Lamp", 16), ("Desk", 8)],
+    "warehouse_monthly_revenue": [("2015-01", 600), ("2015-12", 400)],
+    "discount_volume": [(0, 100, 12), (10, 50, 2), (25, 80, 10)],
+    "warehouse_discount_volume": [(0, 12), (10, 2), (25, 10)],
+    "category_returns": [("Office", 5, 2, 40.0)],
+    "warehouse_category_returns": [("Office", 5, 1, 20.0)],
+    "best_ship_mode": [("Ground", 434, "434.00")],
+    "warehouse_best_ship_mode": [("Ground", 334)],
+    "segment_profit": [("Household", 434 / 7)],
+    "warehouse_segment_profit": [("Household", 334 / 7)],
+    "yearly_revenue": [
+        ("Office", 2014, 600, "600.00"),
+        ("Office", 2015, 1100, "1,100.00"),
+        ("Office", 2016, 90, "90.00"),
+    ],
+    "warehouse_yearly_revenue": [("Office", 2014, 600), ("Office", 2015, 1000), ("Office", 2016, 90)],
+    "warehouse_multi_product_share": [(20.0,)],
+    "collated_city_report": [("Lima", 3, 1, 1400, 1400 / 3), ("Paris", 2, 1, 600, 300.0)],
     "city_key_loss": [(*FRANCE.values(), "Texas", "United States", "America", 2, 500)],
     "price_model_differences": [("P1", 100, 2, 900, 800, 100)],
 }
@@ -128,3 +149,22 @@ def test_the_report_year_reaches_the_scan(spark, sample_dir, name):
 )
 def test_reports_read_only_the_columns_they_need(spark, sample_dir, without_broadcast, name, columns):
     assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES[name](spark, sample_dir))
+
+
+def test_a_warehouse_with_a_loss_and_with_orphans(spark, tmp_path):
+    fact = [line(transaction_id=1, location_id=1, quantity=2), line(transaction_id=2, location_id=7, product_id="P9")]
+    tables = {
+        "wh_transaction": fact,
+        "wh_product": [line(sub_category_id=3, unit_price=50)],
+        "wh_location": [line(location_id=1)],
+        "order_returns": [{"order_id": "O9", "returned": "Yes"}],
+    }
+    folder = write_tables(tmp_path, dict.fromkeys(schemas.TABLES, ()) | tables)
+    assert rows_of(QUERIES["warehouse_loss_products"](spark, folder)) == [("Desk", -30)]
+    assert rows_of(QUERIES["warehouse_top_place"](spark, folder)) == [(1, "Lima", "Lima", "Peru", 100.0)]
+    assert rows_of(QUERIES["warehouse_orphans"](spark, folder)) == [
+        ("product_sub_category", "3", 1),
+        ("return_order", "O9", 1),
+        ("transaction_location", "7", 1),
+        ("transaction_product", "P9", 1),
+    ]
