@@ -93,19 +93,20 @@ class Baskets:
         items = lookup(_items(self.lists.where("block_count > 1")), self.outsized, "order_id")
         return materialize(items.groupBy("product_id").agg(F.sort_array(F.collect_list("rank")).alias("holders")))
 
-    def thinned(self, at_least: int) -> DataFrame:
-        """Baskets that still show every set of products that lies in ``at_least`` of them. Outsized ones weigh 0.
+    def thinned(self, needed: Column) -> DataFrame:
+        """Baskets that still show every set that lies in as many of them as each member has ``needed``.
 
-        Large baskets lose their rare products. Each product also leaves its ``at_least - 1`` largest holders: the
-        smallest basket of a frequent set cannot be one of those.
+        ``needed`` may depend on a product's ``baskets``. Large baskets lose the products that are too rare. Each
+        product also leaves its ``needed - 1`` largest holders, as the smallest basket of such a set cannot be one of
+        those. Outsized baskets weigh 0.
         """
         if not self.has_outsized:
             return self.ordinary
-        frequent = self.products.where(F.col("baskets") >= at_least)
-        items = lookup(_items(self.lists.where("block_count > 1")), frequent, "product_id", "left_semi")
+        frequent = self.products.withColumn("needed", needed.cast("int")).where("baskets >= needed")
+        items = lookup(_items(self.lists.where("block_count > 1")), frequent, "product_id")
         items = lookup(lookup(items, self.outsized, "order_id", "left"), self.holders, "product_id", "left")
-        needed = items.where(f"rank IS NULL OR rank >= get(holders, {at_least - 1})")
-        large = regroup(needed.withColumn("weight", F.isnull("rank").cast("int")), ["order_id", "weight"], "product_id")
+        kept = items.where("rank IS NULL OR rank >= get(holders, needed - 1)")
+        large = regroup(kept.withColumn("weight", F.isnull("rank").cast("int")), ["order_id", "weight"], "product_id")
         return self.ordinary.where("block_count = 1").unionByName(materialize(large))
 
     def _look_up(self, sets: DataFrame, members: Sequence[str], values: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def frequent_bundles(lines: DataFrame, min_orders: int = 5, max_size: int = 4) -
     """
     baskets = Baskets(_basket_lists(lines))
     columns = [f"product_{place}" for place in range(1, max_size + 1)]
-    last_products = baskets.thinned(min_orders)
+    last_products = baskets.thinned(F.lit(min_orders))
     levels = []
     for size in range(2, max_size + 1):
         members = columns[:size]
@@ -211,7 +212,8 @@ def product_families(lines: DataFrame, min_orders: int = 3, one_in: int = 10) ->
     baskets of each.
     """
     baskets = Baskets(_basket_lists(lines))
-    pairs = baskets.complete(_weighed(co_occurrences(baskets.thinned(min_orders))), PAIR, min_orders)
+    needed = F.greatest(F.lit(min_orders), F.ceil(F.col("baskets") / one_in))
+    pairs = baskets.complete(_weighed(co_occurrences(baskets.thinned(needed))), PAIR, min_orders)
     is_strong = F.col("together") * one_in >= F.greatest("smaller_baskets", "greater_baskets")
     strong = baskets.with_basket_counts(pairs, PAIR).where(is_strong)
     products = baskets.products.select("product_id")
