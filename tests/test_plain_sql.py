@@ -1,6 +1,7 @@
 """Every query that plain SQL can state returns what DuckDB computes from that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.helpers import NO_BROADCAST, assert_same_rows, plan_of, run_sql, sett
 
 STATEMENTS = {name: plain_sql(query) or plain_sql(query, without_ids=True) for name, query in QUERIES.items()}
 STATED = [name for name, statement in STATEMENTS.items() if statement]
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
 SORTED = {
     "top_products",
     "monthly_revenue",
@@ -31,6 +33,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 def check(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
     if not plain_sql(QUERIES[name]):
         result = result.drop(*SURROGATE_IDS)

@@ -1,5 +1,6 @@
 """The business reports on a few lines whose answers were worked out by hand, and the plans behind them."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -76,6 +77,14 @@ ANSWERS = {
     "warehouse_yearly_revenue": [("Office", 2014, 600), ("Office", 2015, 1000), ("Office", 2016, 90)],
     "warehouse_multi_product_share": [(20.0,)],
     "collated_city_report": [("Lima", 3, 1, 1400, 1400 / 3), ("Paris", 2, 1, 600, 300.0)],
+    "product_scorecard": [("P1", 8, 2, 3, 1, 380, 210), ("P2", 6, 3, 2, 1, -46, -22), ("P3", 10, 1, 1, 0, 100, 100)],
+    "order_summary": [
+        ("O1", date(2015, 1, 5), 1, 1, 100, 100, 5, 35, "Medium", False),
+        ("O2", date(2015, 12, 31), 2, 2, 500, 500, 14, 146, "High", True),
+        ("O3", date(2016, 1, 1), 2, 1, 100, 90, 2, -22, "Low", False),
+        ("O4", date(2014, 6, 15), 1, 1, 800, 600, 300, 100, "High", False),
+        ("O5", date(2015, 1, 20), 1, 1, 500, 500, 25, 175, "High", False),
+    ],
     "city_key_loss": [(*FRANCE.values(), "Texas", "United States", "America", 2, 500)],
     "price_model_differences": [("P1", 100, 2, 900, 800, 100)],
 }
@@ -168,3 +177,15 @@ def test_a_warehouse_with_a_loss_and_with_orphans(spark, tmp_path):
         ("transaction_location", "7", 1),
         ("transaction_product", "P9", 1),
     ]
+
+
+def test_subtotals_of_the_worked_example(spark, worked_example):
+    subtotals = QUERIES["warehouse_subtotals"](spark, worked_example).where("total_level IN (3, 6, 7)")
+    assert rows_of(subtotals, "continent", "year", "total_orders", "returned_orders", "net_revenue") == [
+        ("America", None, 4, 0, 1290),
+        ("Europe", None, 1, 1, 400),
+        (None, 2014, 1, 0, 600),
+        (None, 2015, 3, 1, 1000),
+        (None, 2016, 1, 0, 90),
+        (None, None, 5, 1, 1690),
+    ]
