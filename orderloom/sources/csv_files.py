@@ -1,9 +1,14 @@
-"""Reading folders of CSV files as numbered lines. Large files are split over many tasks."""
+"""Reading folders of CSV files as lines. Large files are split over many tasks.
 
-from collections.abc import Iterable
-from urllib.parse import unquote, urlsplit
+A task cannot know how many lines precede its block of a file. So it only gives each line a ``position`` that rises
+by one within a block, and one ``shift`` per block turns positions into line numbers where they are wanted.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import files
@@ -13,42 +18,53 @@ from orderloom.runtime import materialize
 # Lines end at a line feed only, so a carriage return before it is data.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+BLOCK = ["file_path", "block_start"]
+
+# New files among known ones are named to the reader one by one, so many for each scan.
+FILES_PER_SCAN = 50_000
+
 
 def as_lines(text: DataFrame) -> DataFrame:
     """The rows of a text source, batch or streaming, with the file and block that they come from."""
     return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block_start", "value AS line_text")
 
 
-def _with_file_names(blocks: DataFrame) -> DataFrame:
+def with_file_names(rows: DataFrame) -> DataFrame:
+    """Add the ``file_name`` that each ``file_path`` ends in."""
     encoded = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return blocks.withColumn("file_name", F.url_decode(encoded))
+    return rows.withColumn("file_name", F.url_decode(encoded))
 
 
-def _location(uri: str) -> tuple[str, str]:
-    parts = urlsplit(uri)
-    return parts.netloc, unquote(parts.path)
+def scan_new_files(spark: SparkSession, folder: str, known: DataFrame | None) -> Iterator[DataFrame]:
+    """Scans of the lines of all files under a folder. Files with a ``known`` ``file_path`` are not opened."""
+    pattern = files.literal_pattern(folder)
+    if known is None:
+        yield as_lines(spark.read.text(pattern, **TEXT_OPTIONS))
+        return
+    listing = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    for new in batched(listing.join(known, "file_path", "left_anti").toLocalIterator(), FILES_PER_SCAN):
+        yield as_lines(spark.read.text([files.literal_pattern(unquote(row.file_path)) for row in new], **TEXT_OPTIONS))
 
 
-def read_new_lines(spark: SparkSession, folder: str, known_paths: Iterable[str]) -> DataFrame:
-    """The lines of all files under a folder, except those with a known ``file_path``, which are not opened."""
-    reader = spark.read.options(**TEXT_OPTIONS).format("text")
-    text = reader.load(files.literal_pattern(folder))
-    known = {_location(path) for path in known_paths}
-    if not known:
-        return as_lines(text)
-    new = [files.literal_pattern(unquote(uri)) for uri in text.inputFiles() if _location(uri) not in known]
-    return as_lines(reader.load(new)) if new else as_lines(text).limit(0)
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add ``position`` to lines that are still in scan order. Store the result before using it twice."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def stored_with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Store lines that are still in scan order, and add their ``file_name`` and ``line_no``.
-
-    A task numbers the lines of the file blocks it reads. Only one row per block is shuffled to line them up.
-    """
-    stored = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-    block = ["file_path", "block_start"]
-    blocks = stored.groupBy(*block).agg(F.max("position").alias("last"), F.count("*").alias("lines"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = materialize(_with_file_names(blocks.select(*block, (lines_so_far - F.col("last")).alias("shift"))))
-    numbered = lookup(stored, shifts, block).withColumn("line_no", F.expr("position + shift"))
+def block_shifts(stored: DataFrame, *totals: Column) -> DataFrame:
+    """Per block of stored lines: its ``first`` position, its ``shift``, and any further totals."""
+    blocks = stored.groupBy(*BLOCK).agg(F.min("position").alias("first"), F.max("position").alias("last"), *totals)
+    lines_so_far = F.sum(F.expr("last - first + 1")).over(Window.partitionBy("file_path").orderBy("block_start"))
+    return blocks.withColumn("shift", lines_so_far - F.col("last")).drop("last")
+
+
+def with_line_numbers(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give rows their ``line_no`` in place of block and position, by a stored table of ``block_shifts``."""
+    numbered = lookup(rows, blocks.select(*BLOCK, "shift"), BLOCK).withColumn("line_no", F.expr("position + shift"))
     return numbered.drop("block_start", "position", "shift")
+
+
+def stored_with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Store lines that are still in scan order, and add their ``file_name`` and ``line_no``."""
+    stored = materialize(with_file_names(with_positions(lines)))
+    return with_line_numbers(stored, materialize(block_shifts(stored)))

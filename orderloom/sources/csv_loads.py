@@ -3,6 +3,10 @@
 Beside its table, every load keeps ``<table>_quarantine`` with the rejected records and ``<table>_files`` with one
 row per file. All three are published together, so a rerun or a restart knows exactly which files are in. A
 refused file is tried again by the next run, by which time it may have been corrected.
+
+Records are parsed and written in one pass, the fit ones apart from the rest, and the folder of the fit ones joins
+the table as it is. It is copied only if some of them must stay out after all: those of a refused file, or a first
+line that reads like a record. Only rejected records are joined to get their line numbers.
 """
 
 from collections.abc import Callable
@@ -12,12 +16,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom import files
 from orderloom.errors import BadRecordError
 from orderloom.functions.text import is_word
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.csv_escapes import joined_records, split_escaped_fields
-from orderloom.sources.csv_files import read_new_lines, stored_with_line_numbers
+from orderloom.sources.csv_files import (
+    BLOCK,
+    block_shifts,
+    scan_new_files,
+    with_file_names,
+    with_line_numbers,
+    with_positions,
+)
 from orderloom.sources.csv_records import (
     RAW_SALES_LAYOUT,
     RETURNS_LAYOUT,
@@ -31,63 +43,54 @@ from orderloom.sources.namespace import Draft, Namespace, Tables
 
 UNKNOWN_HEADER = "the header does not name exactly the columns returned and order_id"
 
+# Where a loaded record comes from.
+ORIGIN = ["file_name", *BLOCK, "position"]
+LEDGER_COLUMNS = ["file_path", "file_name", "refusal", "accepted_records", "rejected_records", "blocks"]
 
-def _positional_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Parse every line once, binding fields by position. Only rejected lines keep their text."""
-    records = with_rejection_reason(convert_fields(split_fields(lines, layout), layout))
-    return stored_with_line_numbers(records.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)")))
 
+def _parse_by_position(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Every line is a record, with its fields in the order of the layout."""
+    return with_positions(with_rejection_reason(convert_fields(split_fields(lines, layout), layout)))
 
-def _check_sales(lines: DataFrame, layout: Layout) -> DataFrame:
-    """A bad record is rejected alone."""
-    return _positional_records(lines, layout).withColumn("refusal", F.lit(None).cast("string"))
 
-
-def _check_multiline_sales(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Records may span lines and hold backslash escapes. A bad one is rejected alone."""
+def _parse_multiline(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Records may span lines and hold backslash escapes. Once they are joined, a file counts as one block."""
     records = with_rejection_reason(convert_fields(split_escaped_fields(joined_records(lines, layout), layout), layout))
-    kept = {"line_text": F.expr("nvl2(reason, line_text, NULL)"), "refusal": F.lit(None).cast("string")}
-    return materialize(records.withColumns(kept))
-
+    return records.withColumn("block_start", F.expr("0L")).withColumnRenamed("line_no", "position")
 
-def _check_raw_sales(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The first bad record of a file refuses all of it."""
-    records = _positional_records(lines, layout)
-    first_fault = F.min_by(F.format_string("line %d: %s", "line_no", "reason"), "line_no")
-    faults = records.where("line_no > 1 AND reason IS NOT NULL")
-    refusals = materialize(faults.groupBy("file_path").agg(first_fault.alias("refusal")))
-    return lookup(records, refusals, "file_path", "left")
 
-
-def _check_returns(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Fields are bound by each file's own header, and a file with another header is refused."""
-    lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    records = stored_with_line_numbers(split_fields(lines, layout))
+def _parse_by_header(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The two fields of a return are bound by the file's own header, which the lines are stored to wait for."""
+    lines = materialize(with_positions(lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))))
+    records = split_fields(lines, layout)
 
     first, second = F.col("fields.returned"), F.col("fields.order_id")
     names = F.replace(F.concat(first, F.lit(","), second), F.lit(" "), F.lit("_"))
     is_swapped = F.when(is_word(names, "returned,order_id"), False).when(is_word(names, "order_id,returned"), True)
-    headers = materialize(records.where("line_no = 1").select("file_path", is_swapped.alias("is_swapped")))
+    header = F.min("position").alias("header"), F.min_by(is_swapped, "position").alias("is_swapped")
+    headers = materialize(records.where("block_start = 0").groupBy("file_path").agg(*header))
 
     swapped = F.struct(second.alias("returned"), first.alias("order_id"))
-    bound = lookup(records, headers, "file_path").withColumn(
+    bound = lookup(records, headers, "file_path", profile=lines).withColumn(
         "fields", F.when(F.col("is_swapped"), swapped).otherwise(F.col("fields"))
     )
+    no_record = F.when(F.isnull("is_swapped"), UNKNOWN_HEADER).when(F.expr("position = header"), "header")
     checked = with_rejection_reason(convert_fields(bound, layout))
-    return checked.withColumn("refusal", F.when(F.isnull("is_swapped"), UNKNOWN_HEADER))
+    return checked.withColumn("reason", F.coalesce(no_record, "reason"))
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """The load of one table from files of one layout."""
+    """The load of one table from files of one layout.
+
+    ``parse`` turns lines into typed records, each with its ``position`` and any ``reason`` to reject it. ``refusal``
+    is SQL over the ``line_no`` and ``reason`` of a rejected line: why it keeps its whole file out, or else null.
+    """
 
     table: str
     layout: Layout
-    rules: Callable[[DataFrame, Layout], DataFrame]
-
-    def check(self, lines: DataFrame) -> DataFrame:
-        """Lines as numbered, typed records, with any ``reason`` to reject one and any ``refusal`` of its whole file."""
-        return self.rules(lines, self.layout)
+    parse: Callable[[DataFrame, Layout], DataFrame]
+    refusal: str = "string(NULL)"
 
     @property
     def quarantine(self) -> str:
@@ -103,41 +106,99 @@ class CsvLoad:
         """The ``file_path`` of every file that is in the table."""
         return tables.read(self.ledger).where("refusal IS NULL").select("file_path")
 
+    def numbered_records(self, tables: Tables) -> DataFrame:
+        """The loaded records, each with the ``line_no`` at which it stands in its file."""
+        blocks = tables.read(self.ledger).select("file_path", F.inline("blocks"))
+        return with_line_numbers(tables.read(self.table), materialize(blocks))
+
     def write_folder(self, draft: Draft, folder: str, strict: bool = False) -> None:
         """Add to the draft those files under ``folder`` that are not loaded yet."""
-        # One path per file, like the listing of the folder that it is set against.
-        known = self.loaded_files(draft).collect() if self.ledger in draft else []
-        checked = self.check(read_new_lines(draft.spark, folder, (row.file_path for row in known)))
-        if strict:
-            bad = checked.where("line_no > 1 AND reason IS NOT NULL").orderBy("file_path", "line_no").first()
-            if bad:
-                raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}")
-        self.write_records(draft, checked)
-
-    def write_records(self, draft: Draft, checked: DataFrame) -> None:
-        """Sort checked records into the table and its quarantine, and enter their files in the ledger."""
-        accepted = F.expr("line_no > 1 AND refusal IS NULL AND reason IS NULL")
-        rejected = F.expr("line_no > 1 AND refusal IS NULL AND reason IS NOT NULL")
-        origin = ["file_name", "line_no"]
-        ledger = checked.groupBy("file_path", "file_name", "refusal").agg(
-            F.count_if(accepted).alias("accepted_records"), F.count_if(rejected).alias("rejected_records")
+        known = self.loaded_files(draft) if self.ledger in draft else None
+        for lines in scan_new_files(draft.spark, folder, known):
+            self.write_lines(draft, lines, strict)
+
+    def write_lines(self, draft: Draft, lines: DataFrame, strict: bool = False) -> None:
+        """Sort a scan of whole files into the table and its quarantine, and enter the files in the ledger.
+
+        Files that are already loaded are passed over. With ``strict``, the first rejected record is an error.
+        """
+        columns = [*self.layout.schema.names, *ORIGIN]
+        verdict = ["reason", "nvl2(reason, line_text, NULL) AS line_text", "reason IS NULL AS is_fit"]
+        records = with_file_names(self.parse(lines, self.layout)).selectExpr(*columns, *verdict)
+        folder = draft.store(self.table, records, "is_fit")
+        stored = draft.spark.read.schema(records.schema).parquet(files.literal_pattern(folder))
+
+        totals = ["count_if(is_fit) AS fit", "count_if(NOT is_fit) AS unfit", "min_by(is_fit, position) AS starts_fit"]
+        blocks = materialize(block_shifts(stored, *map(F.expr, totals)))
+        unfit = with_line_numbers(stored.where("NOT is_fit").select(*ORIGIN, "line_text", "reason"), blocks)
+        rejects = unfit.where("line_no > 1")
+        if strict and (bad := rejects.orderBy("file_path", "line_no").first()):
+            raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}")
+
+        outcomes = materialize(self._file_outcomes(draft, blocks, unfit))
+        fit = stored.where("is_fit").select(columns)
+        run_together(
+            draft.spark,
+            partial(self._write_table, draft, fit, f"{folder}/is_fit=true", outcomes),
+            partial(self._write_quarantine, draft, rejects, outcomes),
+            partial(self._write_ledger, draft, outcomes),
+        )
+
+    def _file_outcomes(self, tables: Tables, blocks: DataFrame, unfit: DataFrame) -> DataFrame:
+        """Per file: its ledger entry, its ``header`` position, its ``fit`` lines, ``is_new`` and ``is_taken``."""
+        scanned = blocks.groupBy("file_path").agg(
+            F.sum("fit").alias("fit"),
+            F.sum("unfit").alias("unfit"),
+            F.min_by("first", "block_start").alias("header"),
+            F.min_by("starts_fit", "block_start").alias("header_fits"),
+            F.sort_array(F.collect_list(F.struct("block_start", "shift"))).alias("blocks"),
         )
-        additions = {
-            self.table: checked.where(accepted).select(*self.layout.schema.names, *origin),
-            self.quarantine: checked.where(rejected).select(*origin, "line_text", "reason"),
-        }
+        faults = unfit.selectExpr("file_path", "line_no", f"{self.refusal} AS refusal").where("refusal IS NOT NULL")
+        refusals = faults.groupBy("file_path").agg(F.min_by("refusal", "line_no").alias("refusal"))
+        loaded = self.loaded_files(tables) if self.ledger in tables else blocks.select("file_path").limit(0)
+        return (
+            with_file_names(scanned)
+            .join(refusals, "file_path", "left")
+            .join(loaded.withColumn("is_new", F.lit(False)), "file_path", "left")
+            .fillna(True, ["is_new"])
+            .selectExpr(
+                "*",
+                "is_new AND refusal IS NULL AS is_taken",
+                "if(is_taken, fit - int(header_fits), 0) AS accepted_records",
+                "if(is_taken, unfit - int(NOT header_fits), 0) AS rejected_records",
+            )
+        )
+
+    def _write_table(self, draft: Draft, fit: DataFrame, folder: str, outcomes: DataFrame) -> None:
+        accepted, written = outcomes.agg(F.sum("accepted_records"), F.sum("fit")).first()
+        if accepted and accepted == written:
+            draft.append_folder(self.table, folder, fit)
+        # A table that gains nothing stays as it is, so what was computed from it stays current.
+        elif accepted or self.table not in draft:
+            affected = materialize(outcomes.where("accepted_records < fit").select("file_path", "is_taken", "header"))
+            kept = lookup(fit, affected, "file_path", "left").where("header IS NULL OR is_taken AND position != header")
+            draft.append(self.table, kept.select(fit.columns))
+
+    def _write_quarantine(self, draft: Draft, rejects: DataFrame, outcomes: DataFrame) -> None:
+        affected = outcomes.where("rejected_records > 0").select("file_path")
+        if self.quarantine not in draft or not affected.isEmpty():
+            kept = lookup(rejects, affected, "file_path", "left_semi")
+            draft.append(self.quarantine, kept.select("file_name", "line_no", "line_text", "reason"))
+
+    def _write_ledger(self, draft: Draft, outcomes: DataFrame) -> None:
+        entries = outcomes.where("is_new").select(LEDGER_COLUMNS)
         if self.ledger in draft:
-            ledger = ledger.unionByName(draft.read(self.ledger).join(ledger, "file_path", "left_anti"))
-            # A table that gains nothing stays as it is, so what was computed from it stays current.
-            additions = {table: rows for table, rows in additions.items() if not rows.isEmpty()}
-        appends = [partial(draft.append, table, rows) for table, rows in additions.items()]
-        run_together(draft.spark, *appends, partial(draft.replace, self.ledger, ledger))
+            entries = entries.unionByName(draft.read(self.ledger).join(entries, "file_path", "left_anti"))
+        draft.replace(self.ledger, entries)
+
 
+_FOR_ANY_BAD_RECORD = "if(line_no > 1, format_string('line %d: %s', line_no, reason), NULL)"
+_FOR_AN_UNKNOWN_HEADER = f"if(line_no = 1 AND reason = '{UNKNOWN_HEADER}', reason, NULL)"
 
-SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _check_sales)
-MULTILINE_SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _check_multiline_sales)
-RAW_SALES_LOAD = CsvLoad("raw_sales", RAW_SALES_LAYOUT, _check_raw_sales)
-RETURNS_LOAD = CsvLoad("order_returns", RETURNS_LAYOUT, _check_returns)
+SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _parse_by_position)
+MULTILINE_SALES_LOAD = CsvLoad("staged_sales", SALES_LAYOUT, _parse_multiline)
+RAW_SALES_LOAD = CsvLoad("raw_sales", RAW_SALES_LAYOUT, _parse_by_position, _FOR_ANY_BAD_RECORD)
+RETURNS_LOAD = CsvLoad("order_returns", RETURNS_LAYOUT, _parse_by_header, _FOR_AN_UNKNOWN_HEADER)
 
 
 def load_sales(

@@ -127,13 +127,19 @@ class Draft(Tables):
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         if table not in self:
             return self.replace(table, rows, by_order_year)
-        require_schema(rows, self.schema(table), table)
-        if len(self.folders(table)) >= MAX_FOLDERS:
-            by_size = sorted(self.folders(table), key=lambda folder: estimated_bytes(self.read(table, [folder])))
-            small = by_size[: MAX_FOLDERS // 2]
-            self._swap(table, small, self.read(table, small).hint("rebalance"), by_order_year)
+        self._make_room(table, rows, by_order_year)
         return self._swap(table, [], rows, by_order_year)
 
+    def store(self, table: str, rows: DataFrame, by: str) -> str:
+        """Write rows to a new folder that is not part of the table yet, with a subfolder for each value of a column."""
+        return self._write(table, rows, False, by)
+
+    def append_folder(self, table: str, folder: str, rows: DataFrame) -> None:
+        """Like ``append`` for rows that are already stored, as all that is in ``folder``. Nothing is copied."""
+        if table in self:
+            self._make_room(table, rows, False)
+        self.adopt(table, [*self.folders(table), folder], rows.schema)
+
     def upsert(self, table: str, rows: DataFrame, key: str, keep: str = "true") -> None:
         """Add rows in place of those with the same key. A row that fails the condition ``keep`` just removes its key.
 
@@ -147,6 +153,13 @@ class Draft(Tables):
         else:
             self.append(table, rows)
 
+    def _make_room(self, table: str, rows: DataFrame, by_order_year: bool) -> None:
+        require_schema(rows, self.schema(table), table)
+        if len(self.folders(table)) >= MAX_FOLDERS:
+            by_size = sorted(self.folders(table), key=lambda folder: estimated_bytes(self.read(table, [folder])))
+            small = by_size[: MAX_FOLDERS // 2]
+            self._swap(table, small, self.read(table, small).hint("rebalance"), by_order_year)
+
     def _folders_with(self, table: str, keys: DataFrame, key: str) -> list[str]:
         stored = [self.read(table, [path]).select(key, F.lit(path).alias("folder")) for path in self.folders(table)]
         matches = lookup(reduce(DataFrame.union, stored), keys, key, "left_semi")
@@ -157,12 +170,11 @@ class Draft(Tables):
         self.adopt(table, [*(folder for folder in self.folders(table) if folder not in old), new], self.schema(table))
         return self.read(table, [new])
 
-    def _write(self, table: str, rows: DataFrame, by_order_year: bool) -> str:
+    def _write(self, table: str, rows: DataFrame, by_order_year: bool, *by: str) -> str:
         folder = self.new_folder(table)
         if by_order_year:
-            rows.withColumn("order_year", F.year("order_date")).write.partitionBy("order_year").parquet(folder)
-        else:
-            rows.write.parquet(folder)
+            rows, by = rows.withColumn("order_year", F.year("order_date")), ("order_year", *by)
+        rows.write.partitionBy(*by).parquet(folder)
         return folder
 
 
@@ -205,7 +217,9 @@ class Namespace(Tables):
 
         They may still be in use by a running job, or by another namespace that started as a copy of this one.
         """
-        used = {folder for table in self for folder in self.entries[table]["folders"]} | set(self.marks.values())
+        listed = (folder for table in self for folder in self.entries[table]["folders"])
+        # A folder is also in use if a table lists only one of its subfolders.
+        used = {"/".join(folder.split("/")[:2]) for folder in listed} | set(self.marks.values())
         pattern = f"{files.literal_pattern(self.root)}/*/*-{'[0-9a-f]' * 16}-{'[0-9a-f]' * 32}"
         return [folder for folder in files.matches(self.spark, pattern) if self.relative(folder) not in used]
 

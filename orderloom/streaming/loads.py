@@ -20,18 +20,11 @@ from orderloom.sources.namespace import Draft, Tables
 from orderloom.streaming.runner import MAX_BATCH_BYTES, StreamJob
 
 
-def _load_lines(draft: Draft, lines: DataFrame) -> None:
-    checked = SALES_LOAD.check(lines)
-    if SALES_LOAD.ledger in draft:
-        checked = lookup(checked, SALES_LOAD.loaded_files(draft), "file_path", "left_anti")
-    SALES_LOAD.write_records(draft, checked)
-
-
 def sales_load_job(spark: SparkSession, folder: str, target: str) -> StreamJob:
     """Load sales files as they land in a folder, into the same tables and by the same rules as ``load_sales``."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxBytesPerTrigger=MAX_BATCH_BYTES)
     lines = as_lines(reader.text(files.literal_pattern(folder)))
-    return StreamJob(SALES_LOAD.table, lines, _load_lines, target)
+    return StreamJob(SALES_LOAD.table, lines, SALES_LOAD.write_lines, target)
 
 
 def _upsert_products(draft: Draft, messages: DataFrame) -> None:

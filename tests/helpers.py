@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import namedtuple
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType
 
@@ -17,6 +19,8 @@ from orderloom.sources.namespace import Draft
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+Written = namedtuple("Written", ["columns", "plan", "input_files"])
+
 PLAIN_LINE = {
     "order_id": "O1",
     "order_date": "2015-01-05",
@@ -132,6 +136,20 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_frames(monkeypatch):
+    """Record the DataFrames that are written as Parquet within the block, to tables or to scratch space."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        frames.append(Written(writer._df.columns, plan_of(writer._df), writer._df.inputFiles()))
+        write(writer, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield frames
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

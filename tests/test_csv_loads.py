@@ -10,12 +10,19 @@ import pytest
 
 from orderloom import schemas
 from orderloom.errors import BadRecordError
-from orderloom.sources import csv_escapes
-from orderloom.sources.csv_loads import UNKNOWN_HEADER, load_multiline_sales, load_raw_sales, load_returns, load_sales
+from orderloom.sources import csv_escapes, csv_files, namespace
+from orderloom.sources.csv_loads import (
+    SALES_LOAD,
+    UNKNOWN_HEADER,
+    load_multiline_sales,
+    load_raw_sales,
+    load_returns,
+    load_sales,
+)
 from orderloom.sources.csv_records import BAD_ENCODING, BROKEN_QUOTING, SALES_LAYOUT, WRONG_FIELD_COUNT
 from orderloom.sources.namespace import Namespace
 from orderloom.sources.tables import read_table
-from tests.helpers import Stopped, csv_file, csv_record, rows_of, settings, watched_writes, write_files
+from tests.helpers import Stopped, csv_file, csv_record, rows_of, settings, watched_writes, write_files, written_frames
 
 ISO_DATES = {"order_date": "2015-01-05", "ship_date": "2015-01-09"}
 
@@ -117,8 +124,31 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, inbox, target):
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, inbox, target):
     text = csv_file(*(csv_record(line_no) for line_no in range(2, 400)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "0"}):
-        staged = load_sales(spark, write_files(inbox, {"a.csv": text, "b.csv": text}), target).read("staged_sales")
+        loaded = load_sales(spark, write_files(inbox, {"a.csv": text, "b.csv": text + "bad"}), target)
+    staged = SALES_LOAD.numbered_records(loaded)
     assert staged.count() == staged.where("row_id = line_no").count() == 2 * 398
+    assert rows_of(loaded.read("staged_sales_quarantine"), "file_name", "line_no") == [("b.csv", 400)]
+
+
+def test_accepted_records_are_written_once_and_never_shuffled(spark, inbox, target, monkeypatch, without_broadcast):
+    for name in ("first.csv", "second.csv"):
+        with written_frames(monkeypatch) as frames:
+            loaded = load_sales(spark, write_files(inbox, {name: csv_file(csv_record(1), "bad")}), target)
+        [records] = [frame for frame in frames if "order_id" in frame.columns]
+        assert "Exchange" not in records.plan
+        assert [path.rpartition("/")[2] for path in records.input_files] == [name]
+    assert rows_of(loaded.read("staged_sales"), "file_name") == [("first.csv",), ("second.csv",)]
+    assert not [folder for folder in loaded.unused_folders() if "/staged_sales/" in folder]
+
+
+def test_any_number_of_new_files_is_loaded_in_several_scans(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_PER_SCAN", 1)
+    monkeypatch.setattr(namespace, "MAX_FOLDERS", 4)
+    load_sales(spark, write_files(inbox, {"0.csv": csv_file(csv_record(0))}), target)
+    folder = write_files(inbox, {f"{row_id}.csv": csv_file(csv_record(row_id)) for row_id in range(1, 5)})
+    loaded = load_sales(spark, folder, target)
+    assert rows_of(SALES_LOAD.numbered_records(loaded), "row_id", "line_no") == [(row_id, 2) for row_id in range(5)]
+    assert len(loaded.folders("staged_sales")) == 4
 
 
 def test_another_layout_reads_other_dates(spark, inbox, target):
