@@ -1,12 +1,15 @@
-"""Return rates per category, kept current as returns stream in against sales that stand still."""
+"""Return rates per category, kept current as returns stream in against sales that stand still.
+
+A join of each batch with the sales would read all of them every time. Instead, the categories of every order flow
+into the stream's state once, and from then on a batch looks up just its own orders there.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.quotients import percent
-from orderloom.operators.joins import lookup
-from orderloom.runtime import materialize
 from orderloom.sources.namespace import Draft, Namespace
-from orderloom.streaming.runner import StreamJob, first_arrivals, running_totals
+from orderloom.streaming.runner import StreamJob, read_arrivals, running_totals
 
 RETURN_RATES = "category_return_rates"
 CATEGORY_ORDERS = "category_orders"
@@ -18,21 +21,35 @@ def _add_to_rates(draft: Draft, changes: DataFrame) -> None:
 
 
 def _index_sales(draft: Draft, sales: DataFrame) -> None:
-    """Note once which categories each order touches, so that no batch has to go back to the lines."""
+    """Note once which categories each order touches."""
     touched = sales.where("category IS NOT NULL").select("category", "order_id").distinct()
     stored = draft.replace(CATEGORY_ORDERS, touched)
     _add_to_rates(draft, stored.selectExpr("category", "nvl2(order_id, 1, 0) AS total_orders", "0 AS returned_orders"))
 
 
-def _count_returns(draft: Draft, first_returns: DataFrame) -> None:
-    returned = lookup(draft.read(CATEGORY_ORDERS), materialize(first_returns), "order_id", "left_semi")
+def _newly_returned(touched: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each ``category`` of each returned order once, in the first batch by which both streams have brought it."""
+    events = touched.unionByName(returns.select("order_id"), allowMissingColumns=True).where("order_id IS NOT NULL")
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    orders = stamped.groupBy("order_id").agg(
+        F.expr("collect_list(nvl2(category, struct(category, batch_time), NULL)) AS sold"),
+        F.expr("min(nvl2(category, NULL, batch_time)) AS returned_at"),
+        F.expr("max(batch_time) AS this_batch"),
+    )
+    counted = "filter(sold, sale -> greatest(sale.batch_time, returned_at) < this_batch).category"
+    returned = orders.where("returned_at IS NOT NULL")
+    return returned.selectExpr(f"explode(array_except(sold.category, {counted})) AS category")
+
+
+def _count_returns(draft: Draft, returned: DataFrame) -> None:
     _add_to_rates(draft, returned.selectExpr("category", "0 AS total_orders", "1 AS returned_orders"))
 
 
 def category_returns_job(returns: DataFrame, sales: DataFrame, target: str) -> StreamJob:
-    """Keep ``category_return_rates`` current. The stream's state lets each order through once, however late."""
+    """Keep ``category_return_rates`` current. An order counts once, however often and however late it is returned."""
     namespace = Namespace(sales.sparkSession, target)
     if CATEGORY_ORDERS not in namespace:
         namespace.publish(_index_sales, sales)
-    first_returns = first_arrivals(returns.where("order_id IS NOT NULL").select("order_id"))
-    return StreamJob(RETURN_RATES, first_returns, _count_returns, target)
+    [index] = namespace.folders(CATEGORY_ORDERS)
+    touched = read_arrivals(namespace.spark, index, namespace.schema(CATEGORY_ORDERS))
+    return StreamJob(RETURN_RATES, _newly_returned(touched, returns), _count_returns, target)

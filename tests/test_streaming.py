@@ -13,8 +13,9 @@ from orderloom.modeling.keys import PrimaryKey, enforce_keys
 from orderloom.modeling.normalized import DIMENSIONS, PRODUCT
 from orderloom.plain_sql import plain_sql
 from orderloom.sources.csv_loads import load_sales
+from orderloom.sources.namespace import Namespace
 from orderloom.sources.tables import copy_tables, read_table
-from orderloom.streaming import checks, loads, queries, returns, revenue
+from orderloom.streaming import checks, loads, queries, returns, revenue, runner
 from orderloom.streaming.runner import read_arrivals
 from tests.helpers import (
     Stopped,
@@ -22,10 +23,14 @@ from tests.helpers import (
     assert_same_rows,
     csv_file,
     csv_record,
+    line,
     message,
     rows_of,
     run_sql,
+    settings,
+    table,
     write_files,
+    written_frames,
 )
 
 
@@ -104,6 +109,37 @@ def test_return_rates_do_not_depend_on_batches(spark, replay, messy_dir, target)
     assert_as_stated(rates[-1], messy_dir, queries.streamed_category_returns)
 
 
+def returned(*order_ids):
+    return arrow_table([{"order_id": order_id} for order_id in order_ids], schemas.TABLES["order_returns"])
+
+
+def test_a_later_batch_of_returns_reads_no_sales(spark, tmp_path, target, monkeypatch):
+    sales = table(spark, [line(order_id=f"O{number}") for number in range(100)])
+    inbox = Inbox(spark, tmp_path, schemas.TABLES["order_returns"])
+    inbox.receive(returned("O1"))
+    returns.category_returns_job(inbox.stream, sales, target).catch_up()
+
+    inbox.receive(returned("O1", "O2", "O2"))
+    with written_frames(monkeypatch) as frames:
+        running = returns.category_returns_job(inbox.stream, sales, target).start()
+        running.awaitTermination()
+    assert sum(batch.numInputRows for batch in running.recentProgress) == 3
+    assert not [path for frame in frames for path in frame.input_files if returns.CATEGORY_ORDERS in path]
+    assert rows_of(Namespace(spark, target).read(returns.RETURN_RATES)) == [("Office", 100, 2, 2.0)]
+
+
+def test_a_return_counts_also_if_its_sales_reach_the_state_after_it(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    sales = table(spark, [line(category=category) for category in ("Garden", "Office")])
+    inbox = Inbox(spark, tmp_path, schemas.TABLES["order_returns"])
+    inbox.receive(returned("O1", "unknown", None))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        job = returns.category_returns_job(inbox.stream, sales, target)
+    rates = job.catch_up()
+    assert rates.version == 3
+    assert rows_of(rates.read(returns.RETURN_RATES)) == [("Garden", 1, 1, 100.0), ("Office", 1, 1, 100.0)]
+
+
 def test_dimensions_only_grow_and_do_not_depend_on_batches(spark, replay, messy_dir, target):
     stored = copy_tables(spark, messy_dir, DIMENSIONS, target)
     states = [stored, *replay("sales_feed", lambda feed: loads.dimension_refresh_job(feed, target))]
