@@ -48,8 +48,12 @@ def high_priority_share(lines: DataFrame) -> DataFrame:
 
 
 def _is_multi_product() -> Column:
-    """Comparing extremes tells one product from several without the second shuffle of a distinct count."""
-    return F.expr("min(product_id) < max(product_id) AS is_multi_product")
+    """Comparing extremes tells one product from several without the second shuffle of a distinct count.
+
+    The extremes are those of 64-bit hashes, as those of text would take a sort of all lines.
+    """
+    product = F.when(F.isnotnull("product_id"), F.xxhash64("product_id"))
+    return (F.min(product) < F.max(product)).alias("is_multi_product")
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
