@@ -179,6 +179,11 @@ def test_a_warehouse_with_a_loss_and_with_orphans(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["multi_product_share", "warehouse_multi_product_share"])
+def test_orders_with_several_products_are_found_without_a_sort(spark, worked_example, name):
+    assert "Sort" not in plan_of(QUERIES[name](spark, worked_example))
+
+
 def test_subtotals_of_the_worked_example(spark, worked_example):
     subtotals = QUERIES["warehouse_subtotals"](spark, worked_example).where("total_level IN (3, 6, 7)")
     assert rows_of(subtotals, "continent", "year", "total_orders", "returned_orders", "net_revenue") == [
