@@ -86,22 +86,22 @@ def _with_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each document's ``shard`` within its source, and that shard's ``quota`` of blocks."""
     # Inside a struct, null joins to null.
     sources = _sources(sizes, recipe).withColumn("name", F.struct("source")).drop("source")
-    lot = F.xxhash64("digest", F.lit(recipe.seed))
     rows = lookup(sizes.withColumn("name", F.struct("source")), sources, "name")
-    rows = stored(rows.withColumns({"lot": lot, "shard": F.pmod(lot, "shards")}).drop("name"))
+    rows = stored(rows.withColumn("shard", F.pmod("lot", "shards")).drop("name"))
 
     shards = rows.groupBy("source_no", "shard", "blocks").agg(F.sum("size"))
     quotas = sainte_lague(shards.toDF("house", "party", "house_seats", "votes")).toDF("source_no", "shard", "quota")
     return rows.join(quotas, ["source_no", "shard"], "left").fillna(0, ["quota"])
 
 
-def _selection(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _selection(keyed_docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sizes = stored(keyed(docs, "source").select(*ROW_KEY, "doc.doc_id", "doc.source", size))
+    lot = F.xxhash64("doc.doc_id", "doc.text", F.lit(recipe.seed)).alias("lot")
+    sizes = stored(keyed_docs.select(*ROW_KEY, "doc.doc_id", "doc.source", size, lot))
     block, most = recipe.block_words, recipe.max_passes
 
     shard = Window.partitionBy("source_no", "shard")
-    so_far = shard.orderBy("lot", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = shard.orderBy("lot", *ROW_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     laid_out = _with_quotas(sizes, recipe).withColumns(
         {"begin": F.sum("size").over(so_far) - F.col("size"), "shard_size": F.sum("size").over(shard)}
     )
@@ -130,7 +130,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     on the rows and the seed, not on their order or partitioning.
     """
     columns = ["doc_id", "size", "source_size", "target", "taken", "source", "passes", "spans"]
-    return _selection(docs, recipe).select(columns)
+    return _selection(keyed(docs), recipe).select(columns)
 
 
 def _text_of_spans(words: Column) -> Column:
@@ -143,10 +143,12 @@ def _text_of_spans(words: Column) -> Column:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of ``plan_mix`` itself: a document once per pass, and once more with just the text of its spans.
 
-    Documents without words add nothing to a mix, and are left out.
+    Documents without words add nothing to a mix, and are left out. Each row keeps its own further columns, also
+    where it shares its id and text with others.
     """
-    taken = stored(_selection(docs, recipe).where("taken > 0").select(*ROW_KEY, "passes", "spans"))
-    rows = once_per_key(keyed(docs, "source")).join(taken, ROW_KEY)
+    keyed_docs = keyed(docs, whole_rows=True)
+    taken = stored(_selection(keyed_docs, recipe).where("taken > 0").select(*ROW_KEY, "passes", "spans"))
+    rows = once_per_key(keyed_docs).join(taken, ROW_KEY)
 
     # Passed through a one-element array, the words are split once and not once per span.
     excerpts = F.transform(F.array(F.regexp_extract_all("doc.text", F.lit(WORD_AND_BLANKS), 0)), _text_of_spans)

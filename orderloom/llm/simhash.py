@@ -52,9 +52,9 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return text_function(lambda texts: _fingerprints(texts, shingle_words), "long", text)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _groups(keyed_docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     fingerprint = simhash("doc.text", shingle_words).alias("fingerprint")
-    rows = stored(keyed(docs).select(*ROW_KEY, F.expr("bigint(doc.doc_id) AS doc_id"), fingerprint))
+    rows = stored(keyed_docs.select(*ROW_KEY, F.expr("bigint(doc.doc_id) AS doc_id"), fingerprint))
     # Copies share a fingerprint, and however many they are, only the first of them is searched for.
     distinct = stored(rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = with_components(distinct, "node", spanning_links(distinct, max_distance), "component_id")
@@ -70,7 +70,7 @@ def near_duplicate_groups(
     words form one group. A row without an id links nothing; it joins the group of a document with the very same
     fingerprint, and otherwise has none.
     """
-    return _groups(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+    return _groups(keyed(docs), shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def remove_near_duplicates(
@@ -78,9 +78,10 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """One document of each of the ``near_duplicate_groups``, with the lowest id, and those that are in no group.
 
-    Of rows that repeat, or that share a group and an id, one stays.
+    Of rows that repeat, or that share a group and an id, one stays: the same in whatever order they are stored.
     """
-    groups = _groups(docs, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    rows = keyed(docs, whole_rows=True)
+    groups = _groups(rows, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     ungrouped = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
     kept = groups.groupBy("id", ungrouped).agg(F.min("digest").alias("digest")).select(*ROW_KEY)
-    return once_per_key(keyed(docs).join(stored(kept), ROW_KEY, "semi")).select("doc.*")
+    return once_per_key(rows.join(stored(kept), ROW_KEY, "semi")).select("doc.*")

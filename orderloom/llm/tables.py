@@ -34,14 +34,17 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
-def keyed(docs: DataFrame, *identifying: str) -> DataFrame:
+def keyed(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Each row as a struct ``doc``, where none of its names can clash, beside its ``ROW_KEY``.
 
-    The key covers ``doc_id``, ``text`` and any further ``identifying`` columns.
+    The key covers ``doc_id`` and ``text``, or with ``whole_rows`` every column.
     """
+    names = docs.columns if whole_rows else ["doc_id", "text"]
+    values = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in names]
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("doc_id", "text", *identifying).alias("digest"),
+        # The hash skips nulls, and would not notice a value that stands in a null neighbor's place.
+        F.xxhash64(*values, *map(F.isnull, values)).alias("digest"),
         F.struct("*").alias("doc"),
     )
 
