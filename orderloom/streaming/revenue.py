@@ -1,61 +1,32 @@
 """Monthly revenue and order values from the order feed, in which any line may be corrected at any time.
 
-Both follow a ledger of signed line changes: a new line enters it with +1, and a correction enters with +1 while
-the version it replaces is entered again with -1. The ledger is only appended to, so a batch writes no more than
-it changes, and totals follow by adding up signs. Nothing is ever too late.
+Both keep each line's latest message in the stream's state, and pass on signed changes: a new line counts with +1,
+and a correction counts with +1 while the version it replaces counts again with -1. Totals follow by adding up signs.
+So a batch looks up only its own lines, and nothing is ever too late.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.functions.dates import month_text
-from orderloom.modeling.feed import VERSION, latest_messages
-from orderloom.operators.joins import lookup
-from orderloom.operators.survivors import latest_rows
+from orderloom.modeling.feed import VERSION
 from orderloom.reports.orders import NET_BANDS
 from orderloom.runtime import materialize
 from orderloom.sources.namespace import Draft, Tables
-from orderloom.streaming.runner import StreamJob, running_totals
+from orderloom.streaming.runner import StreamJob, as_changes, running_totals
 
 MONTHLY_REVENUE = "monthly_revenue"
-MONTHLY_LEDGER = "monthly_revenue_ledger"
 ORDER_VALUES = "order_values"
-ORDER_LEDGER = "order_value_ledger"
-
-ID_RANGES = 64
-
-
-def _near_row_ids(lines: DataFrame) -> Column:
-    """A few tight ranges around the lines' row ids, so that an old correction opens only its own part of a ledger."""
-    lowest, highest = lines.agg(F.min("row_id"), F.max("row_id")).first()
-    width = ((highest or 0) - (lowest or 0)) // ID_RANGES + 1
-    ranges = lines.groupBy(F.expr(f"row_id div {width}")).agg(F.min("row_id"), F.max("row_id")).collect()
-    return reduce(or_, (F.col("row_id").between(first, last) for _, first, last in ranges), F.lit(False))
-
 
-def record_changes(draft: Draft, ledger: str, messages: DataFrame) -> DataFrame:
-    """Append to the ledger what a batch changes, and return those rows. Stale and repeated messages change nothing."""
-    offered = latest_messages(messages).withColumn("sign", F.lit(1))
-    if ledger not in draft:
-        return draft.append(ledger, offered)
 
-    offered = materialize(offered)
-    entered = draft.read(ledger).where(_near_row_ids(offered) & (F.col("sign") == 1))
-    current = latest_rows(lookup(entered, offered.select("row_id"), "row_id", "left_semi"), "row_id", VERSION)
+def line_changes(feed: DataFrame, *columns: Column | str) -> DataFrame:
+    """The signed changes to some columns of the feed's lines. Stale and repeated messages change nothing."""
+    return as_changes(feed.where("row_id IS NOT NULL"), ["row_id"], F.max_by(F.struct(*columns), F.struct(*VERSION)))
 
-    old = current.withColumn("sign", F.lit(-1)).select("row_id", F.struct(offered.columns).alias("old"))
-    pairs = offered.select("row_id", F.struct(offered.columns).alias("new")).join(old, "row_id", "left")
-    newer = pairs.where("old IS NULL OR (old.sent_at, old.feed_id) < (new.sent_at, new.feed_id)")
-    return draft.append(ledger, newer.selectExpr("inline(array_compact(array(new, old)))"))
 
-
-def _update_months(draft: Draft, messages: DataFrame) -> None:
-    changes = record_changes(draft, MONTHLY_LEDGER, messages).where("order_date IS NOT NULL")
-    signed = changes.withColumn("month", month_text("order_date")).selectExpr(
+def _update_months(draft: Draft, changes: DataFrame) -> None:
+    signed = changes.where("month IS NOT NULL").selectExpr(
         "month",
         "sign AS line_count",
         "sign * gross AS gross_revenue",
@@ -72,8 +43,8 @@ def _update_months(draft: Draft, messages: DataFrame) -> None:
 def monthly_revenue_job(feed: DataFrame, target: str) -> StreamJob:
     """Keep gross and net revenue per order month current from a stream of feed messages."""
     amounts = measures.gross().alias("gross"), measures.net().alias("net")
-    messages = feed.select("row_id", *VERSION, "order_date", *amounts)
-    return StreamJob(MONTHLY_REVENUE, messages, _update_months, target)
+    changes = line_changes(feed, month_text("order_date").alias("month"), *amounts)
+    return StreamJob(MONTHLY_REVENUE, changes, _update_months, target, chained=True)
 
 
 def current_months(tables: Tables) -> DataFrame:
@@ -81,22 +52,21 @@ def current_months(tables: Tables) -> DataFrame:
     return tables.read(MONTHLY_REVENUE).drop("gross_lines", "net_lines")
 
 
-def _update_orders(draft: Draft, messages: DataFrame) -> None:
-    has_history = ORDER_LEDGER in draft
-    entries = record_changes(draft, ORDER_LEDGER, messages).where("order_id IS NOT NULL")
-    if has_history:
-        entries = lookup(draft.read(ORDER_LEDGER), entries.select("order_id").distinct(), "order_id", "left_semi")
-
-    products = entries.groupBy("order_id", "product_id").agg(
-        F.expr("sum(sign) AS lines"), F.expr("sum(sign * net) AS net"), F.expr("sum(nvl2(net, sign, 0)) AS net_lines")
-    )
+def _changed_orders(feed: DataFrame) -> DataFrame:
+    """The present totals of the orders that a batch touches, by way of the totals of each of their products."""
+    lines = line_changes(feed, "order_id", "product_id", measures.net().alias("net")).where("order_id IS NOT NULL")
+    totals = F.expr("struct(sum(sign) AS lines, sum(sign * net) AS net, sum(nvl2(net, sign, 0)) AS net_lines)")
+    products = as_changes(lines, ["order_id", "product_id"], totals)
     orders = products.groupBy("order_id").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("count_if(product_id IS NOT NULL AND lines > 0) AS product_count"),
-        F.expr("if(sum(net_lines) > 0, sum(net), NULL) AS order_value"),
+        F.expr("sum(sign * lines) AS line_count"),
+        F.expr("sum(if(product_id IS NOT NULL AND lines > 0, sign, 0)) AS product_count"),
+        F.expr("if(sum(sign * net_lines) > 0, sum(sign * net), NULL) AS order_value"),
     )
-    changed = materialize(orders.withColumn("value_segment", NET_BANDS.label("order_value")))
-    draft.upsert(ORDER_VALUES, changed, "order_id", keep="line_count > 0")
+    return orders.withColumn("value_segment", NET_BANDS.label("order_value"))
+
+
+def _update_orders(draft: Draft, changed: DataFrame) -> None:
+    draft.upsert(ORDER_VALUES, materialize(changed), "order_id", keep="line_count > 0")
 
 
 def order_values_job(feed: DataFrame, target: str) -> StreamJob:
@@ -104,8 +74,7 @@ def order_values_job(feed: DataFrame, target: str) -> StreamJob:
 
     A batch upserts the orders that it changed into ``order_values``, and removes those that it left without lines.
     """
-    messages = feed.select("row_id", *VERSION, "order_id", "product_id", measures.net().alias("net"))
-    return StreamJob(ORDER_VALUES, messages, _update_orders, target)
+    return StreamJob(ORDER_VALUES, _changed_orders(feed), _update_orders, target, chained=True)
 
 
 def current_orders(tables: Tables) -> DataFrame:

@@ -4,23 +4,27 @@ A batch's tables and its number are published together. If the stream stops afte
 checkpoint, the batch is delivered again, recognized by its number and passed over.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom import files, schemas
 from orderloom.errors import RefusedError
-from orderloom.runtime import small_table
+from orderloom.runtime import overriding, small_table
 from orderloom.sources.namespace import Draft, Namespace
 from orderloom.sources.tables import table_path
 
 # A backlog is worked off in batches of about this size, so that a stop never costs more than one of them.
 MAX_BATCH_BYTES = 16 * 2**30
 
+# By default Spark refuses to aggregate an aggregate, whose updates would count as further rows or fall behind a
+# watermark. No stream here has a watermark, and ``as_changes`` takes back what each update replaces.
+REFUSE_CHAINED_AGGREGATES = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that are in a folder or arrive there later. ``path`` may also be one file."""
@@ -36,12 +40,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how to ``apply`` one of its batches to the namespace in ``target``."""
+    """A stream, and how to ``apply`` one of its batches to the namespace in ``target``.
+
+    ``chained`` declares that the stream passes one aggregate on to another through ``as_changes``.
+    """
 
     name: str
     stream: DataFrame
     apply: Callable[[Draft, DataFrame], None]
     target: str
+    chained: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream from its checkpoint, which is kept in the target.
@@ -50,7 +58,8 @@ class StreamJob:
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._publish_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.target}/_streams/{self.name}").start()
+        with overriding(self.stream.sparkSession, {REFUSE_CHAINED_AGGREGATES: "false"} if self.chained else {}):
+            return writer.option("checkpointLocation", f"{self.target}/_streams/{self.name}").start()
 
     def catch_up(self) -> Namespace:
         """Work off all that has arrived and return the published tables, which are empty if nothing ever has."""
@@ -89,6 +98,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("is_first").drop("is_first")
 
 
+def as_changes(stream: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Aggregate a stream to one struct ``value`` per key, and report how each batch changes it.
+
+    A changed key yields the fields of its new value with a ``sign`` of 1, and those of its old value, if it had one,
+    with -1. Rows are merged before the shuffle, and a key's state gains one value for each batch that mentions it,
+    however many rows do.
+    """
+    values = stream.groupBy(*keys).agg(F.struct(F.count("*").alias("rows_so_far"), value.alias("value")).alias("entry"))
+    history = values.groupBy(*keys).agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
+    pairs = history.selectExpr(*keys, "entries[0].value AS new", "get(entries, 1).value AS old")
+    changed = pairs.where("new IS DISTINCT FROM old").selectExpr(*keys, "stack(2, 1, new, -1, old) AS (sign, value)")
+    return changed.where("value IS NOT NULL").select(*keys, "value.*", "sign")
+
+
 def running_totals(draft: Draft, table: str, changes: DataFrame, key: str) -> DataFrame:
     """The stored totals of a small table, if it exists yet, plus a batch's changes to them."""
     if table in draft:

@@ -207,6 +207,33 @@ def test_a_correction_moves_its_line_and_a_stale_one_does_not(
         assert rows_of(current(make_job(inbox.stream, target).catch_up())) == expected
 
 
+@pytest.mark.parametrize(
+    ("make_job", "current", "expected"),
+    [
+        (revenue.monthly_revenue_job, revenue.current_months, ("2015-01", 500, 50_200, 50_200)),
+        (revenue.order_values_job, revenue.current_orders, ("O1", 500, 1, 50_200, "High")),
+    ],
+    ids=["months", "orders"],
+)
+def test_a_flood_of_corrections_to_one_line_touches_only_its_state(
+    spark, tmp_path, target, make_job, current, expected
+):
+    inbox = Inbox(spark, tmp_path, schemas.FEED)
+    inbox.receive(arrow_table([message(number, number) for number in range(500)], schemas.FEED))
+    job = make_job(inbox.stream, target)
+    job.catch_up()
+
+    inbox.receive(arrow_table([message(2000 - age, 7, quantity=3 + age) for age in range(1000)], schemas.FEED))
+    running = job.start()
+    running.awaitTermination()
+    [batch] = running.recentProgress
+    assert {state.numRowsUpdated for state in batch.stateOperators} == {1}
+    tables = Namespace(spark, target)
+    assert list(tables) == [job.name]
+    assert rows_of(current(tables)) == [expected]
+    assert spark.conf.get(runner.REFUSE_CHAINED_AGGREGATES) == "true"
+
+
 def test_streamed_files_are_loaded_once_also_beside_a_batch_load(spark, tmp_path, target, monkeypatch):
     # The record "bad" is made up to be rejected.
     folder = write_files(tmp_path / "inbox", {"a.csv": csv_file(csv_record(1), "bad")})
