@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.linking import in_tiles, unite
+from orderloom.llm.linking import in_tiles, unite_by_matrix
 from orderloom.llm.tables import stored
 from orderloom.operators.components import with_components
 from orderloom.operators.joins import lookup
@@ -28,6 +28,12 @@ PRODUCT_ROWS = 512
 # Covers the rounding in a bound's own single-precision arithmetic.
 ROUNDING = 1e-5
 
+# Among near copies this share of all pairs or more is possible, and their cosines are computed as one product.
+DENSE_SHARE = 0.25
+
+# How a product rounds depends on its shape, so it does not decide a cosine this close to the threshold.
+NEAR_TIE = 1e-10
+
 USABLE = """
     label IS NOT NULL AND exists(vector, value -> value != 0)
     AND forall(vector, value -> value IS NOT NULL AND abs(value) < double('infinity'))
@@ -69,6 +75,23 @@ def _products(one: np.ndarray, other: np.ndarray | None) -> Iterator[tuple[np.nd
             yield one[top : top + PRODUCT_ROWS], columns[left : left + PRODUCT_ROWS], other is None and left == top
 
 
+def _confirmed(one: np.ndarray, other: np.ndarray, possible: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which of the ``possible`` pairs of two sets of vectors reach the threshold in double precision."""
+    lengths = np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
+    close = np.zeros(possible.shape, bool)
+    if np.count_nonzero(possible) >= DENSE_SHARE * possible.size:
+        cosines = one @ other.T
+        cosines /= lengths
+        close = possible & (cosines > min_cosine + NEAR_TIE)
+        possible = possible & ~close & (cosines >= min_cosine - NEAR_TIE)
+
+    pairs = np.flatnonzero(possible)
+    for part in np.array_split(pairs, len(pairs) * one.shape[1] // BLOCK_VALUES + 1):
+        rows, columns = np.divmod(part, len(other))
+        close[rows, columns] = np.vecdot(one[rows], other[columns]) / lengths[rows, columns] >= min_cosine
+    return close
+
+
 def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each linked vector of a tile, its links there and the lowest vector that they connect it to."""
     tile = tile.sort_by("node")
@@ -76,22 +99,22 @@ def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     vectors = tile["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(tile), -1)
     # Scaling by a power of two changes no cosine, and keeps the squares of extreme components in range.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    norms = np.linalg.norm(vectors, axis=1)
-    quantized = quantize(vectors / norms[:, None])
+    quantized = quantize(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
     is_low = tile["block"].to_numpy() == tile["low"].to_numpy()
     second = None if tile["low"][0] == tile["high"][0] else np.flatnonzero(~is_low)
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for rows, columns, is_square in _products(np.flatnonzero(is_low), second):
         possible = cosine_bounds(quantized, rows, columns) >= min_cosine
-        pairs = np.flatnonzero(np.triu(possible, 1) if is_square else possible)
-        for part in np.array_split(pairs, len(pairs) * vectors.shape[1] // BLOCK_VALUES + 1):
-            one, other = rows[part // len(columns)], columns[part % len(columns)]
-            close = np.vecdot(vectors[one], vectors[other]) / (norms[one] * norms[other]) >= min_cosine
-            one, other = one[close], other[close]
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            unite(roots, one, other)
+        possible = np.triu(possible, 1) if is_square else possible
+        if not possible.any():
+            continue
+        in_rows, in_columns = possible.any(axis=1), possible.any(axis=0)
+        rows, columns, possible = rows[in_rows], columns[in_columns], possible[in_rows].compress(in_columns, axis=1)
+        close = _confirmed(vectors[rows], vectors[columns], possible, min_cosine)
+        links[rows] += (close * copies[columns]).sum(axis=1)
+        links[columns] += (close * copies[rows, None]).sum(axis=0)
+        unite_by_matrix(roots, rows, columns, close)
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 

@@ -31,3 +31,14 @@ def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while ((above := roots[roots]) != roots).any():
             roots[:] = above
+
+
+def unite_by_matrix(roots: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+    """``unite`` for a matrix of links between two lists of places, without listing its pairs.
+
+    In each step every place follows one link that leaves its set, which at least halves the sets that have any.
+    """
+    while (apart := linked & (roots[rows, None] != roots[columns])).any():
+        for places, partners, leaving in ((rows, columns, apart), (columns, rows, apart.T)):
+            leaves = leaving.any(axis=1)
+            unite(roots, places[leaves], partners[leaving[leaves].argmax(axis=1)])

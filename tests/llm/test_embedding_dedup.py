@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from orderloom.llm.embedding_dedup import cosine_bounds, near_duplicate_vectors, quantize
+from orderloom.llm.linking import unite_by_matrix
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, lowest_reachable
 
@@ -38,6 +39,24 @@ def test_links_around_the_threshold_match_all_pairs(spark, without_broadcast, bl
     assert_same_rows(near_duplicate_vectors(table, block_values=block_values).collect(), expected)
 
 
+@pytest.mark.parametrize(("min_cosine", "links"), [(0.96, 5), (np.nextafter(0.96, 1), 2)])
+def test_a_cosine_on_the_threshold_links_and_the_next_below_does_not(spark, min_cosine, links):
+    vectors = [[x * scale, y * scale] for x, y in ((3.0, 4.0), (4.0, 3.0)) for scale in (1, 2, 4)]
+    table = documents(spark, [(number, vector, 1) for number, vector in enumerate(vectors)], SCHEMA)
+    assert rows_of(near_duplicate_vectors(table, min_cosine), "n_links") == [(links,)] * 6
+
+
+@pytest.mark.parametrize("share", [0, 0.01, 0.03, 1])
+def test_a_matrix_of_links_unites_all_that_it_connects(share):
+    random = np.random.default_rng(0)
+    rows, columns = np.split(random.permutation(200), [80])
+    linked = np.zeros((200, 200), bool)
+    linked[np.ix_(rows, columns)] = between = random.random((80, 120)) < share
+    roots = np.arange(200)
+    unite_by_matrix(roots, rows, columns, between)
+    assert roots.tolist() == lowest_reachable(range(200), linked | linked.T)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, -float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2, 10)]
