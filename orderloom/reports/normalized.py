@@ -4,7 +4,7 @@ They differ from their namesakes at line prices on purpose: products go by name,
 and margins, priorities and value segments follow rules of their own. ``amounts`` come from ``product_amounts``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
@@ -19,6 +19,7 @@ from orderloom.reports.returns import confirmed, order_counts, return_rates, wit
 
 # What each column adds to total_level when it is totalled over.
 TOTAL_LEVELS = {"continent": 4, "category": 2, "year": 1}
+GRAND_TOTAL = sum(TOTAL_LEVELS.values())
 
 
 def priced_lines(warehouse: Warehouse) -> DataFrame:
@@ -90,18 +91,43 @@ def order_segments(warehouse: Warehouse, bands: ValueBands = GROSS_BANDS) -> Dat
     return orders.withColumn("value_segment", bands.label("order_value"))
 
 
+def _with_repeats(cells: DataFrame) -> DataFrame:
+    """Add ``repeats``, with a bit for each total level at which another cell of the order already counts for it.
+
+    Every subset of the three columns leads one of their rotations, so three sorts bring all repeats side by side.
+    """
+    columns = list(TOTAL_LEVELS)
+    cells = cells.withColumn("repeats", F.lit(0))
+    for turn in range(len(columns)):
+        rotated = columns[turn:] + columns[:turn]
+        in_order = Window.partitionBy("order_id").orderBy(*rotated)
+        is_repeat, level = F.row_number().over(in_order) > 1, GRAND_TOTAL
+        repeats = F.col("repeats") if turn else F.shiftleft(is_repeat.cast("int"), level)
+        for column in rotated[:-1]:
+            is_repeat &= F.lag(column).over(in_order).eqNullSafe(F.col(column))
+            level -= TOTAL_LEVELS[column]
+            repeats += F.shiftleft(is_repeat.cast("int"), level)
+        cells = cells.withColumn("repeats", repeats)
+    return cells
+
+
 def sales_subtotals(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     """Orders, confirmed returns and net revenue by continent, category and year, with every subtotal.
 
     A ``cube`` with distinct counts would shuffle every line many times over. Here lines are reduced to the few
-    cells of each order and brought together by order, so the eight levels are formed without a further shuffle.
+    cells of each order, of which one counts for it in each subtotal. That makes the counts additive, so the eight
+    levels are formed only after the orders are summed up.
     """
     lines = warehouse.described_lines(["continent"], ["category", "unit_price"])
     cells = lines.withColumn("year", F.year("order_date")).groupBy("order_id", *TOTAL_LEVELS)
     cells = cells.agg(F.sum(measures.net()).alias("net"))
 
-    flagged = with_return_flag(cells.repartition("order_id"), confirmed(returns))
-    levels = flagged.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(sum(TOTAL_LEVELS.values())))))
+    flagged = with_return_flag(_with_repeats(cells), confirmed(returns))
+    sums = flagged.groupBy(*TOTAL_LEVELS, "repeats").agg(*order_counts(), F.sum("net").alias("net"))
+    levels = sums.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(GRAND_TOTAL))))
     shown = [F.expr(f"if(total_level & {bit} = 0, {column}, NULL) AS {column}") for column, bit in TOTAL_LEVELS.items()]
-    orders = levels.groupBy("order_id", "is_returned", "total_level", *shown).agg(F.sum("net").alias("net"))
-    return orders.groupBy("total_level", *TOTAL_LEVELS).agg(*order_counts(), F.sum("net").alias("net_revenue"))
+    counts = [
+        F.expr(f"sum(if(getbit(repeats, total_level) = 0, {count}, 0)) AS {count}")
+        for count in ("total_orders", "returned_orders")
+    ]
+    return levels.groupBy("total_level", *shown).agg(*counts, F.sum("net").alias("net_revenue"))

@@ -1,5 +1,6 @@
 """The business reports on a few lines whose answers were worked out by hand, and the plans behind them."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -8,10 +9,11 @@ import pytest
 from orderloom import schemas
 from orderloom.modeling.normalized import build_normalized
 from orderloom.named_queries import QUERIES
+from orderloom.plain_sql import plain_sql
 from orderloom.reports import orders, profit, revenue, volume
 from orderloom.reports.amounts import line_amounts
 from orderloom.sources.tables import copy_tables
-from tests.helpers import assert_same_rows, line, plan_of, rows_of, table, write_tables
+from tests.helpers import assert_same_rows, line, plan_of, rows_of, run_sql, table, write_tables
 
 TEXAS = {"city": "Paris", "state": "Texas", "country": "United States", "continent": "America"}
 FRANCE = {"city": "Paris", "state": "Ile-de-France", "country": "France", "continent": "Europe"}
@@ -194,3 +196,26 @@ def test_subtotals_of_the_worked_example(spark, worked_example):
         (None, 2016, 1, 0, 90),
         (None, None, 5, 1, 1690),
     ]
+
+
+def test_subtotals_count_each_order_once_without_holding_it_once_per_level(spark, tmp_path):
+    pick = random.Random(0).choice
+    choices = {
+        "order_id": [None, *(f"O{n}" for n in range(40))],
+        "order_date": [None, "2014-01-01", "2015-01-01"],
+        "product_id": [None, "P1", "P2"],
+        "location_id": [None, 1, 2],
+    }
+    lines = [line(transaction_id=n, **{name: pick(values) for name, values in choices.items()}) for n in range(200)]
+    tables = {
+        "wh_transaction": lines,
+        "wh_product": [line(product_id=f"P{n}", sub_category_id=n) for n in (1, 2)],
+        "wh_location": [line(location_id=n, continent=f"Continent {n}") for n in (1, 2)],
+        "wh_sub_category": [line(sub_category_id=n, category_id=n) for n in (1, 2)],
+        "wh_category": [line(category_id=n, category=f"Category {n}") for n in (1, 2)],
+        "order_returns": [{"order_id": order, "returned": "Yes"} for order in choices["order_id"][::3]],
+    }
+    query, source = QUERIES["warehouse_subtotals"], write_tables(tmp_path, tables)
+    subtotals = query(spark, source)
+    assert not [step for step in plan_of(subtotals).splitlines() if "total_level" in step and "order_id" in step]
+    assert_same_rows(subtotals.collect(), run_sql(source, plain_sql(query))[1])
