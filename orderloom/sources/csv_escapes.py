@@ -1,18 +1,21 @@
 """CSV as databases dump it: a backslash escapes the next character, and a record may span several lines.
 
 Files are still read in blocks by many tasks. Whether a line ends its record follows from the number of quotes before
-it in its file, which is added up within each block and then across blocks.
+it in its file, which is added up while a block is read and then across blocks. Only the lines of records that span
+several are shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VarcharType
+from pyspark.sql.types import StructType, VarcharType
 
 from orderloom.operators.joins import lookup
 from orderloom.runtime import materialize
-from orderloom.sources.csv_files import stored_with_line_numbers
+from orderloom.sources.csv_files import BLOCK, block_shifts, with_file_names, with_positions
 from orderloom.sources.csv_records import BAD_ENCODING, BROKEN_QUOTING, WRONG_FIELD_COUNT, Layout
 
 BLOCK_LINES = 50_000
@@ -24,14 +27,58 @@ _FIELD_AND_COMMA = r'(?s)\G("(?:[^"\\]++|\\.|"")*+"|(?:[^",\\]++|\\.)*+),'
 _ESCAPE_OR_PLAIN = r'(?s)\\.|""|[^"\\]++'
 
 
-def _with_earlier(lines: DataFrame, aggregate: Callable[[Column | str], Column], value: Column) -> DataFrame:
-    """Add the aggregate of a value over a file's earlier lines, in two parts: ``in_blocks`` and ``in_block``."""
-    frame = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(*frame)
-    earlier_lines = Window.partitionBy("file_path", "block").orderBy("line_no").rowsBetween(*frame)
-    totals = lines.groupBy("file_path", "block").agg(aggregate(value).alias("total"))
-    blocks = materialize(totals.withColumn("in_blocks", aggregate("total").over(earlier_blocks)).drop("total"))
-    return lookup(lines, blocks, ["file_path", "block"]).withColumn("in_block", aggregate(value).over(earlier_lines))
+def _with_running_marks(lines: DataFrame) -> DataFrame:
+    """Add the ``parity`` of the quotes that a line's task read before it, and if it ``continues`` the last line."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parity, continues = [0], [False]
+        for batch in batches:
+            parity = np.cumsum(np.append(parity[-1], batch["quotes"]), dtype=np.int64) % 2
+            continues = np.append(continues[-1], batch["is_continued"])
+            batch = batch.append_column("parity", pa.array(parity[:-1]))
+            yield batch.append_column("continues", pa.array(continues[:-1]))
+
+    return lines.mapInArrow(marked, StructType([*lines.schema, *StructType.fromDDL("parity long, continues boolean")]))
+
+
+def _with_record_bounds(lines: DataFrame) -> DataFrame:
+    """Store lines that are still in scan order, each with its ``line_no`` and if it ``is_first`` or ``is_last``."""
+    bare = F.regexp_replace("line_text", r"(?s)\\.", "")
+    marks = {"quotes": F.regexp_count(bare, F.lit('"')), "is_continued": bare.endswith("\\")}
+    stored = materialize(with_positions(_with_running_marks(lines.withColumns(marks))))
+
+    totals = [
+        "sum(quotes) AS quotes",
+        "min_by(parity, position) AS parity",
+        "max_by(is_continued, position) AS is_continued",
+    ]
+    in_file = Window.partitionBy("file_path").orderBy("block_start")
+    # What a task read before a block is not what precedes it in its file; the block's own first parity cancels that.
+    blocks = block_shifts(stored, *map(F.expr, totals)).select(
+        *BLOCK,
+        "first",
+        "shift",
+        (F.sum("quotes").over(in_file) - F.col("quotes") + F.col("parity")).alias("carried"),
+        F.lag("is_continued", default=False).over(in_file).alias("first_continues"),
+    )
+    return lookup(stored, materialize(blocks), BLOCK).selectExpr(
+        "file_path",
+        "position + shift AS line_no",
+        "line_text",
+        "(carried + parity) % 2 = 0 AND NOT if(position = first, first_continues, continues) AS is_first",
+        "(carried + parity + quotes) % 2 = 0 AND NOT is_continued AS is_last",
+    )
+
+
+def _with_first_line(lines: DataFrame) -> DataFrame:
+    """Add the ``first_line`` of each line's record, looked for within a block of lines and then in earlier blocks."""
+    lines = lines.withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
+    start = F.max(F.expr("if(is_first, line_no, NULL)"))
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("file_path", "block").agg(start.alias("start"))
+    blocks = materialize(starts.withColumn("start", F.max("start").over(earlier_blocks)))
+    in_block = start.over(Window.partitionBy("file_path", "block").orderBy("line_no"))
+    return lookup(lines, blocks, ["file_path", "block"]).withColumn("first_line", F.coalesce(in_block, "start"))
 
 
 def joined_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -40,20 +87,16 @@ def joined_records(lines: DataFrame, layout: Layout) -> DataFrame:
     After an unclosed quote a record runs on until the next one. Beyond more lines than its fields could hold, it is
     cut, and every further part ``is_cut``.
     """
-    bare = F.regexp_replace("line_text", r"(?s)\\.", "")
-    marks = {"quotes": F.regexp_count(bare, F.lit('"')), "is_continued": bare.endswith("\\")}
-    lines = stored_with_line_numbers(lines.withColumns(marks)).withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
-
-    is_last = "(coalesce(in_blocks, 0) + coalesce(in_block, 0) + quotes) % 2 = 0 AND NOT is_continued AS is_last"
-    lines = _with_earlier(lines, F.sum, F.col("quotes")).selectExpr(*lines.columns, is_last)
+    lines, is_whole = _with_record_bounds(lines), F.expr("is_first AND is_last")
     most_lines = 1 + sum(field.dataType.length for field in layout.schema if isinstance(field.dataType, VarcharType))
-    placed = _with_earlier(lines, F.max, F.expr("if(is_last, line_no, 0)")).selectExpr(
-        "*", "greatest(in_blocks, in_block, 0) + 1 AS first_line", f"(line_no - first_line) div {most_lines} AS part"
-    )
+    part = F.expr(f"(line_no - first_line) div {most_lines} AS part")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    records = placed.groupBy("file_path", "file_name", "first_line", "part")
-    records = records.agg(F.min("line_no").alias("line_no"), text.alias("line_text"))
-    return records.withColumn("is_cut", F.col("part") > 0).drop("first_line", "part")
+    joined = _with_first_line(lines.where(~is_whole)).groupBy("file_path", "first_line", part)
+    joined = joined.agg(F.min("line_no").alias("line_no"), text.alias("line_text"))
+
+    columns = ["file_path", "line_no", "line_text"]
+    whole = lines.where(is_whole).selectExpr(*columns, "false AS is_cut")
+    return whole.union(joined.selectExpr(*columns, "part > 0 AS is_cut"))
 
 
 def _character(token: Column) -> Column:

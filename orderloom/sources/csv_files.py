@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from orderloom import files
 from orderloom.operators.joins import lookup
-from orderloom.runtime import materialize
 
 # Lines end at a line feed only, so a carriage return before it is data.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -62,9 +61,3 @@ def with_line_numbers(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Give rows their ``line_no`` in place of block and position, by a stored table of ``block_shifts``."""
     numbered = lookup(rows, blocks.select(*BLOCK, "shift"), BLOCK).withColumn("line_no", F.expr("position + shift"))
     return numbered.drop("block_start", "position", "shift")
-
-
-def stored_with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Store lines that are still in scan order, and add their ``file_name`` and ``line_no``."""
-    stored = materialize(with_file_names(with_positions(lines)))
-    return with_line_numbers(stored, materialize(block_shifts(stored)))

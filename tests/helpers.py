@@ -136,6 +136,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """Compute a DataFrame, and count the rows that all of its shuffles write."""
+
+    def written(step):
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(at)) for at in range(step.children().size()))
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_frames(monkeypatch):
     """Record the DataFrames that are written as Parquet within the block, to tables or to scratch space."""

@@ -22,7 +22,17 @@ from orderloom.sources.csv_loads import (
 from orderloom.sources.csv_records import BAD_ENCODING, BROKEN_QUOTING, SALES_LAYOUT, WRONG_FIELD_COUNT
 from orderloom.sources.namespace import Namespace
 from orderloom.sources.tables import read_table
-from tests.helpers import Stopped, csv_file, csv_record, rows_of, settings, watched_writes, write_files, written_frames
+from tests.helpers import (
+    Stopped,
+    csv_file,
+    csv_record,
+    rows_of,
+    settings,
+    shuffled_rows,
+    watched_writes,
+    write_files,
+    written_frames,
+)
 
 ISO_DATES = {"order_date": "2015-01-05", "ship_date": "2015-01-09"}
 
@@ -250,3 +260,36 @@ def test_records_may_span_lines_and_blocks_and_hold_escapes(spark, inbox, target
     assert rows_of(loaded.read("staged_sales"), "row_id", "product_name") == list(enumerate(names.values()))
     reasons = [("a.csv", BROKEN_QUOTING)] * 2 + [("b.csv", WRONG_FIELD_COUNT)]
     assert rows_of(loaded.read("staged_sales_quarantine"), "file_name", "reason") == reasons
+
+
+def test_only_records_that_span_lines_are_shuffled(spark, inbox):
+    text = csv_file(*map(csv_record, range(1000)), csv_record(1000, product_name='"two\nlines"'))
+    (lines,) = csv_files.scan_new_files(spark, write_files(inbox, {"a.csv": text}), None)
+    records = csv_escapes.joined_records(lines, SALES_LAYOUT)
+    assert records.count() == 1002
+    assert 0 < shuffled_rows(records) <= 4
+
+
+def test_records_are_found_wherever_tasks_and_batches_cut_the_files(spark, inbox, monkeypatch):
+    monkeypatch.setattr(csv_escapes, "BLOCK_LINES", 4)
+    shapes = ["plain", "", '"a\n\nb"', "a\\\nb\\\n", 'a\\"b', '"a\n","\n""b"', "a\\\\", '"' + "long\n" * 30 + '"']
+    contents, expected = {}, []
+    for seed, last in enumerate(['"unclosed', "continued\\", "plain"]):
+        records = [*random.Random(seed).choices(shapes, k=40), last]
+        contents[f"{seed}.csv"], line_no = "\n".join(records), 1
+        for record in records:
+            expected.append((f"{seed}.csv", line_no, record))
+            line_no += 1 + record.count("\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
+        (lines,) = csv_files.scan_new_files(spark, write_files(inbox, contents), None)
+        scanned = lines.coalesce(2).localCheckpoint()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = csv_files.with_file_names(csv_escapes.joined_records(scanned, SALES_LAYOUT))
+    assert sorted(rows_of(found, "file_name", "line_no", "line_text")) == expected
+
+
+def test_a_multiline_load_sets_aside_bytes_that_are_no_text(spark, inbox, target):
+    text = csv_file(csv_record(1), csv_record(2, city="?")).encode().replace(b"?", b"\xff")
+    loaded = load_multiline_sales(spark, write_files(inbox, {"a.csv": text}), target)
+    assert rows_of(loaded.read("staged_sales"), "row_id") == [(1,)]
+    assert rows_of(loaded.read("staged_sales_quarantine"), "line_no", "reason") == [(3, BAD_ENCODING)]
