@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.operators.joins import lookup, measured
+from orderloom.operators.joins import measured, sparse_lookup
 from orderloom.operators.survivors import latest_rows
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.namespace import Draft, Namespace
@@ -47,7 +47,7 @@ def merged_lines(staged: DataFrame, feed: DataFrame) -> DataFrame:
     latest = materialize(latest_messages(feed.select(columns)))
     offers = latest.select("row_id", F.struct(*VERSION).alias("offered"))
     is_replaced = F.expr("offered IS NOT NULL AND (feed_id IS NULL OR struct(sent_at, feed_id) <= offered)")
-    compared = lookup(staged, offers, "row_id", "left").withColumn("is_replaced", is_replaced)
+    compared = sparse_lookup(staged, offers, "row_id").withColumn("is_replaced", is_replaced)
 
     kept = compared.where("NOT is_replaced").selectExpr(*columns, "'kept' AS merge_action")
     matched = compared.where("offered IS NOT NULL").groupBy("row_id").agg(F.bool_or("is_replaced").alias("replaces"))

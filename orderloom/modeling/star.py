@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.modeling import locations, products
 from orderloom.modeling.keys import ForeignKey, PrimaryKey, duplicate_keys, enforce_keys, refuse_conflicts
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, sparse_lookup
 from orderloom.runtime import materialize, run_together
 from orderloom.sources.namespace import Draft, Namespace, Tables
 
@@ -53,7 +53,7 @@ def screen_lines(sales: DataFrame, sub_categories: DataFrame) -> tuple[DataFrame
     their columns. The other dimensions need no join, as they hold every non-null key of these very lines.
     """
     shared_ids = materialize(duplicate_keys(sales, "row_id"))
-    lines = lookup(_with_faults(sales, sub_categories), shared_ids, "row_id", "left", profile=sales)
+    lines = _with_faults(sparse_lookup(sales, shared_ids, "row_id"), sub_categories)
     is_clear = F.expr("fault IS NULL AND row_count IS NULL")
 
     versions = materialize(lines.where(~is_clear).groupBy(*sales.columns, "fault").agg(F.count("*").alias("copies")))

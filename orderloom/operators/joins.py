@@ -15,6 +15,10 @@ MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes more salts than partitions to fill them evenly.
 SALTS_PER_PARTITION = 4
 
+# A Bloom filter of 64-bit words with three bits a key lets about 4% of other keys pass, and more once it is full.
+FILTER_KEYS_PER_WORD = 8
+MAX_FILTER_WORDS = 2**21
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which for stored tables comes from their file sizes."""
@@ -74,3 +78,34 @@ def lookup(
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be in a stored table and those whose key is not.
+
+    A Bloom filter of bounded size is broadcast in place of the table. Keys must compare exactly, and ``rows`` must
+    be the same each time it is read.
+    """
+    words = min(table.count() // FILTER_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    shared_type = rows.select(key).union(table.select(key)).schema[0].dataType
+    hashed = F.xxhash64(F.col(key).cast(shared_type))
+    first, second, third = (
+        F.call_function("shiftleft", F.expr("1L"), F.shiftright(hashed, at).bitwiseAND(63)) for at in (0, 6, 12)
+    )
+    word, bits = F.pmod(F.shiftright(hashed, 18), F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
+
+    known = table.dropna(subset=key).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(materialize(known)), word == F.col("_word"), "left")
+    may_match = F.isnotnull(key) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_match).select(rows.columns), probed.where(~may_match).select(rows.columns)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in a stored table that matches few of the rows. Only those that may match are shuffled.
+
+    ``rows`` is read more than once, so it should be cheap to compute.
+    """
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return lookup(rows, table, key, "left")
+    candidates, others = sift(rows, table, key)
+    return lookup(candidates, table, key, "left").unionByName(others, allowMissingColumns=True)
