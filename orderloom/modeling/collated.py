@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.modeling import normalized
 from orderloom.modeling.keys import UniqueKey, enforce_keys
-from orderloom.modeling.products import CATEGORY_PATH, PRODUCT_VALUES
+from orderloom.modeling.products import CATEGORY_PATH, PRODUCT_VALUES, first_line_candidates
 from orderloom.operators.collation import COLLATION, smallest_matches
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, sparse_lookup
 from orderloom.operators.survivors import nulls_last
 from orderloom.runtime import materialize, run_together
 from orderloom.schemas import PLACE
@@ -36,22 +36,32 @@ def _respellings(sales: DataFrame, column: str) -> DataFrame:
 
 
 def _respelled(sales: DataFrame) -> DataFrame:
-    """The lines with one spelling for all texts that match, each with a struct of how it was ``staged``."""
+    """The lines with one spelling for all texts that match. A text that was replaced is kept in ``staged_<column>``."""
     changes = run_together(sales.sparkSession, *(partial(_respellings, sales, column) for column in MATCHED))
-    lines = sales.withColumn("staged", F.struct("*"))
+    lines = sales
     for column, changed in zip(MATCHED, changes, strict=True):
-        lines = lookup(lines, changed, column, "left", profile=sales)
+        # Orders outnumber all other texts, and come first, while the lines are still cheap to read twice.
+        if column == "order_id":
+            lines = sparse_lookup(lines, changed, column)
+        else:
+            lines = lookup(lines, changed, column, "left", profile=sales)
+        lines = lines.withColumn(f"staged_{column}", F.when(F.isnotnull("smallest"), F.col(column)))
         lines = lines.withColumn(column, F.coalesce("smallest", column)).drop("smallest")
     return lines
 
 
+def _as_staged(column: str) -> str:
+    """SQL for the value that a respelled line had in a column."""
+    return f"coalesce(staged_{column}, {column})" if column in MATCHED else column
+
+
 def write_collated(draft: Draft, sales: DataFrame) -> None:
     """Write and check the warehouse, with one member for all matching spellings. Quarantined lines stay as staged."""
     lines = materialize(_respelled(sales.select(schemas.SALES.names)))
     # Lines with one row id are ranked by their values as staged.
-    precedence = nulls_last([f"staged.{column}" for column in ("row_id", *PRODUCT_VALUES)])
-    normalized.write_dimensions(draft, lines.withColumn("row_id", precedence))
-    normalized.write_fact(draft, lines, ["staged.*"])
+    precedence = nulls_last([_as_staged(column) for column in ("row_id", *PRODUCT_VALUES)])
+    normalized.write_dimensions(draft, lines, first_line_candidates(lines).withColumn("row_id", precedence))
+    normalized.write_fact(draft, lines, [F.expr(_as_staged(column)).alias(column) for column in schemas.SALES.names])
     enforce_keys(draft, KEYS)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
@@ -124,27 +124,30 @@ def numbered_fact(lines: DataFrame, places: DataFrame, *carried: str, after: int
     return with_ids(located, "transaction_id", after=after)
 
 
-def _write_hierarchy(draft: Draft, sales: DataFrame) -> None:
+def _write_hierarchy(draft: Draft, sales: DataFrame, firsts: DataFrame) -> None:
     categories, sub_categories = products.numbered_hierarchy(sales)
     run_together(
         draft.spark,
         lambda: draft.replace(CATEGORY, categories),
         lambda: draft.replace(SUB_CATEGORY, sub_categories.select(schemas.SUB_CATEGORY.names)),
-        lambda: draft.replace(PRODUCT, products.priced_products(sales, sub_categories).select(schemas.PRODUCT.names)),
+        lambda: draft.replace(PRODUCT, products.priced_products(firsts, sub_categories).select(schemas.PRODUCT.names)),
     )
 
 
-def write_dimensions(draft: Draft, sales: DataFrame) -> None:
-    """Start the warehouse anew with the four dimensions of the staged lines."""
+def write_dimensions(draft: Draft, sales: DataFrame, product_lines: DataFrame | None = None) -> None:
+    """Start the warehouse anew with the four dimensions of the staged lines.
+
+    Products take their values from the first of their ``product_lines``, by default the staged lines themselves.
+    """
     draft.forget(APPENDED_LINES, FEED_QUARANTINE, PRODUCT_ORIGINS)
     run_together(
         draft.spark,
         lambda: draft.replace(LOCATION, locations.numbered_places(sales)),
-        lambda: _write_hierarchy(draft, sales),
+        lambda: _write_hierarchy(draft, sales, sales if product_lines is None else product_lines),
     )
 
 
-def write_fact(draft: Draft, sales: DataFrame, quarantined: Sequence[str]) -> None:
+def write_fact(draft: Draft, sales: DataFrame, quarantined: Sequence[str | Column]) -> None:
     """Write the lines that the dimensions cover as the fact, and some columns of the others as the quarantine.
 
     Stored lines are numbered where they lie, so the fact is the only copy that is made of them.

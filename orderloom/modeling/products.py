@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.nulls import all_present
 from orderloom.modeling.keys import refuse_conflicts
-from orderloom.operators.joins import lookup, measured
+from orderloom.operators.joins import lookup, measured, sift
 from orderloom.operators.numbering import with_ids
 from orderloom.operators.survivors import first_rows, first_values
+from orderloom.runtime import materialize
 
 CATEGORY_PATH = ("category", "sub_category")
 PRODUCT_VALUES = ("product_name", "sub_category", "category", "unit_price", "unit_manufacturing_cost")
@@ -56,6 +57,13 @@ def numbered_hierarchy(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parents, children.select("sub_category_id", "sub_category", "category_id", "category")
 
 
+def first_line_candidates(lines: DataFrame) -> DataFrame:
+    """A few of the stored lines, among them all that may be a product's first. Finding them takes no sort."""
+    lowest = lines.where(all_present("product_id", *CATEGORY_PATH)).groupBy("product_id").min("row_id")
+    candidates, _ = sift(lines, materialize(lowest.drop("product_id").toDF("row_id")), "row_id")
+    return candidates.union(lines.where("row_id IS NULL"))
+
+
 def first_product_lines(lines: DataFrame, order_by: str = "row_id") -> DataFrame:
     """For every product, ``order_by`` and the product's values in its first line that has a full category path."""
     usable = lines.where(all_present("product_id", *CATEGORY_PATH))

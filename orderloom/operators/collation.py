@@ -4,10 +4,10 @@ Spark can group on a collated column, but only by sorting with a collator in eve
 times slower than grouping on plain text. So each spelling is first mapped to a plain match key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, sift
 from orderloom.runtime import materialize
 
 # The primary level of the default Unicode collation: case and accents do not count; spaces and punctuation do.
@@ -55,6 +55,10 @@ def smallest_matches(texts: DataFrame, choices: DataFrame | None = None) -> Data
     texts = materialize(texts.toDF("spelling").dropna().distinct())
     keys = match_keys(texts if choices is None else texts.union(choices))
     keyed = with_match_key(texts, "spelling", "match_key", keys)
-    offered = keyed if choices is None else with_match_key(choices.toDF("spelling"), "spelling", "match_key", keys)
+    if choices is None:
+        return keyed.select("spelling", F.min("spelling").over(Window.partitionBy("match_key")).alias("smallest"))
+
+    # The smallest text takes a sort to find, so choices that match no text are dropped first.
+    offered, _ = sift(with_match_key(choices.toDF("spelling"), "spelling", "match_key", keys), keyed, "match_key")
     smallest = offered.groupBy("match_key").agg(F.min("spelling").alias("smallest"))
     return keyed.join(smallest, "match_key", "left").drop("match_key")

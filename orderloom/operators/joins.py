@@ -38,6 +38,14 @@ def measured(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) or fits_broadcast(rows) else materialize(table)
 
 
+def hashed_if_small(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Mark a table for a hash join, which spares ``rows`` a sort, if each partition of it would fit a broadcast."""
+    spark, size = table.sparkSession, estimated_bytes(table)
+    threshold = spark._jconf.autoBroadcastJoinThreshold()
+    is_small = threshold < size <= min(threshold * shuffle_partitions(spark), estimated_bytes(rows) // 3)
+    return table.hint("shuffle_hash") if is_small else table
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that, judging by a sample, would fill more than half a shuffle partition alone."""
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROFILE_FRACTION, seed=0)
@@ -68,6 +76,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     profile = rows if profile is None else profile
+    table = hashed_if_small(table, profile)
     hot = [] if fits_broadcast(profile) else hot_key_hashes(profile, keys)
     if not hot:
         return rows.join(table, keys, how)

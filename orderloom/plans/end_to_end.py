@@ -14,13 +14,13 @@ from orderloom.functions.quotients import percent
 from orderloom.modeling import collated, feed, normalized, star, surrogate
 from orderloom.modeling.normalized import Warehouse
 from orderloom.modeling.products import PRODUCT_VALUES
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, sparse_lookup
 from orderloom.plans.report_packs import built_star_pack, normalized_pack, write_pack
 from orderloom.quality.audits import row_and_null_counts
 from orderloom.reports.amounts import cents_total, line_amounts
 from orderloom.reports.returns import confirmed, order_counts, with_return_flag
 from orderloom.reports.revenue import REPORT_YEAR
-from orderloom.runtime import run_together
+from orderloom.runtime import materialize, run_together
 from orderloom.sources.csv_loads import RAW_SALES_LOAD, RETURNS_LOAD, SALES_LOAD, load_raw_sales
 from orderloom.sources.namespace import Draft, Namespace, Tables
 from orderloom.sources.tables import input_state
@@ -174,9 +174,13 @@ def normalized_overview(tables: Tables) -> DataFrame:
 
 def warehouse_overview(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     """Per continent and category: lines, distinct places, products and orders, confirmed returns, and amounts."""
-    lines = line_amounts(warehouse.described_lines(["continent"]).where("product_id IS NOT NULL"))
-    flagged = with_return_flag(lines, confirmed(returns), profile=warehouse.fact)
-    return flagged.groupBy("continent", "category").agg(
+    listed = materialize(confirmed(returns).selectExpr("order_id", "true AS is_returned").distinct())
+    flagged = sparse_lookup(warehouse.fact.where("product_id IS NOT NULL"), listed, "order_id")
+    continents = warehouse.locations.select("location_id", "continent")
+    located = lookup(flagged, continents, "location_id", "left", profile=warehouse.fact)
+    lines = warehouse.with_product_values(located, ["category", "unit_price", "unit_manufacturing_cost"], "left")
+    cells = line_amounts(lines).groupBy("continent", "category")
+    return cells.agg(
         F.count("*").alias("line_count"),
         F.count_distinct("location_id").alias("place_count"),
         F.count_distinct("product_id").alias("product_count"),

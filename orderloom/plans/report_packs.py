@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType
 from orderloom.functions.dates import order_month
 from orderloom.modeling import star
 from orderloom.modeling.normalized import Warehouse
+from orderloom.operators.joins import fits_broadcast
 from orderloom.reports import baskets, normalized, orders, profit, returns, revenue, volume
 from orderloom.reports.amounts import line_amounts, product_amounts, roll_up
 from orderloom.reports.revenue import REPORT_YEAR
@@ -84,11 +85,24 @@ def built_star_pack(tables: Tables, order_returns: DataFrame, year: int = REPORT
     return star_pack(tables.read(star.FACT), order_returns, year, tables.read(star.LOCATION))
 
 
+def _sold_section(warehouse: Warehouse, order_returns: DataFrame, year: int) -> Section:
+    """The reports that need each line's product. Where that join takes a shuffle, they share its stored result."""
+    on_amounts = {
+        "q06_monthly_revenue_norm": partial(revenue.monthly_revenue, year=year),
+        "q11_category_returns_norm": lambda lines: normalized.category_returns(warehouse, order_returns, lines),
+        "q12_best_ship_mode_norm": normalized.best_ship_modes,
+        "q14_top_city_norm": lambda lines: normalized.top_places(warehouse, lines=lines),
+        "q15_segment_profit_norm": profit.segment_profit,
+        "q16_yearly_revenue_norm": partial(normalized.yearly_revenue, warehouse=warehouse),
+        "q20_order_segments_norm": lambda lines: normalized.order_segments(warehouse, lines=lines),
+    }
+    reports = {name: lambda sold, report=report: report(line_amounts(sold)) for name, report in on_amounts.items()}
+    return Section(normalized.sold_lines(warehouse), reports, is_summary=not fits_broadcast(warehouse.products))
+
+
 def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int = REPORT_YEAR) -> list[Section]:
     """The reports on the normalized warehouse."""
-    by = ["ship_mode", "customer_segment"]
     by_product = product_amounts(warehouse.fact, warehouse.products)
-    by_month = product_amounts(warehouse.fact, warehouse.products, order_month().alias("order_date"), *by)
     on_fact = {
         "q04_orders_by_segment_norm": orders.orders_by_segment,
         "q10_discount_volume_norm": volume.volume_at_every_discount,
@@ -98,10 +112,7 @@ def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int =
     }
     on_warehouse = {
         "q08_continent_returns_norm": partial(normalized.continent_returns, returns=order_returns),
-        "q11_category_returns_norm": partial(normalized.category_returns, returns=order_returns),
         "q13_high_priority_norm": normalized.high_priority_share,
-        "q14_top_city_norm": normalized.top_places,
-        "q20_order_segments_norm": normalized.order_segments,
     }
     on_products = {
         "q01_to_q03_totals_norm": revenue.totals,
@@ -109,17 +120,11 @@ def normalized_pack(warehouse: Warehouse, order_returns: DataFrame, year: int =
         "q07_top_margin_norm": partial(normalized.top_markups, warehouse=warehouse),
         "q09_loss_products_norm": normalized.loss_products,
     }
-    on_overview = {
-        "q06_monthly_revenue_norm": partial(revenue.monthly_revenue, year=year),
-        "q12_best_ship_mode_norm": normalized.best_ship_modes,
-        "q15_segment_profit_norm": profit.segment_profit,
-        "q16_yearly_revenue_norm": partial(normalized.yearly_revenue, warehouse=warehouse),
-    }
     return [
+        _sold_section(warehouse, order_returns, year),
         Section(warehouse.fact, on_fact, is_summary=False),
         Section(warehouse, on_warehouse, is_summary=False),
         Section(roll_up(by_product, "product_name", "sub_category_id"), on_products),
-        Section(roll_up(by_month, "order_date", "sub_category_id", *by), on_overview),
     ]
 
 

@@ -2,6 +2,7 @@
 
 They differ from their namesakes at line prices on purpose: products go by name, only confirmed returns count,
 and margins, priorities and value segments follow rules of their own. ``amounts`` come from ``product_amounts``.
+Reports that take ``lines`` can share one join with the products: pass the ``line_amounts`` of stored ``sold_lines``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from orderloom.functions import measures
 from orderloom.functions.quotients import rounded_percent
 from orderloom.functions.text import is_word, percent_text
 from orderloom.modeling.normalized import Warehouse
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, measured
 from orderloom.reports import profit, revenue, volume
 from orderloom.reports.amounts import cents_total, line_amounts, roll_up
 from orderloom.reports.orders import GROSS_BANDS, ValueBands
@@ -22,6 +23,13 @@ TOTAL_LEVELS = {"continent": 4, "category": 2, "year": 1}
 GRAND_TOTAL = sum(TOTAL_LEVELS.values())
 
 
+def sold_lines(warehouse: Warehouse) -> DataFrame:
+    """What reports need of each line of a known product, with the product's parent, price and cost."""
+    prices = warehouse.products.select("product_id", "sub_category_id", "unit_price", "unit_manufacturing_cost")
+    lines = warehouse.fact.drop("transaction_id", "ship_date", "order_priority")
+    return lookup(lines, prices, "product_id").drop("product_id")
+
+
 def priced_lines(warehouse: Warehouse) -> DataFrame:
     """The amounts of each line of a known product, for reports that need to tell orders apart."""
     prices = warehouse.products.select("product_id", "unit_price", "unit_manufacturing_cost")
@@ -62,9 +70,13 @@ def continent_returns(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     return return_rates(located, confirmed(returns), "continent", "return_rate_percentage")
 
 
-def category_returns(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
+def category_returns(warehouse: Warehouse, returns: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Rates of confirmed returns by category, found through the product hierarchy."""
-    classified = warehouse.with_product_values(warehouse.fact, ["category"])
+    if lines is None:
+        classified = warehouse.with_product_values(warehouse.fact, ["category"])
+    else:
+        parents = measured(lookup(warehouse.sub_categories, warehouse.categories, "category_id"), warehouse.fact)
+        classified = lookup(lines, parents, "sub_category_id")
     return return_rates(classified, confirmed(returns), "category", "return_rate")
 
 
@@ -78,16 +90,18 @@ def high_priority_share(warehouse: Warehouse) -> DataFrame:
     return warehouse.fact.groupBy("order_priority").count().agg(percent_text(share).alias("high_priority_percent"))
 
 
-def top_places(warehouse: Warehouse, count: int = 1) -> DataFrame:
+def top_places(warehouse: Warehouse, count: int = 1, lines: DataFrame | None = None) -> DataFrame:
     """The stored places with the most gross revenue per order. Cities of the same name stay apart."""
-    places = revenue.revenue_per_order(priced_lines(warehouse), "location_id").join(warehouse.locations, "location_id")
+    lines = priced_lines(warehouse) if lines is None else lines
+    places = revenue.revenue_per_order(lines, "location_id").join(warehouse.locations, "location_id")
     best = places.orderBy(F.desc("revenue_per_order"), "location_id").limit(count)
     return best.select("location_id", "city", "state", "country", "revenue_per_order")
 
 
-def order_segments(warehouse: Warehouse, bands: ValueBands = GROSS_BANDS) -> DataFrame:
+def order_segments(warehouse: Warehouse, bands: ValueBands = GROSS_BANDS, lines: DataFrame | None = None) -> DataFrame:
     """Each order with its gross value and the segment of that value."""
-    orders = priced_lines(warehouse).groupBy("order_id").agg(cents_total("gross").alias("order_value"))
+    lines = priced_lines(warehouse) if lines is None else lines
+    orders = lines.groupBy("order_id").agg(cents_total("gross").alias("order_value"))
     return orders.withColumn("value_segment", bands.label("order_value"))
 
 

@@ -7,7 +7,7 @@ from orderloom.functions.quotients import percent, ratio
 from orderloom.functions.text import is_word
 from orderloom.modeling.locations import cities_by_maximum
 from orderloom.operators.collation import match_keys, with_match_key
-from orderloom.operators.joins import lookup, measured
+from orderloom.operators.joins import hashed_if_small, lookup, measured
 from orderloom.operators.numbering import with_descending_rank
 from orderloom.reports.amounts import cents_total
 from orderloom.runtime import materialize, run_together
@@ -39,7 +39,8 @@ def order_counts() -> tuple[Column, Column]:
 
 def return_rates(lines: DataFrame, returns: DataFrame, by: str, rate_name: str = "return_rate_pct") -> DataFrame:
     """Per group, its distinct orders, those listed in ``returns``, and the one as a percent of the other."""
-    orders = with_return_flag(lines.select(by, "order_id").distinct(), returns)
+    listed = hashed_if_small(returns.select("order_id"), lines)
+    orders = with_return_flag(lines.select(by, "order_id").distinct(), listed)
     return orders.groupBy(by).agg(*order_counts()).withColumn(rate_name, percent("returned_orders", "total_orders"))
 
 

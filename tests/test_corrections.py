@@ -5,14 +5,16 @@ from datetime import date
 import pytest
 
 from orderloom import schemas
-from orderloom.modeling import normalized, price_history, repair, star
+from orderloom.modeling import collated, normalized, price_history, products, repair, star
 from orderloom.modeling.collated import matching_returns
 from orderloom.modeling.normalized import Warehouse
 from orderloom.operators import numbering
 from orderloom.plans import end_to_end, report_packs
+from orderloom.reports import normalized_queries
 from orderloom.reports.normalized_queries import warehouse_monthly_revenue
+from orderloom.sources.namespace import Namespace
 from orderloom.sources.tables import input_state, read_table
-from tests.helpers import Stopped, line, message, plan_of, rows_of, table, watched_writes, write_tables
+from tests.helpers import Stopped, line, message, plan_of, rows_of, table, watched_writes, write_tables, written_frames
 
 
 def test_corrections_reach_the_reports_and_a_restart_repeats_no_finished_stage(spark, tmp_path, target, monkeypatch):
@@ -73,6 +75,41 @@ def test_other_case_and_accents_keep_their_revenue_and_returns(spark, target):
     assert rows_of(published.read(normalized.QUARANTINE), "order_id", "reason") == [("o2", "place is incomplete")]
 
 
+def test_respelled_lines_keep_only_the_texts_that_were_replaced(spark):
+    lines = collated._respelled(table(spark, [line(1), line(2, order_id="ó1"), line(3, city="lima")]))
+    found = rows_of(lines, "order_id", "city", "staged_order_id", "staged_city")
+    assert found == [("O1", "Lima", "ó1", None), ("O1", "Lima", None, "lima"), ("O1", "Lima", None, None)]
+
+
+def test_few_lines_are_ranked_to_find_each_products_first(spark):
+    others = [line(0, category=None), line(1, unit_price=5), line(None), line(None, product_id="P2")]
+    lines = table(spark, [*map(line, range(1, 500)), *others])
+    candidates = products.first_line_candidates(lines)
+    assert candidates.count() < 20
+    assert rows_of(products.first_product_lines(candidates)) == rows_of(products.first_product_lines(lines))
+
+
+def test_reports_share_one_join_of_lines_and_products(spark, messy_dir, target, without_broadcast, monkeypatch):
+    warehouse, returns = Warehouse.at(spark, messy_dir), read_table(spark, messy_dir, "order_returns")
+    with written_frames(monkeypatch) as frames:
+        report_packs.publish_normalized_reports(warehouse, returns, target)
+    (product_file,) = warehouse.products.inputFiles()
+    # Once for the lines, and once for their sums by product.
+    assert sum(product_file in frame.input_files for frame in frames) == 2
+    alone = {
+        "q06_monthly_revenue_norm": normalized_queries.warehouse_monthly_revenue,
+        "q11_category_returns_norm": normalized_queries.warehouse_category_returns,
+        "q12_best_ship_mode_norm": normalized_queries.warehouse_best_ship_mode,
+        "q14_top_city_norm": normalized_queries.warehouse_top_place,
+        "q15_segment_profit_norm": normalized_queries.warehouse_segment_profit,
+        "q16_yearly_revenue_norm": normalized_queries.warehouse_yearly_revenue,
+        "q20_order_segments_norm": normalized_queries.warehouse_order_segments,
+    }
+    for name, query in alone.items():
+        found, expected = Namespace(spark, target).read(name), query(spark, messy_dir)
+        assert (found.dtypes, rows_of(found)) == (expected.dtypes, rows_of(expected))
+
+
 def test_a_repair_relinks_and_sets_aside_and_then_finds_nothing(spark, tmp_path, target):
     keys = [("P1", 1), ("ṕ1", 1), ("p1", 1), ("p2", 1), ("P1 ", 9), ("P1 ", 9), ("P2", 9), (None, None), (None, None)]
     tables = {

@@ -50,6 +50,16 @@ def test_salted_lookup_matches_keys_of_different_widths(skewed, labels, without_
     assert lookup(skewed, narrow, "key").count() == skewed.join(labels, "key").count()
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("100k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")])
+def test_a_lookup_sorts_only_if_a_partition_of_its_table_is_large(spark, labels, threshold, join):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    expected = rows.join(labels, "key").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup(rows, labels, "key")
+        assert join in plan_of(joined) and "_salt" in plan_of(joined)
+        assert joined.count() == expected
+
+
 def test_small_lookup_table_is_broadcast(skewed, labels):
     plan = plan_of(lookup(skewed, labels, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
